@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+_EPOCH = _dt.datetime(1970, 1, 1)
 _SECOND = 1_000_000
 _MINUTE = 60 * _SECOND
 
@@ -23,7 +23,7 @@ def _col(c) -> Column:
 
 def micros_since_epoch(ts) -> Column:
     """Microseconds from 1970-01-01 00:00 to ``ts``; null stays null."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, _col(ts))
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))
 
 
 def round_to_second(ts) -> Column:
