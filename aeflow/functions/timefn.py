@@ -1,18 +1,15 @@
-"""Zone-free time arithmetic on ``timestamp_ntz`` columns.
+"""Time arithmetic on ``timestamp_ntz`` columns.
 
-All arithmetic goes through microseconds since 1970-01-01, so results never
-depend on the session time zone (a zoneless 01:30 in a daylight-saving gap
-stays 01:30).
+All arithmetic goes through microseconds since 1970-01-01. Spark evaluates the
+difference of two zoneless times through the session time zone, so the readers
+pin the session to UTC, where no daylight-saving gap can move a time.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = _dt.datetime(1970, 1, 1)
 _SECOND = 1_000_000
 _MINUTE = 60 * _SECOND
 
@@ -22,21 +19,26 @@ def _col(c) -> Column:
 
 
 def micros_since_epoch(ts) -> Column:
-    """Microseconds from 1970-01-01 00:00 to ``ts``; null stays null."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))
+    """Microseconds from 1970-01-01 00:00 to ``ts``; null stays null (session zone UTC)."""
+    return F.unix_micros(_col(ts).cast("timestamp"))
 
 
 def round_to_second(ts) -> Column:
-    """Round to the nearest whole second, halves up (23:59:59.5 -> next day 00:00:00)."""
+    """Round to the nearest whole second, halves up (23:59:59.5 -> next day 00:00:00).
+
+    The sub-second fraction is the same in every zone (zone offsets are whole
+    seconds) and adding microseconds to a ``timestamp_ntz`` is zone-free, so the
+    result never depends on the session zone; whole seconds pass through untouched.
+    """
     ts = _col(ts)
     frac = F.pmod(micros_since_epoch(ts), F.lit(_SECOND))
     delta = F.when(frac >= _SECOND // 2, F.lit(_SECOND) - frac).otherwise(-frac)
-    return F.timestamp_add("MICROSECOND", delta, ts)
+    return F.when(frac == 0, ts).otherwise(F.timestamp_add("MICROSECOND", delta, ts))
 
 
 def _minute_index(ts) -> Column:
-    us = micros_since_epoch(ts)
-    return ((us - F.pmod(us, F.lit(_MINUTE))) / _MINUTE).cast("long")
+    ts = _col(ts)
+    return F.unix_date(F.to_date(ts)).cast("long") * 1440 + F.hour(ts) * 60 + F.minute(ts)
 
 
 def minute_boundaries(start, end) -> Column:

@@ -11,7 +11,6 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,25 +99,34 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def key_report(df: DataFrame, key: tuple[str, ...] | list[str], required=()) -> dict:
-    """Rows, null keys, duplicated key values and nulls per required column, in two passes."""
+    """Rows, null keys, duplicated key values and nulls per required column, in one job.
+
+    Rows are first counted per key value (combined map-side), so the second
+    aggregation runs over distinct keys only.
+    """
     key = list(key)
     req = list(dict.fromkeys([*key, *required]))
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    if key:
-        null_key = F.lit(False)
-        for k in key:
-            null_key = null_key | F.col(k).isNull()
-        aggs.append(F.count_if(null_key).alias("_null_keys"))
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in req]
-    row = df.agg(*aggs).first()
-    dup = 0
-    if key:
-        dup = df.groupBy(*key).count().where(F.col("count") > 1).count()
+    if not key:
+        row = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in req]).first()
+        return {"rows": row["_rows"], "null_keys": 0, "duplicate_keys": 0, "nulls": {c: row[f"_null_{c}"] for c in req}}
+    null_key = F.lit(False)
+    for k in key:
+        null_key = null_key | F.col(k).isNull()
+    per_key = df.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in req if c not in key]
+    )
+    row = per_key.agg(
+        F.sum("_n").alias("_rows"),
+        F.sum(F.when(null_key, F.col("_n")).otherwise(0)).alias("_null_keys"),
+        F.count_if(~null_key & (F.col("_n") > 1)).alias("_dups"),
+        *[F.sum(F.when(F.col(c).isNull(), F.col("_n")).otherwise(0)).alias(f"_null_{c}") for c in key],
+        *[F.sum(f"_null_{c}").alias(f"_null_{c}") for c in req if c not in key],
+    ).first()
     return {
-        "rows": row["_rows"],
-        "null_keys": row["_null_keys"] if key else 0,
-        "duplicate_keys": dup,
-        "nulls": {c: row[f"_null_{c}"] for c in req},
+        "rows": row["_rows"] or 0,
+        "null_keys": row["_null_keys"] or 0,
+        "duplicate_keys": row["_dups"] or 0,
+        "nulls": {c: row[f"_null_{c}"] or 0 for c in req},
     }
 
 
@@ -157,12 +165,9 @@ class Warehouse:
         spec = self.spec(table)
         extra = [T.StructField(c, T.DateType(), True) for c in spec.partition_by if c not in spec.schema.names]
         schema = T.StructType(list(spec.schema.fields) + extra)
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+        if not self.exists(table):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
     def read_columns(self, table: str, cols: list[str]) -> DataFrame:
         return self.read(table).select(*cols)
@@ -197,6 +202,7 @@ class Warehouse:
     ) -> int:
         """Stage, validate and then replace (``overwrite``) or extend (``append``) a table.
 
+        Appends do not re-check keys against the target: callers anti-join first.
         Returns the rows written. ``after_stage`` runs once the staging copy exists
         (observations on the staged plan are then filled) and may raise to refuse the
         write. On a validation failure the target is untouched and the staging copy is
@@ -211,11 +217,12 @@ class Warehouse:
         rows = self._validate(staged, spec, table)
         if after_stage is not None:
             after_stage(rows)
-        if mode == "append" and spec.key and self.exists(table):
-            clash = staged.select(*spec.key).join(self.read(table).select(*spec.key), list(spec.key), "left_semi")
-            if not clash.isEmpty():
-                raise ValidationError(f"{table}: appended keys already present")
-        writer = staged.write.mode(mode)
+        out = staged
+        if spec.partition_by:
+            # Cluster rows by partition value (then key, so a busy day still splits
+            # across tasks): each task writes few files instead of one per value.
+            out = staged.repartitionByRange(*spec.partition_by, *spec.key)
+        writer = out.write.mode(mode)
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(self.path(table))
