@@ -10,10 +10,9 @@ from aeflow.functions import date_key, time_key
 from aeflow.operators.merge import lookup_key, number_rows
 
 
-def fact_journey(journeys: DataFrame, dim_ward: DataFrame) -> DataFrame:
-    """Journey fact rows: date and time keys, the ward key (-1 when null or unmatched)
-    and the measures. Patient id, reason and location are not carried."""
-    keyed = journeys.withColumns(
+def with_date_time_keys(journeys: DataFrame) -> DataFrame:
+    """``yyyyMMdd`` date keys and ``HHmm`` time keys of arrival, decision to admit and discharge."""
+    return journeys.withColumns(
         {
             "arrival_date_key": date_key("arrival_ts"),
             "arrival_time_key": time_key("arrival_ts"),
@@ -23,6 +22,12 @@ def fact_journey(journeys: DataFrame, dim_ward: DataFrame) -> DataFrame:
             "discharge_time_key": time_key("discharge_ts"),
         }
     )
+
+
+def fact_journey(journeys: DataFrame, dim_ward: DataFrame) -> DataFrame:
+    """Journey fact rows: date and time keys, the ward key (-1 when null or unmatched)
+    and the measures. Patient id, reason and location are not carried."""
+    keyed = with_date_time_keys(journeys)
     out = lookup_key(keyed, F.col("ward_id"), dim_ward, "ward_id", "ward_key", "ward_key")
     return out.select(*schemas.names(schemas.FACT_JOURNEY))
 

@@ -25,7 +25,7 @@ from aeflow.operators import (
     quality,
     snapshot,
 )
-from aeflow.plans import journey_load, provider_load
+from aeflow.plans import journey_load, provider_load, refresh
 from aeflow.session import new_run_dir
 from aeflow.sources import raw
 from aeflow.sources.returns_csv import parse_return_lines
@@ -185,6 +185,11 @@ def gold_fact_journey_incremental(spark: SparkSession, source_dir: str) -> DataF
     return wh.read("gold.fact_journey").join(spark.read.parquet(keys_before), "journey_key", "left_anti")
 
 
+def hourly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The journey fact left by running every hourly cycle of the year in order."""
+    return refresh.replay_fact(spark, raw.read_visits(spark, source_dir), raw.read_census(spark, source_dir))
+
+
 def silver_journeys_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean journeys where the latest delivery of each visit wins."""
     census = raw.read_census(spark, source_dir)
