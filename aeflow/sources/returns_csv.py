@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aeflow import schemas
 
-CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxColumns": "64"}
 _FIELDS_DDL = ", ".join(f"`{c}` string" for c in schemas.RETURN_FIELDS)
 
 
@@ -24,9 +24,10 @@ def parse_return_lines(lines: DataFrame) -> DataFrame:
     """Landing rows from (file_name, line_no, line): header (line 1) and empty lines
     skipped; totals and repeated lines kept."""
     data = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
-    parsed = data.select("file_name", "line_no", F.from_csv("line", _FIELDS_DDL, CSV_OPTIONS).alias("_f"))
-    out = parsed.select("file_name", "line_no", *[F.col(f"_f.{c}").alias(c) for c in schemas.RETURN_FIELDS])
-    return _empty_as_null(out)
+    # A generator keeps one parse per line; extracting the 22 fields from the
+    # parsed struct one by one would let the optimizer run one parser per field.
+    parsed = data.select("file_name", "line_no", F.inline(F.array(F.from_csv("line", _FIELDS_DDL, CSV_OPTIONS))))
+    return _empty_as_null(parsed)
 
 
 def read_return_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
