@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from aeflow import schemas
 from aeflow.operators import (
     census_analytics,
+    models,
+    profile,
     dimensions,
     facts,
     journey_analytics,
@@ -492,3 +494,47 @@ def journey_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def audit_sample_visits(spark: SparkSession, source_dir: str, seed: int = 20250101) -> DataFrame:
     return journey_analytics.audit_sample(clean_journeys_frame(spark, source_dir), seed)
+
+
+# --- run metrics, profiles and models ------------------------------------------------
+
+
+def load_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows written and seconds taken by each load of one full run of both flows."""
+    wh = warehouse(spark, "load-metrics")
+    journey_load.run_journey_flow(wh, raw.read_visits(spark, source_dir), raw.read_census(spark, source_dir))
+    provider_load.run_provider_flow(wh, raw.read_return_lines(spark, source_dir))
+    names = [
+        "raw_visits", "raw_census", "raw_provider_returns", "ward_snapshot", "clean_journeys",
+        "dim_ward", "fact_journey", "clean_provider_months", "dim_organisation", "fact_provider_month",
+    ]
+    rows = [(m.load_name, int(m.rows_written), float(m.seconds)) for m in wh.metrics if m.load_name in names]
+    return spark.createDataFrame(rows, "load_name string, rows_written bigint, seconds double")
+
+
+def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = None
+    for name, df in (
+        ("ae_visits", raw.read_visits(spark, source_dir)),
+        ("ward_census", raw.read_census(spark, source_dir)),
+        ("return_lines", raw.read_return_lines(spark, source_dir)),
+    ):
+        p = profile.column_profile(df, name)
+        out = p if out is None else out.unionByName(p)
+    return out
+
+
+def breach_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Breach probability of last-quarter journeys from a model fitted on earlier ones."""
+    model_path = f"{new_run_dir(spark, 'breach-model')}/model"
+    return models.breach_risk(clean_journeys_frame(spark, source_dir), model_path)
+
+
+def daily_attendance_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.attendance_forecast(clean_journeys_frame(spark, source_dir))
+
+
+def provider_peer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    landing = parse_return_lines(raw.read_return_lines(spark, source_dir))
+    kept = providers.clean_provider_months(landing, keep_source=True).select("file_name", "line_no")
+    return models.peer_groups(models.provider_profiles(landing, kept))
