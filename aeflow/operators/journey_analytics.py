@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aeflow import schemas
 from aeflow.functions import micros_since_epoch, month_start, norm_code
+from aeflow.operators.sequences import running_sums, with_previous
 
 _HOUR_US = 3_600_000_000
 
@@ -62,35 +63,36 @@ def distinct_patients_monthly_approx(journeys: DataFrame, rsd: float = 0.01) ->
     )
 
 
-def _prev_arrival(journeys: DataFrame) -> DataFrame:
-    w = Window.partitionBy("patient_id").orderBy("arrival_ts")
-    return journeys.withColumn("_prev", F.lag("arrival_ts").over(w))
-
-
 def _hours_between(a: Column, b: Column) -> Column:
     return (micros_since_epoch(b) - micros_since_epoch(a)) / _HOUR_US
 
 
+def _with_prev_arrival(journeys: DataFrame) -> DataFrame:
+    j = with_previous(journeys, "patient_id", ["arrival_ts"], ["arrival_ts"], "_prev")
+    return j.withColumn("_prev", F.col("_prev.arrival_ts"))
+
+
 def episodes(journeys: DataFrame, gap_hours: int = 72) -> DataFrame:
     """Care episodes: a journey more than ``gap_hours`` after the patient's previous
-    arrival starts a new one."""
-    j = _prev_arrival(journeys.select("journey_key", "patient_id", "arrival_ts"))
+    arrival starts a new one. Episode numbers and positions come from running counts
+    per patient (bucketed by day), so a frequent attender never fills one task."""
+    j = _with_prev_arrival(journeys.select("journey_key", "patient_id", "arrival_ts"))
     starts = F.col("_prev").isNull() | (_hours_between(F.col("_prev"), F.col("arrival_ts")) > gap_hours)
-    w = Window.partitionBy("patient_id").orderBy("arrival_ts").rowsBetween(Window.unboundedPreceding, 0)
-    j = j.withColumn("episode_no", F.sum(F.when(starts, 1).otherwise(0)).over(w).cast("int"))
-    we = Window.partitionBy("patient_id", "episode_no").orderBy("arrival_ts")
-    return j.select(
+    j = running_sums(j, "patient_id", ["arrival_ts"], {"episode_no": starts.cast("int"), "_idx": F.lit(1)})
+    ep = j.groupBy("patient_id", "episode_no").agg(F.min("arrival_ts").alias("episode_start"), F.min("_idx").alias("_i0"))
+    out = j.join(ep, ["patient_id", "episode_no"])
+    return out.select(
         "journey_key",
         "patient_id",
-        "episode_no",
-        F.first("arrival_ts").over(we.rowsBetween(Window.unboundedPreceding, 0)).alias("episode_start"),
-        F.row_number().over(we).cast("int").alias("position"),
+        F.col("episode_no").cast("int"),
+        "episode_start",
+        (F.col("_idx") - F.col("_i0") + 1).cast("int").alias("position"),
     )
 
 
 def reattendance(journeys: DataFrame, within_hours: int = 168) -> DataFrame:
     """Share of journeys whose patient arrived before within the previous seven days."""
-    j = _prev_arrival(journeys.select("patient_id", "arrival_ts"))
+    j = _with_prev_arrival(journeys.select("journey_key", "patient_id", "arrival_ts"))
     re = F.col("_prev").isNotNull() & (_hours_between(F.col("_prev"), F.col("arrival_ts")) <= within_hours)
     g = j.groupBy(month_start("arrival_ts").alias("period")).agg(
         F.count(F.lit(1)).cast("long").alias("journeys"),
