@@ -50,8 +50,9 @@ def journey_key(patient_id="patient_id", arrival="arrival_ts"):
 
 def keyed_visits(visits: DataFrame) -> DataFrame:
     """Raw visits with rounded times and a journey key; rows without arrival dropped."""
-    r = round_event_times(visits).where(F.col("arrival_ts").isNotNull() & F.col("patient_id").isNotNull())
-    return r.withColumn("journey_key", journey_key())
+    # Filter before rounding (rounding keeps nulls as nulls) so the test reaches the scan.
+    present = visits.where(F.col("arrival_ts").isNotNull() & F.col("patient_id").isNotNull())
+    return round_event_times(present).withColumn("journey_key", journey_key())
 
 
 def first_versions(keyed: DataFrame) -> DataFrame:
