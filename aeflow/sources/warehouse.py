@@ -219,9 +219,10 @@ class Warehouse:
             after_stage(rows)
         out = staged
         if spec.partition_by:
-            # Cluster rows by partition value (then key, so a busy day still splits
-            # across tasks): each task writes few files instead of one per value.
-            out = staged.repartitionByRange(*spec.partition_by, *spec.key)
+            # Cluster rows by partition value so each task writes few files instead of
+            # one per value; adaptive execution splits a busy day over several tasks
+            # and merges small ones by size.
+            out = staged.hint("rebalance", *spec.partition_by)
         writer = out.write.mode(mode)
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
