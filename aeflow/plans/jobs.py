@@ -193,10 +193,11 @@ def hourly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_journeys_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean journeys where the latest delivery of each visit wins."""
-    census = raw.read_census(spark, source_dir)
-    out = journeys.upsert_journeys(raw.read_visits(spark, source_dir), snapshot.current_snapshot(census))
-    return _silver_cols(out)
+    """Clean journeys where the latest delivery of each visit wins, upserted into the clean table."""
+    wh = warehouse(spark, "silver-upsert")
+    journey_load.load_ward_snapshot(wh, raw.read_census(spark, source_dir))
+    journey_load.load_clean_journeys_upsert(wh, raw.read_visits(spark, source_dir))
+    return _silver_cols(wh.read("silver.journeys"))
 
 
 # --- provider flow -------------------------------------------------------------------
@@ -316,9 +317,11 @@ def _full_load(spark: SparkSession, source_dir: str, purpose: str) -> Warehouse:
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _full_load(spark, source_dir, "quality")
-    return quality.quality_report(
+    report = quality.quality_report(
         spark, wh.read("silver.journeys"), wh.read("silver.ward_snapshot"), wh.read("gold.fact_journey"), wh.read("gold.dim_date")
     )
+    wh.write(report, "gold.quality_report", load_name="quality_report")
+    return wh.read("gold.quality_report")
 
 
 _PK = {

@@ -143,6 +143,8 @@ REJECTED_RETURN_ROWS = _schema(
 
 VISIT_REJECTS = _schema(("journey_key", S), ("patient_id", S), ("ingested_ts", NTZ), ("reason", S))
 
+QUALITY_REPORT = _schema(("layer", S), ("check_name", S), ("violations", L), ("passed", T.BooleanType()))
+
 
 def names(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields]

@@ -25,6 +25,8 @@ class TableSpec:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    # Business keys that must also be unique (the code behind a surrogate key).
+    unique: tuple[str, ...] = ()
 
 
 _KEYED = "table_name"
@@ -57,8 +59,14 @@ TABLES: dict[str, TableSpec] = {
             key=("time_key",),
             required=tuple(schemas.names(schemas.DIM_TIME)),
         ),
-        TableSpec("gold.dim_ward", schemas.DIM_WARD, key=("ward_key",), required=("ward_key", "ward_id")),
-        TableSpec("gold.dim_organisation", schemas.DIM_ORGANISATION, key=("org_key",), required=("org_key", "org_code")),
+        TableSpec("gold.dim_ward", schemas.DIM_WARD, key=("ward_key",), required=("ward_key", "ward_id"), unique=("ward_id",)),
+        TableSpec(
+            "gold.dim_organisation",
+            schemas.DIM_ORGANISATION,
+            key=("org_key",),
+            required=("org_key", "org_code"),
+            unique=("org_code",),
+        ),
         TableSpec(
             "gold.fact_journey",
             schemas.FACT_JOURNEY,
@@ -74,11 +82,12 @@ TABLES: dict[str, TableSpec] = {
         # Quarantine tables beside the twelve layer tables.
         TableSpec("silver.rejected_return_rows", schemas.REJECTED_RETURN_ROWS),
         TableSpec("silver.visit_rejects", schemas.VISIT_REJECTS),
+        TableSpec("gold.quality_report", schemas.QUALITY_REPORT, key=("layer", "check_name")),
     ]
 }
 
 
-QUARANTINE_TABLES = ("silver.rejected_return_rows", "silver.visit_rejects")
+QUARANTINE_TABLES = ("silver.rejected_return_rows", "silver.visit_rejects", "gold.quality_report")
 
 
 class ValidationError(RuntimeError):
@@ -190,6 +199,9 @@ class Warehouse:
                 f"{table}: {report['null_keys']} null keys, {report['duplicate_keys']} duplicated keys, "
                 f"nulls in {bad}"
             )
+        for col in spec.unique:
+            if key_report(staged, [col])["duplicate_keys"]:
+                raise ValidationError(f"{table}: {col} is not unique")
         return report["rows"]
 
     def write(
@@ -200,7 +212,8 @@ class Warehouse:
         load_name: str | None = None,
         after_stage=None,
     ) -> int:
-        """Stage, validate and then replace (``overwrite``) or extend (``append``) a table.
+        """Stage, validate and then replace (``overwrite``), extend (``append``) or
+        rewrite the partitions the output touches (``replace_partitions``).
 
         Appends do not re-check keys against the target: callers anti-join first.
         Returns the rows written. ``after_stage`` runs once the staging copy exists
@@ -223,7 +236,11 @@ class Warehouse:
             # one per value; adaptive execution splits a busy day over several tasks
             # and merges small ones by size.
             out = staged.hint("rebalance", *spec.partition_by)
-        writer = out.write.mode(mode)
+        if mode == "replace_partitions":
+            # Rewrite only the partitions present in the output, in place.
+            writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        else:
+            writer = out.write.mode(mode)
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(self.path(table))

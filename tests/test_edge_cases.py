@@ -160,3 +160,19 @@ def test_numbering_over_partitions_matches_a_window(spark, tmp_path):
     df = spark.range(0, 250_000).select((F.col("id") * 7919 % 250_000).alias("v"))
     out = number_rows(df, [F.col("v").asc()], "k", start=10, scratch_dir=str(tmp_path))
     assert out.where(F.col("k") != F.col("v") + 11).count() == 0
+
+
+def test_upsert_rewrites_only_touched_dates(spark):
+    from aeflow.plans import journey_load
+    from aeflow.session import new_run_dir
+    from aeflow.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, new_run_dir(spark, "test-upsert"))
+    first = [visit("A", "2025-04-01 10:00:00", "2025-04-01 11:00:00"),
+             visit("B", "2025-04-02 10:00:00", "2025-04-02 11:00:00", "Left")]
+    journey_load.load_clean_journeys_upsert(wh, spark.createDataFrame(first, schemas.RAW_VISITS))
+    later = [visit("A", "2025-04-01 10:00:00", "2025-04-03 09:00:00", "Treated", discharge="2025-04-01 12:00:00")]
+    for _ in range(2):  # a re-run changes nothing
+        journey_load.load_clean_journeys_upsert(wh, spark.createDataFrame(later, schemas.RAW_VISITS))
+    rows = {r["patient_id"]: r for r in wh.read("silver.journeys").collect()}
+    assert len(rows) == 2 and rows["A"]["mins_total"] == 120 and rows["B"]["discharge_reason"] == "Left"
