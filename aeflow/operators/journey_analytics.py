@@ -72,31 +72,86 @@ def _with_prev_arrival(journeys: DataFrame) -> DataFrame:
     return j.withColumn("_prev", F.col("_prev.arrival_ts"))
 
 
+_DAY_HOURS = 24
+
+
+def _patient_days(journeys: DataFrame) -> DataFrame:
+    """Per (patient, arrival day): first and last arrival, journeys, and the last
+    arrival of the patient's previous day with journeys. The window runs over a
+    patient's days only, so it is bounded by the calendar."""
+    days = journeys.groupBy("patient_id", F.to_date("arrival_ts").alias("_day")).agg(
+        F.min("arrival_ts").alias("_first"), F.max("arrival_ts").alias("_last"), F.count(F.lit(1)).alias("_n")
+    )
+    w = Window.partitionBy("patient_id").orderBy("_day")
+    return days.withColumn("_prev_last", F.lag("_last").over(w))
+
+
 def episodes(journeys: DataFrame, gap_hours: int = 72) -> DataFrame:
     """Care episodes: a journey more than ``gap_hours`` after the patient's previous
-    arrival starts a new one. Episode numbers and positions come from running counts
-    per patient (bucketed by day), so a frequent attender never fills one task."""
-    j = _with_prev_arrival(journeys.select("journey_key", "patient_id", "arrival_ts"))
+    arrival starts a new one.
+
+    With a gap of a day or more, two journeys of one day always share an episode, so
+    only a day's first journey can start one. Episode numbers, starts and offsets
+    then come from the per-(patient, day) summary; rows only need their rank within
+    their own patient-day. Shorter gaps take the general previous-row path.
+    """
+    j = journeys.select("journey_key", "patient_id", "arrival_ts")
+    if gap_hours < _DAY_HOURS:
+        return _episodes_by_previous_row(j, gap_hours)
+    days = _patient_days(j)
+    starts = F.col("_prev_last").isNull() | (_hours_between(F.col("_prev_last"), F.col("_first")) > gap_hours)
+    upto = Window.partitionBy("patient_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("patient_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_start", starts).withColumn("_rows_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    days = days.select(
+        "patient_id",
+        "_day",
+        F.sum(F.col("_start").cast("int")).over(upto).alias("episode_no"),
+        F.last(F.when(F.col("_start"), F.col("_first")), ignorenulls=True).over(upto).alias("episode_start"),
+        (F.col("_rows_before") - F.last(F.when(F.col("_start"), F.col("_rows_before")), ignorenulls=True).over(upto)).alias("_offset"),
+    )
+    rank = F.row_number().over(Window.partitionBy("patient_id", "_day").orderBy("arrival_ts"))
+    rows = j.withColumn("_day", F.to_date("arrival_ts")).withColumn("_rank", rank)
+    out = rows.join(days, ["patient_id", "_day"])
+    return out.select(
+        "journey_key", "patient_id", F.col("episode_no").cast("int"), "episode_start",
+        (F.col("_offset") + F.col("_rank")).cast("int").alias("position"),
+    )
+
+
+def _episodes_by_previous_row(j: DataFrame, gap_hours: int) -> DataFrame:
+    j = _with_prev_arrival(j)
     starts = F.col("_prev").isNull() | (_hours_between(F.col("_prev"), F.col("arrival_ts")) > gap_hours)
     j = running_sums(j, "patient_id", ["arrival_ts"], {"episode_no": starts.cast("int"), "_idx": F.lit(1)})
     ep = j.groupBy("patient_id", "episode_no").agg(F.min("arrival_ts").alias("episode_start"), F.min("_idx").alias("_i0"))
     out = j.join(ep, ["patient_id", "episode_no"])
     return out.select(
-        "journey_key",
-        "patient_id",
-        F.col("episode_no").cast("int"),
-        "episode_start",
+        "journey_key", "patient_id", F.col("episode_no").cast("int"), "episode_start",
         (F.col("_idx") - F.col("_i0") + 1).cast("int").alias("position"),
     )
 
 
 def reattendance(journeys: DataFrame, within_hours: int = 168) -> DataFrame:
-    """Share of journeys whose patient arrived before within the previous seven days."""
-    j = _with_prev_arrival(journeys.select("journey_key", "patient_id", "arrival_ts"))
-    re = F.col("_prev").isNotNull() & (_hours_between(F.col("_prev"), F.col("arrival_ts")) <= within_hours)
-    g = j.groupBy(month_start("arrival_ts").alias("period")).agg(
-        F.count(F.lit(1)).cast("long").alias("journeys"),
-        F.count_if(re).cast("long").alias("reattendances"),
+    """Share of journeys whose patient arrived before within the previous seven days.
+
+    With a window of a day or more, every journey after a patient's first of the day
+    is a reattendance; the first one is when the patient's previous day with
+    journeys ended within the window. So the per-(patient, day) summary suffices.
+    """
+    if within_hours < _DAY_HOURS:
+        j = _with_prev_arrival(journeys.select("journey_key", "patient_id", "arrival_ts"))
+        re = F.col("_prev").isNotNull() & (_hours_between(F.col("_prev"), F.col("arrival_ts")) <= within_hours)
+        per = j.select("patient_id", month_start("arrival_ts").alias("period"), F.lit(1).alias("_n"), re.cast("int").alias("_re"))
+    else:
+        days = _patient_days(journeys.select("patient_id", "arrival_ts"))
+        first_re = F.col("_prev_last").isNotNull() & (_hours_between(F.col("_prev_last"), F.col("_first")) <= within_hours)
+        per = days.select(
+            "patient_id", month_start("_day").alias("period"), F.col("_n"),
+            (F.col("_n") - 1 + first_re.cast("int")).alias("_re"),
+        )
+    g = per.groupBy("period").agg(
+        F.sum("_n").cast("long").alias("journeys"),
+        F.sum("_re").cast("long").alias("reattendances"),
         F.countDistinct("patient_id").cast("long").alias("patients"),
     )
     return g.select("period", "journeys", "reattendances", (F.col("reattendances") / F.col("journeys")).alias("rate"), "patients")

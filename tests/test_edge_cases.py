@@ -176,3 +176,14 @@ def test_upsert_rewrites_only_touched_dates(spark):
         journey_load.load_clean_journeys_upsert(wh, spark.createDataFrame(later, schemas.RAW_VISITS))
     rows = {r["patient_id"]: r for r in wh.read("silver.journeys").collect()}
     assert len(rows) == 2 and rows["A"]["mins_total"] == 120 and rows["B"]["discharge_reason"] == "Left"
+
+
+def test_episode_paths_agree(spark, sf001):
+    from aeflow.operators import journey_analytics as ja
+    from aeflow.plans import jobs
+
+    j = jobs.clean_journeys_frame(spark, sf001).select("journey_key", "patient_id", "arrival_ts")
+    fast = sorted(tuple(r) for r in ja.episodes(j, 72).collect())
+    general = sorted(tuple(r) for r in ja._episodes_by_previous_row(j, 72).collect())
+    assert fast == general
+    assert ja.episodes(j, 6).count() == j.count()
