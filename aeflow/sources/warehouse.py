@@ -11,6 +11,7 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -215,37 +216,52 @@ class Warehouse:
         """Stage, validate and then replace (``overwrite``), extend (``append``) or
         rewrite the partitions the output touches (``replace_partitions``).
 
-        Appends do not re-check keys against the target: callers anti-join first.
-        Returns the rows written. ``after_stage`` runs once the staging copy exists
-        (observations on the staged plan are then filled) and may raise to refuse the
-        write. On a validation failure the target is untouched and the staging copy is
-        kept for inspection.
+        Rows are validated (keys, required columns, business keys) before anything is
+        written. Appends do not re-check keys against the target: callers anti-join
+        first. ``after_stage`` runs after the rows are computed (observations on the
+        plan are then filled) and may raise to refuse the write. On a failure the
+        target is untouched; a staging copy, if one was needed, is kept for inspection.
         """
         started = time.perf_counter()
         spec = self.spec(table)
         cols = schemas.names(spec.schema) + [c for c in spec.partition_by if c not in spec.schema.names]
         df = df.select(*cols)
-        staging = self._stage(df, table, spec, ())
-        staged = self.spark.read.parquet(staging)
-        rows = self._validate(staged, spec, table)
-        if after_stage is not None:
-            after_stage(rows)
-        out = staged
-        if spec.partition_by:
-            # Cluster rows by partition value so each task writes few files instead of
-            # one per value; adaptive execution splits a busy day over several tasks
-            # and merges small ones by size.
-            out = staged.hint("rebalance", *spec.partition_by)
-        if mode == "replace_partitions":
-            # Rewrite only the partitions present in the output, in place.
-            writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        target = self.path(table)
+        reads_target = any(f.startswith(target.rstrip("/") + "/") or f.startswith("file:" + target.rstrip("/") + "/") for f in df.inputFiles())
+        staging = None
+        if mode in ("overwrite", "replace_partitions") and reads_target:
+            # The new content is derived from the table it replaces: write a staging
+            # copy first, so the overwrite reads only the copy.
+            staging = self._stage(df, table, spec, ())
+            staged = self.spark.read.parquet(staging)
         else:
-            writer = out.write.mode(mode)
-        if spec.partition_by:
-            writer = writer.partitionBy(*spec.partition_by)
-        writer.parquet(self.path(table))
-        self._remove_own(staging)
-        self.spark.catalog.refreshByPath(self.path(table))
+            # Computed once, kept on executors (spilling to disk) for validation and
+            # the write; a lost block is recomputed from lineage.
+            staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rows = self._validate(staged, spec, table)
+            if after_stage is not None:
+                after_stage(rows)
+            out = staged
+            if spec.partition_by:
+                # Cluster rows by partition value so each task writes few files instead of
+                # one per value; adaptive execution splits a busy day over several tasks
+                # and merges small ones by size.
+                out = staged.hint("rebalance", *spec.partition_by)
+            if mode == "replace_partitions":
+                # Rewrite only the partitions present in the output, in place.
+                writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            else:
+                writer = out.write.mode(mode)
+            if spec.partition_by:
+                writer = writer.partitionBy(*spec.partition_by)
+            writer.parquet(target)
+        finally:
+            if staging is None:
+                staged.unpersist()
+        if staging is not None:
+            self._remove_own(staging)
+        self.spark.catalog.refreshByPath(target)
         self.metrics.append(LoadMetric(load_name or table, rows, time.perf_counter() - started))
         return rows
 
