@@ -133,7 +133,7 @@ def replay_fact(spark: SparkSession, visits: DataFrame, census: DataFrame) -> Da
     chosen = journeys.first_versions(journeys.keyed_visits(ingested))
     clean = journeys.with_admitting_ward(journeys.with_stage_waits(chosen))
     clean = clean.withColumn("_hour", hour_floor("ingested_ts"))
-    clean = clean.join(F.broadcast(snap_times.withColumnRenamed("hour_start", "_hour")), "_hour", "left")
+    clean = clean.join(merge.broadcast_if_small(snap_times.withColumnRenamed("hour_start", "_hour")), "_hour", "left")
     occ = snap_rows.select(F.col("updated_ts").alias("snap_ts"), F.col("ward_id").alias("_loc"), "occupancy_pct")
     clean = clean.withColumn("_loc", norm_code(ward_from_location("location")))
     clean = clean.join(merge.broadcast_if_small(occ), ["snap_ts", "_loc"], "left")
