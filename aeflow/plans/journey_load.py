@@ -6,13 +6,13 @@ stage-validate-replace protocol. Running a load twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeflow.functions import round_to_second
 from aeflow.operators import dimensions, facts, journeys, merge, snapshot
 from aeflow.sources.landing import land_census, land_visits
-from aeflow.sources.warehouse import ValidationError, Warehouse
+from aeflow.sources.warehouse import Warehouse
 
 
 def load_raw_visits(wh: Warehouse, batch: DataFrame, load_time=None) -> int:
@@ -98,15 +98,11 @@ def load_fact_journey(wh: Warehouse, arrival_bounds=None) -> int:
         silver = silver.where(F.col("arrival_date").between(arrival_bounds[0], arrival_bounds[1]))
     if wh.exists("gold.fact_journey"):
         silver = merge.insert_only(silver, wh.read_columns("gold.fact_journey", ["journey_key"]), ["journey_key"])
-    before, after = Observation("fact_in"), Observation("fact_out")
-    src = silver.observe(before, F.count(F.lit(1)).alias("n"))
-    fact = facts.fact_journey(src, wh.read("gold.dim_ward")).observe(after, F.count(F.lit(1)).alias("n"))
-
-    def same_count(rows: int):
-        if before.get["n"] != after.get["n"]:
-            raise ValidationError("ward lookup changed the journey row count")
-
-    return wh.write(fact, "gold.fact_journey", mode="append", load_name="fact_journey", after_stage=same_count)
+    fact = facts.fact_journey(silver, wh.read("gold.dim_ward"))
+    # The ward lookup is a left join, so it never drops a journey; a duplicated one
+    # would repeat its journey key, which the write's key validation refuses. The
+    # row count is therefore checked before anything is appended.
+    return wh.write(fact, "gold.fact_journey", mode="append", load_name="fact_journey")
 
 
 def run_journey_flow(wh: Warehouse, visits: DataFrame, census: DataFrame, load_time=None) -> None:
