@@ -76,7 +76,7 @@ def load_clean_journeys_upsert(wh: Warehouse, visits: DataFrame | None = None) -
         touched = incoming.select("arrival_date").distinct()
         kept = kept.join(F.broadcast(touched), "arrival_date", "left_semi")
         incoming = kept.unionByName(incoming)
-    return wh.write(incoming, "silver.journeys", mode="replace_partitions", load_name="clean_journeys")
+    return wh.write(incoming, "silver.journeys", mode="replace_partitions", load_name="clean_journeys", from_itself=True)
 
 
 def load_dim_ward(wh: Warehouse) -> int:
@@ -84,7 +84,8 @@ def load_dim_ward(wh: Warehouse) -> int:
     current = wh.read("gold.dim_ward")
     snap = wh.read("silver.ward_snapshot")
     scratch = f"{wh.root}/_scratch"
-    return wh.write(dimensions.update_dim_ward(current, snap, scratch), "gold.dim_ward", load_name="dim_ward")
+    dim = dimensions.update_dim_ward(current, snap, scratch)
+    return wh.write(dim, "gold.dim_ward", load_name="dim_ward", from_itself=True)
 
 
 def load_fact_journey(wh: Warehouse, arrival_bounds=None) -> int:

@@ -212,13 +212,17 @@ class Warehouse:
         mode: str = "overwrite",
         load_name: str | None = None,
         after_stage=None,
+        from_itself: bool = False,
     ) -> int:
         """Stage, validate and then replace (``overwrite``), extend (``append``) or
         rewrite the partitions the output touches (``replace_partitions``).
 
         Rows are validated (keys, required columns, business keys) before anything is
         written. Appends do not re-check keys against the target: callers anti-join
-        first. ``after_stage`` runs after the rows are computed (observations on the
+        first. ``from_itself`` marks content derived from the table it replaces
+        (type 1 dimensions, partition upserts); it is then staged first, because a
+        table cannot be overwritten while it is being read. ``after_stage`` runs after
+        the rows are computed (observations on the
         plan are then filled) and may raise to refuse the write. On a failure the
         target is untouched; a staging copy, if one was needed, is kept for inspection.
         """
@@ -227,9 +231,8 @@ class Warehouse:
         cols = schemas.names(spec.schema) + [c for c in spec.partition_by if c not in spec.schema.names]
         df = df.select(*cols)
         target = self.path(table)
-        reads_target = any(f.startswith(target.rstrip("/") + "/") or f.startswith("file:" + target.rstrip("/") + "/") for f in df.inputFiles())
         staging = None
-        if mode in ("overwrite", "replace_partitions") and reads_target:
+        if mode in ("overwrite", "replace_partitions") and from_itself:
             # The new content is derived from the table it replaces: write a staging
             # copy first, so the overwrite reads only the copy.
             staging = self._stage(df, table, spec, ())
@@ -289,7 +292,7 @@ def create_layer_tables(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
         if name == "bronze.provider_months":
             spark.sql(f"DROP TABLE IF EXISTS {name}")
             if warehouse.exists(name):
-                warehouse.write(warehouse.read(name).limit(0), name, load_name="recreate")
+                warehouse.write(warehouse.read(name).limit(0), name, load_name="recreate", from_itself=True)
                 warehouse.metrics.pop()
         warehouse.ensure(name)
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)

@@ -34,7 +34,7 @@ def stream_ward_snapshot(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merged = merge_latest(wh.read("silver.ward_snapshot"), batch)
-        wh.write(merged, "silver.ward_snapshot", load_name="ward_snapshot")
+        wh.write(merged, "silver.ward_snapshot", load_name="ward_snapshot", from_itself=True)
 
     run_available(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
     return wh.read("silver.ward_snapshot")
