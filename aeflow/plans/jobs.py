@@ -240,7 +240,7 @@ def gold_dim_organisation_two_loads(spark: SparkSession, source_dir: str) -> Dat
     scratch = f"{wh.root}/_scratch"
     for part in (months.where(F.col("period") < F.lit("2025-01-01").cast("date")), months):
         dim = dimensions.update_dim_organisation(wh.read("gold.dim_organisation"), part, scratch)
-        wh.write(dim, "gold.dim_organisation", load_name="dim_organisation", from_itself=True)
+        wh.write(dim, "gold.dim_organisation", load_name="dim_organisation", from_itself=wh.exists("gold.dim_organisation"))
     return wh.read("gold.dim_organisation")
 
 

@@ -85,7 +85,7 @@ def load_dim_ward(wh: Warehouse) -> int:
     snap = wh.read("silver.ward_snapshot")
     scratch = f"{wh.root}/_scratch"
     dim = dimensions.update_dim_ward(current, snap, scratch)
-    return wh.write(dim, "gold.dim_ward", load_name="dim_ward", from_itself=True)
+    return wh.write(dim, "gold.dim_ward", load_name="dim_ward", from_itself=wh.exists("gold.dim_ward"))
 
 
 def load_fact_journey(wh: Warehouse, arrival_bounds=None) -> int:

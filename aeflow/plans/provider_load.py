@@ -24,7 +24,7 @@ def load_dim_organisation(wh: Warehouse) -> int:
     current = wh.read("gold.dim_organisation")
     months = wh.read("silver.provider_months")
     dim = dimensions.update_dim_organisation(current, months, f"{wh.root}/_scratch")
-    return wh.write(dim, "gold.dim_organisation", load_name="dim_organisation", from_itself=True)
+    return wh.write(dim, "gold.dim_organisation", load_name="dim_organisation", from_itself=wh.exists("gold.dim_organisation"))
 
 
 def load_fact_provider_month(wh: Warehouse) -> int:
