@@ -187,3 +187,22 @@ def test_episode_paths_agree(spark, sf001):
     general = sorted(tuple(r) for r in ja._episodes_by_previous_row(j, 72).collect())
     assert fast == general
     assert ja.episodes(j, 6).count() == j.count()
+
+
+def test_csv_folder_reader_matches_line_parser(spark, tmp_path):
+    from aeflow.sources.returns_csv import read_return_files
+
+    # Made-up return files: quoted names with commas, a short line and a totals line.
+    header = ",".join(schemas.RETURN_FIELDS)
+    files = {
+        "ae-2025-04.csv": [header, 'MSitAE-APRIL-2025,A1,R ,"X, Y TRUST",5,' + ",".join(["1"] * 17),
+                           "MSitAE-APRIL-2025,B2,R,PLAIN,7,0", "TOTAL,TOTAL,TOTAL,TOTAL,12," + ",".join(["1"] * 17)],
+        "ae-2025-05.csv": [header, 'MSitAE-MAY-2025,A1,R ,"X, Y TRUST",9,' + ",".join(["2"] * 17)],
+    }
+    rows = []
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+        rows += [(name, i + 1, line) for i, line in enumerate(lines)]
+    from_files = read_return_files(spark, str(tmp_path)).drop("line_no")
+    from_lines = parse_return_lines(spark.createDataFrame(rows, schemas.RETURN_LINES)).drop("line_no")
+    assert sorted(tuple(r) for r in from_files.collect()) == sorted(tuple(r) for r in from_lines.collect())
