@@ -69,18 +69,15 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
     return [(int(a), int(b - a)) for a, b in zip(edges[::2], edges[1::2])]
 
 
-def _find_repeats(rows: list[tuple[int, int, int, bytes]], length: int) -> pa.RecordBatch:
-    """Repeated strings of pieces (key, whole, copies, bytes) that are put through one transform.
-
-    A piece with copies goes in twice, which says as much as all of them.
-    """
-    parts = [part for _, _, copies, data in rows for part in [data] * min(2, copies)]
-    ring = np.frombuffer(bytes([SEPARATOR]).join([*parts, bytes([SEPARATOR]) * length]), np.uint8)
+def _find_repeats(rows: list[tuple[int, int, bytes]], length: int) -> pa.RecordBatch:
+    """Repeated strings of pieces (key, whole, bytes) that are put through one transform."""
+    separator = bytes([SEPARATOR])
+    ring = np.frombuffer(separator.join([*(data for _, _, data in rows), separator * length]), np.uint8)
     found = repeated_starts(ring, length)
     out, at = [], 0
-    for key, whole, copies, data in rows:
+    for key, whole, data in rows:
         out += [(key, whole, a, n) for a, n in _runs(found[at : at + len(data) - length + 1])]
-        at += (len(data) + 1) * min(2, copies)
+        at += len(data) + 1
     return pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*out), REPEATS)] if out else [pa.array([], t.type) for t in REPEATS], schema=REPEATS)
 
 
@@ -103,8 +100,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = MIN_BYTES) -> DataFra
     Texts are cut into short pieces such that equal strings lie in pieces with equal keys.
     Pieces with a key of their own cannot hold a repeat. Different pieces of the others are
     dealt out by key, and a Burrows-Wheeler transform of many groups at once finds the
-    strings that occur twice. Copies of a piece share its result, so no group is gathered
-    for all its copies.
+    strings that occur twice. Equal pieces go in once: they repeat each other anyway, and
+    no group is gathered for all its copies.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), (F.crc32(text) * 2 + F.col("doc_id").isNull().cast("int")).alias("crc"), text.alias("data"))
@@ -126,8 +123,12 @@ def remove_repeated_strings(docs: DataFrame, length: int = MIN_BYTES) -> DataFra
     shared = pieces.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     pieces = stored(pieces.join(shared, "key"), "shared-pieces")
     different = pieces.groupBy("key", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "crc", "start", "strings")).alias("at"))
-    popular = different.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > POPULAR_PIECES).select("key", F.lit(True).alias("popular"))
-    wanted = different.join(popular, "key", "left").select("at.doc_id", "at.crc", F.struct("key", "whole", "copies", F.coalesce("popular", F.lit(False)).alias("popular"), "at.start", "at.strings").alias("piece"))
+    different = stored(different, "different-pieces")
+    # Copies repeat each other as they are. A piece without copies is compared with the others of its key.
+    copied = different.where("copies > 1").select("key", "whole", F.lit(0).alias("first"), F.col("at.strings").alias("n"))
+    groups = different.groupBy("key").agg(F.count("*").alias("n"), F.min("copies").alias("fewest")).where("n > 1 and fewest = 1")
+    groups = groups.select("key", (F.col("n") > POPULAR_PIECES).alias("popular"))
+    wanted = different.join(groups, "key").select("at.doc_id", "at.crc", F.struct("key", "whole", "copies", "popular", "at.start", "at.strings").alias("piece"))
     wanted = wanted.groupBy("doc_id", "crc").agg(F.collect_list("piece").alias("pieces"))
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,14 +154,14 @@ def remove_repeated_strings(docs: DataFrame, length: int = MIN_BYTES) -> DataFra
                     rows += group
                     size, group, group_size = size + group_size, [], 0
                 group.append(row)
-                group_size += (len(row[3]) + 1) * min(2, row[2])
+                group_size += len(row[2]) + 1
         if rows and size + group_size + length > MAX_BYTES:
             yield _find_repeats(rows, length)
             rows = []
         if rows or group:
             yield _find_repeats(rows + group, length)
 
-    groups = bytes_of.where("not popular").select("key", "whole", "copies", "data").dropDuplicates(["key", "whole"])
+    groups = bytes_of.where("not popular").select("key", "whole", "data").dropDuplicates(["key", "whole"])
     repeats = groups.repartition("key").sortWithinPartitions("key").mapInArrow(transform, ddl(REPEATS))
 
     # The strings of popular groups are compared one by one, over the whole cluster.
@@ -168,6 +169,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = MIN_BYTES) -> DataFra
     each = each.select("key", "whole", "copies", "first", F.md5(F.substring("data", F.col("first") + 1, F.lit(length))).alias("string"))
     often = each.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
     repeats = repeats.union(each.join(often, "string").select("key", "whole", "first", F.lit(1).alias("n")))
+    # What the transform says of copied pieces is part of what is known of them.
+    repeats = repeats.join(copied.select("key", "whole"), ["key", "whole"], "left_anti").union(copied)
 
     spans = pieces.join(repeats, ["key", "whole"]).select("doc_id", "crc", F.struct((F.col("start") + F.col("first")).alias("start"), "n").alias("span"))
     spans = spans.groupBy("doc_id", "crc").agg(F.collect_list("span").alias("spans"))
