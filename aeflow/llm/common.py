@@ -35,6 +35,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Rows of a few numbers each that may be sent to every executor: some 12 MB.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a stored table of a few numeric columns for broadcast if its row count allows it.
+
+    Beyond that, a join with it shuffles both sides.
+    """
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def word_count(text: Column) -> Column:
     """Words in a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

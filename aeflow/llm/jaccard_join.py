@@ -9,10 +9,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeflow.llm.common import components, stored, table
+from aeflow.llm.common import broadcast_if_small, components, stored, table
 from aeflow.llm.shingles import PRIME, mix, shingle_sets
 
 # Sizes of sets are cut into bands; each starts this many times higher than the one before.
@@ -22,8 +22,10 @@ SMALL_BUDGET = 64
 # A signature of more sets than this is popular. A set leaves out its popular signatures
 # if they are no more than it has segments to spare for them.
 POPULAR_SETS = 8
-POPULAR_SPARE = 4
+POPULAR_SPARE = 2
 TEXTS_AT_ONCE = 1024
+# Shingles of a set are counted in so many classes; see _close_counts.
+COUNTED = 256
 
 
 class Band(NamedTuple):
@@ -140,23 +142,27 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5
     """
     text = F.coalesce("text", F.lit("")).alias("text")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text)
-    info = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("key", pa.int64())])
+    info = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("key", pa.int64()), ("counts", pa.binary())])
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         values, ends = shingle_sets(batch.column(1), shingle_words)
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(ends, prepend=0)), pa.array(set_keys(values, ends))], schema=info)
+        sizes = np.diff(ends, prepend=0)
+        place = np.repeat(np.arange(len(ends)), sizes) * COUNTED + (mix(values) % np.uint64(COUNTED)).astype(np.int64)
+        counts = np.minimum(np.bincount(place, minlength=len(ends) * COUNTED), 255).astype(np.uint8)
+        counts = [c.tobytes() for c in counts.reshape(-1, COUNTED)]
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(set_keys(values, ends)), pa.array(counts, pa.binary())], schema=info)
 
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
         values, ends = shingle_sets(batch.column(0), shingle_words)
         found, sets = signatures(values, ends, percent)
         return pa.RecordBatch.from_pydict({"signature": found.view(np.int64), "key": set_keys(values, ends)[sets]})
 
-    sets = stored(texts.mapInArrow(lambda b: _by_texts(describe, b), "doc_id long, n_shingles long, key long"), "shingle-sets")
+    sets = stored(texts.mapInArrow(lambda b: _by_texts(describe, b), "doc_id long, n_shingles long, key long, counts binary"), "shingle-sets")
     signed = texts.select("text").mapInArrow(lambda b: _by_texts(sign, b), "signature long, key long")
     members = stored(_selective(signed), "shared-signatures")
 
     # One text stands for all documents with the same set.
-    classes = sets.where("n_shingles > 0").groupBy("key").agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("doc_id"))
+    classes = sets.where("n_shingles > 0").groupBy("key").agg(F.first("n_shingles").alias("n"), F.first("counts").alias("counts"), F.min("doc_id").alias("doc_id"))
 
     def similar(pairs: DataFrame) -> DataFrame:
         return _compare(stored(pairs, "candidates"), classes, texts, percent, shingle_words)
@@ -188,8 +194,11 @@ def _selective(signed: DataFrame) -> DataFrame:
     them than POPULAR_SPARE. Similar sets have more signatures than that in common; if all of
     those are popular, both sets keep them, and otherwise one that is not popular remains.
     """
-    shared = signed.groupBy("signature").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least < most")
-    members = stored(signed.join(shared.select("signature"), "signature").distinct(), "signatures")
+    # One pass and one shuffle of the signatures. A set has many, so even one that most sets
+    # share is a small part of all rows.
+    same = Window.partitionBy("signature")
+    shared = signed.select("signature", "key", F.min("key").over(same).alias("least"), F.max("key").over(same).alias("most"))
+    members = stored(shared.where("least < most").select("signature", "key").distinct(), "signatures")
     popular = members.groupBy("signature").agg(F.count("*").alias("sets")).where(F.col("sets") > POPULAR_SETS)
     popular = members.join(popular.select("signature"), "signature")
     few = popular.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") <= POPULAR_SPARE)
@@ -198,13 +207,29 @@ def _selective(signed: DataFrame) -> DataFrame:
     return members.join(shared.select("signature", "least"), "signature")
 
 
+def _close_counts(batch: pa.RecordBatch, percent: int) -> pa.RecordBatch:
+    """The pairs (a, b) that can be similar by the numbers of their shingles in each class.
+
+    Two sets differ in at least as many shingles as these numbers do, so this loses none.
+    """
+    column = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
+    counts = [np.frombuffer(b"".join(column[c].to_pylist()), np.uint8).reshape(-1, COUNTED).astype(np.int16) for c in ("counts_a", "counts_b")]
+    apart = np.abs(counts[0] - counts[1]).sum(axis=1, dtype=np.int64)
+    both = column["n_a"].to_numpy() + column["n_b"].to_numpy()
+    near = pa.array(apart * (100 + percent) <= both * (100 - percent))
+    return pa.RecordBatch.from_arrays([column["a"], column["b"]], ["a", "b"]).filter(near)
+
+
 def _compare(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """The pairs (a, b) of set keys whose sets are similar enough."""
-    sizes = classes.select("key", "n")
-    pairs = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
-    pairs = stored(pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b"), "pairs")
-    wanted = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "key")
-    whole = texts.join(wanted.select("doc_id", "key", "n"), "doc_id")
+    sizes = classes.select("key", "n", "counts")
+    pairs = pairs.join(sizes.toDF("a", "n_a", "counts_a"), "a").join(sizes.toDF("b", "n_b", "counts_b"), "b")
+    pairs = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    pairs = stored(pairs.mapInArrow(lambda b: (_close_counts(x, percent) for x in b), "a long, b long"), "pairs")
+    wanted = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "key").select("doc_id", "key")
+    # Null is an id like any other here.
+    wanted = broadcast_if_small(stored(wanted.withColumnRenamed("doc_id", "id"), "wanted-texts"))
+    whole = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
 
     def sets_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         values, ends = shingle_sets(batch.column(1), shingle_words)
