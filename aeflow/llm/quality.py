@@ -83,11 +83,13 @@ def boilerplate_lines(statistics: DataFrame, max_documents: int = MAX_LINE_DOCUM
     """Lines that more than ``max_documents`` documents of a host share: host, line, first.
 
     Copies of a document must not make its own lines look like boilerplate: documents of
-    a host whose smallest line hash is equal count as one. ``first`` is the row of the first
+    a host count as one for a line if the smallest hash of their other lines is equal. ``first`` is the row of the first
     document with the line; it keeps the line, so no text is lost altogether.
     """
-    kind = F.array_min(F.transform("lines", lambda x: x["line"]))
-    rows = statistics.select("row", "host", kind.alias("kind"), F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
+    lines = F.sort_array(F.array_distinct(F.transform("lines", lambda x: x["line"])))
+    rows = statistics.select("row", "host", lines.alias("all")).select("row", "host", "all", F.explode("all").alias("line"))
+    least, next_least = F.get("all", F.lit(0)), F.get("all", F.lit(1))
+    rows = rows.withColumn("kind", F.coalesce(F.when(F.col("line") == least, next_least).otherwise(least), F.lit(0)))
     by_kind = rows.groupBy("host", "line", "kind").agg(F.min("row").alias("first"))
     counts = by_kind.groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("first").alias("first"))
     return counts.where(F.col("documents") > max_documents).select("host", "line", "first")

@@ -7,13 +7,13 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 
 class WordLookup:
     """Encodes each different word once and puts texts together from what is known.
 
-    ``encode`` gives the ids of a list of new words. At most about a million words are
+    ``encode`` gives the ids of a list of new words. At most about half a million words are
     remembered; then the memory starts anew.
     """
 
