@@ -206,3 +206,12 @@ def test_csv_folder_reader_matches_line_parser(spark, tmp_path):
     from_files = read_return_files(spark, str(tmp_path)).drop("line_no")
     from_lines = parse_return_lines(spark.createDataFrame(rows, schemas.RETURN_LINES)).drop("line_no")
     assert sorted(tuple(r) for r in from_files.collect()) == sorted(tuple(r) for r in from_lines.collect())
+
+
+def test_a_line_with_many_fields_does_not_stop_the_load(spark):
+    from aeflow.sources.returns_csv import parse_return_lines
+
+    # Made-up lines: one has 84 fields.
+    rows = [("f.csv", 2, ",".join(["a"] * 84)), ("f.csv", 3, ",".join(["b"] * 22))]
+    got = parse_return_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
+    assert sorted(r[2] for r in got.collect()) == ["a", "b"]
