@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +25,10 @@ SMALL_BUDGET = 64
 POPULAR_SETS = 8
 POPULAR_SPARE = 2
 TEXTS_AT_ONCE = 1024
-# Shingles of a set are counted in so many classes; see _close_counts.
+# Shingles of a set are counted in so many classes; see _possible.
 COUNTED = 256
+# Sets of one signature on either side of one comparison; see _across_groups.
+BLOCK_SETS = 1024
 
 
 class Band(NamedTuple):
@@ -136,8 +139,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5
 
     Equal sets are treated as one from the start. Sets with a common signature are
     candidates: first each with the smallest of its signature, then, where that leaves a
-    signature's sets in several groups, those of different groups with each other. All are
-    compared exactly, on whole texts. So a large group of near copies costs one comparison
+    signature's sets in several groups, those of different groups with each other, in
+    blocks inside tasks. All that can be similar are compared exactly, on whole texts. So a large group of near copies costs one comparison
     a document and not one a pair, and no link between groups is lost.
     """
     text = F.coalesce("text", F.lit("")).alias("text")
@@ -164,18 +167,15 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5
     # One text stands for all documents with the same set.
     classes = sets.where("n_shingles > 0").groupBy("key").agg(F.first("n_shingles").alias("n"), F.first("counts").alias("counts"), F.min("doc_id").alias("doc_id"))
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        return _compare(stored(pairs, "candidates"), classes, texts, percent, shingle_words)
-
-    links = similar(members.where("key != least").select(F.col("least").alias("a"), F.col("key").alias("b")).distinct())
+    first = members.where("key != least").select(F.col("least").alias("a"), F.col("key").alias("b")).distinct()
+    links = _compare(_possible(first, classes, percent), classes, texts, percent, shingle_words)
     groups = components(links, "a", "b")
     everyone = members.join(groups, F.col("key") == F.col("node"), "left").select("signature", "key", "least", F.coalesce("component", "key").alias("group"))
-    split = everyone.groupBy("signature").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("signature")
-    split = stored(everyone.join(split, "signature"), "split-signatures")
+    blocks = F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks")
+    split = everyone.groupBy("signature").agg(F.min("group").alias("x"), F.max("group").alias("y"), blocks).where("x < y")
     # Pairs with the smallest of the signature have been compared already.
-    left, right = (split.where("key != least").select("signature", F.col("key").alias(k), F.col("group").alias(f"group_{k}")) for k in "ab")
-    more = left.join(right, "signature").where("group_a < group_b").select("a", "b").distinct()
-    links = links.union(similar(more))
+    split = everyone.where("key != least").join(split.select("signature", "blocks"), "signature")
+    links = links.union(_compare(_across_groups(split, classes, percent), classes, texts, percent, shingle_words))
 
     groups = components(links, "a", "b")
     named = sets.join(groups, (F.col("key") == F.col("node")) & (F.col("n_shingles") > 0), "left")
@@ -207,25 +207,75 @@ def _selective(signed: DataFrame) -> DataFrame:
     return members.join(shared.select("signature", "least"), "signature")
 
 
-def _close_counts(batch: pa.RecordBatch, percent: int) -> pa.RecordBatch:
-    """The pairs (a, b) that can be similar by the numbers of their shingles in each class.
+def _near(n: np.ndarray, counts: np.ndarray, other_n: np.ndarray, other_counts: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets can be similar by their numbers of shingles in each class.
 
     Two sets differ in at least as many shingles as these numbers do, so this loses none.
     """
-    column = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
-    counts = [np.frombuffer(b"".join(column[c].to_pylist()), np.uint8).reshape(-1, COUNTED).astype(np.int16) for c in ("counts_a", "counts_b")]
-    apart = np.abs(counts[0] - counts[1]).sum(axis=1, dtype=np.int64)
-    both = column["n_a"].to_numpy() + column["n_b"].to_numpy()
-    near = pa.array(apart * (100 + percent) <= both * (100 - percent))
-    return pa.RecordBatch.from_arrays([column["a"], column["b"]], ["a", "b"]).filter(near)
+    apart = (np.maximum(counts, other_counts) - np.minimum(counts, other_counts)).sum(axis=1, dtype=np.int64)
+    return apart * (100 + percent) <= (n + other_n) * (100 - percent)
 
 
-def _compare(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """The pairs (a, b) of set keys whose sets are similar enough."""
+def _counts(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, COUNTED)
+
+
+def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set keys that can be similar by size and shingle counts."""
     sizes = classes.select("key", "n", "counts")
     pairs = pairs.join(sizes.toDF("a", "n_a", "counts_a"), "a").join(sizes.toDF("b", "n_b", "counts_b"), "b")
     pairs = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    pairs = stored(pairs.mapInArrow(lambda b: (_close_counts(x, percent) for x in b), "a long, b long"), "pairs")
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, n_a, counts_a, n_b, counts_b = batch.columns
+            fits = _near(n_a.to_numpy(), _counts(counts_a), n_b.to_numpy(), _counts(counts_b), percent)
+            yield pa.RecordBatch.from_arrays([a, b], ["a", "b"]).filter(pa.array(fits))
+
+    return pairs.select("a", "b", "n_a", "counts_a", "n_b", "counts_b").mapInArrow(near, "a long, b long")
+
+
+def _across_groups(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of set keys that share a signature, are in different groups and can be similar.
+
+    ``members`` has signature, key, group and blocks, the number of blocks that the sets of
+    the signature are cut into. Each two blocks meet in one task, and only pairs that pass
+    leave it.
+    """
+    rows = members.join(classes.select("key", "n", "counts"), "key")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    sets = F.collect_list(F.struct("key", "group", "n", "block", "counts")).alias("sets")
+    met = rows.groupBy("signature", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")).agg(sets)
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets, two_blocks = batch.column(0), batch.column(1).to_pylist()
+            flat = sets.flatten()
+            key, group, n, block = (flat.field(c).to_numpy() for c in ("key", "group", "n", "block"))
+            counts = _counts(flat.field("counts"))
+            ends = np.cumsum(pc.list_value_length(sets).to_numpy()).tolist()
+            for start, end, apart in zip([0, *ends], ends, two_blocks):
+                found = [np.zeros((2, 0), np.int64)]
+                for i in range(start, end - 1):
+                    rest = slice(i + 1, end)
+                    fits = (group[rest] != group[i]) & (100 * np.minimum(n[rest], n[i]) >= percent * np.maximum(n[rest], n[i]))
+                    if apart:
+                        fits &= block[rest] != block[i]
+                    j = i + 1 + np.flatnonzero(fits)
+                    if len(j):
+                        j = j[_near(n[i], counts[i], n[j], counts[j], percent)]
+                        found.append(np.stack((np.minimum(key[i], key[j]), np.maximum(key[i], key[j]))))
+                if len(found) > 1:
+                    a, b = np.concatenate(found, axis=1)
+                    yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+
+    return met.select("sets", (F.col("x") != F.col("y")).alias("apart")).mapInArrow(near, "a long, b long").distinct()
+
+
+def _compare(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """The pairs (a, b) of set keys whose sets are similar enough."""
+    pairs = stored(pairs, "pairs")
     wanted = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "key").select("doc_id", "key")
     # Null is an id like any other here.
     wanted = broadcast_if_small(stored(wanted.withColumnRenamed("doc_id", "id"), "wanted-texts"))

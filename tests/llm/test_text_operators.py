@@ -38,7 +38,8 @@ def by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
-def test_jaccard_join_finds_every_link(docs, texts):
+def expected_groups(texts):
+    """Shingle set of each text, and for each the first text that links reach, by comparing all pairs."""
     sets = []
     for t in texts:
         w = (t or "").encode().lower().split()
@@ -48,9 +49,29 @@ def test_jaccard_join_finds_every_link(docs, texts):
         for b in range(a):
             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                 group = [group[b] if g == group[a] else g for g in group]
+    return sets, [group.index(g) for g in group]
+
+
+def test_jaccard_join_finds_every_link(docs, texts):
+    sets, groups = expected_groups(texts)
     got = by_id(jaccard_join.similar_documents(docs, percent=85, shingle_words=4))
     assert [got[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
-    assert [got[i]["component_id"] for i in range(len(texts))] == [group.index(g) for g in group]
+    assert [got[i]["component_id"] for i in range(len(texts))] == groups
+
+
+def test_jaccard_join_compares_loose_groups_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 4)
+    rng = np.random.default_rng(5)
+    texts = []
+    for i in range(60):  # versions of one text; some pairs are just similar enough and others are not
+        words = prose(9, 300).split()
+        for at in rng.integers(0, 300, 3 + i % 5):
+            words[at] = f"changed{i}"
+        texts.append(" ".join(words))
+    sets, groups = expected_groups(texts)
+    assert 1 < len(set(groups)) < len(texts)
+    got = by_id(jaccard_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), percent=85, shingle_words=4))
+    assert [got[i]["component_id"] for i in range(len(texts))] == groups
 
 
 @pytest.mark.parametrize("popular", [0, 3000])
