@@ -93,9 +93,10 @@ def with_snapshot_occupancy(df: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def derive_journeys(chosen: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Clean journey rows from one chosen delivery per key; includes ``arrival_date``."""
+    """Clean journey rows from one chosen delivery per key, with ``arrival_date`` and the
+    delivery's ``ingested_ts``."""
     out = with_snapshot_occupancy(with_admitting_ward(with_stage_waits(chosen)), snapshot)
-    return out.select(*schemas.names(schemas.CLEAN_JOURNEYS), F.to_date("arrival_ts").alias("arrival_date"))
+    return out.select(*schemas.names(schemas.CLEAN_JOURNEYS), F.to_date("arrival_ts").alias("arrival_date"), "ingested_ts")
 
 
 def clean_journeys(visits: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -108,6 +109,12 @@ def upsert_journeys(visits: DataFrame, snapshot: DataFrame) -> DataFrame:
     return derive_journeys(latest_versions(keyed_visits(visits)), snapshot)
 
 
+def latest_of_both(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """One clean row per journey key: the latest delivery, the stored row where they are the same."""
+    both = stored.withColumn("_new", F.lit(0)).unionByName(incoming.withColumn("_new", F.lit(1)))
+    return keep_first(both, ["journey_key"], [*LATEST_VERSION_ORDER, asc("_new")]).drop("_new")
+
+
 def _replicate(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
     """Repeat each row ``count_col`` times, splitting large counts into chunks that
     are spread over tasks before they are expanded."""

@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ from aeflow.functions import lenient_int, norm_code
 
 SCORE_FROM = dt.date(2025, 10, 1)
 
+# Indicator columns of the arrival hour and weekday (Monday 0); the first of each is the
+# baseline. They are fixed, so an hour that training lacks can still be scored.
+HOURS = {f"hour_{h}": h for h in range(1, 24)}
+WEEKDAYS = {f"weekday_{d}": d for d in range(1, 7)}
+
 
 def breach_features(journeys: DataFrame) -> DataFrame:
     """Facts known by the decision point: arrival hour and ISO weekday, the first two
@@ -31,8 +36,8 @@ def breach_features(journeys: DataFrame) -> DataFrame:
         "arrival_ts",
         F.col("breached_4h").cast("double").alias("label"),
         "breached_4h",
-        F.hour("arrival_ts").cast("double").alias("hour"),
-        F.weekday("arrival_ts").cast("double").alias("weekday"),
+        *[(F.hour("arrival_ts") == h).cast("double").alias(name) for name, h in HOURS.items()],
+        *[(F.weekday("arrival_ts") == d).cast("double").alias(name) for name, d in WEEKDAYS.items()],
         F.coalesce(t, F.lit(0)).cast("double").alias("triage_mins"),
         t.isNull().cast("double").alias("triage_missing"),
         F.coalesce(d, F.lit(0)).cast("double").alias("doctor_mins"),
@@ -42,13 +47,12 @@ def breach_features(journeys: DataFrame) -> DataFrame:
 
 
 def breach_pipeline() -> Pipeline:
-    onehot = OneHotEncoder(inputCols=["hour", "weekday"], outputCols=["hour_v", "weekday_v"], dropLast=True)
     assemble = VectorAssembler(
-        inputCols=["hour_v", "weekday_v", "triage_mins", "triage_missing", "doctor_mins", "doctor_missing", "decided"],
+        inputCols=[*HOURS, *WEEKDAYS, "triage_mins", "triage_missing", "doctor_mins", "doctor_missing", "decided"],
         outputCol="features",
     )
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[onehot, assemble, lr])
+    return Pipeline(stages=[assemble, lr])
 
 
 def breach_risk(journeys: DataFrame, model_path: str, score_from: dt.date = SCORE_FROM) -> DataFrame:
@@ -78,31 +82,35 @@ def daily_arrivals(journeys: DataFrame) -> DataFrame:
     return journeys.groupBy(F.to_date("arrival_ts").alias("arrival_date")).agg(F.count(F.lit(1)).alias("arrivals"))
 
 
-def attendance_forecast(journeys: DataFrame, horizon: int = 28, history_weeks: int = 8) -> DataFrame:
-    """Seasonal-naive forecast of daily arrivals: for each of the ``horizon`` days after
-    the data, the mean arrivals of the same weekday over the last ``history_weeks``
-    weeks, with an interval of two residual standard deviations. Days without
-    arrivals in the history count as zero."""
+def attendance_forecast(journeys: DataFrame, horizon: int = 28) -> DataFrame:
+    """Forecast of daily arrivals for the ``horizon`` days after the data.
+
+    A level for each weekday and one linear trend are fitted by least squares on every day
+    of the history; days without arrivals count as zero. The interval is two residual
+    standard deviations, and nothing falls below zero. A weekday that the history lacks
+    has no forecast.
+    """
+    spark = journeys.sparkSession
+    weekday = lambda c: (F.weekday(c) + 1).cast("int").alias("day_of_week")
     daily = daily_arrivals(journeys)
-    last = daily.select(F.max("arrival_date")).scalar()
-    first = daily.select(F.min("arrival_date")).scalar()
-    span = journeys.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("arrival_date"))
-    full = span.join(daily, "arrival_date", "left").select("arrival_date", F.coalesce("arrivals", F.lit(0)).alias("arrivals"))
-    recent = full.where(F.col("arrival_date") > F.date_sub(last, 7 * history_weeks))
-    recent = recent.withColumn("day_of_week", (F.weekday("arrival_date") + 1).cast("int"))
-    profile = recent.groupBy("day_of_week").agg(F.avg("arrivals").alias("forecast_arrivals"))
-    resid = recent.join(profile, "day_of_week").agg(F.stddev_samp(F.col("arrivals") - F.col("forecast_arrivals")).alias("sd"))
-    future = journeys.sparkSession.range(1).select(
-        F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon))).alias("forecast_date")
-    ).withColumn("day_of_week", (F.weekday("forecast_date") + 1).cast("int"))
-    out = future.join(profile, "day_of_week")
-    sd = resid.select(F.coalesce(F.col("sd"), F.lit(0.0))).scalar()
+    first, last = (daily.select(f("arrival_date")).scalar() for f in (F.min, F.max))
+    days = spark.range(1).select(F.explode(F.sequence(first, last)).alias("arrival_date")).join(daily, "arrival_date", "left")
+    days = days.select(F.unix_date("arrival_date").alias("day"), weekday("arrival_date"), F.coalesce("arrivals", F.lit(0)).alias("arrivals"))
+    levels = days.groupBy("day_of_week").agg(F.avg("arrivals").alias("level"), F.avg("day").alias("middle"))
+    # With each weekday's means taken off, the slope is that of the joint fit.
+    rest = days.join(levels, "day_of_week").select((F.col("arrivals") - F.col("level")).alias("y"), (F.col("day") - F.col("middle")).alias("x"))
+    fit = rest.agg(F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("slope"), F.var_samp("y").alias("all"), F.regr_r2("y", "x").alias("r2"))
+    fit = fit.select("slope", F.coalesce(F.sqrt(F.greatest(F.lit(0.0), F.col("all") * (1 - F.coalesce("r2", F.lit(0.0))))), F.lit(0.0)).alias("sd"))
+    future = spark.range(1).select(F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon))).alias("forecast_date"))
+    out = future.select("forecast_date", weekday("forecast_date")).join(levels, "day_of_week").join(F.broadcast(fit))
+    forecast = F.col("level") + F.col("slope") * (F.unix_date("forecast_date") - F.col("middle"))
+    at_least_zero = lambda c: F.greatest(F.lit(0.0), c)
     return out.select(
         "forecast_date",
         "day_of_week",
-        "forecast_arrivals",
-        F.greatest(F.lit(0.0), F.col("forecast_arrivals") - 2 * sd).alias("lower"),
-        (F.col("forecast_arrivals") + 2 * sd).alias("upper"),
+        at_least_zero(forecast).alias("forecast_arrivals"),
+        at_least_zero(forecast - 2 * F.col("sd")).alias("lower"),
+        at_least_zero(forecast + 2 * F.col("sd")).alias("upper"),
     )
 
 

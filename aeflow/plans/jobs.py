@@ -301,8 +301,11 @@ def local_vs_national_breach(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored date dimension: whole years of all dates that the two facts carry."""
+    wh = warehouse(spark, "dim-date")
     star = journey_star(spark, source_dir)
-    return dimensions.dim_date(spark, star.fact, provider_months_frame(spark, source_dir))
+    wh.write(dimensions.dim_date(spark, star.fact, provider_months_frame(spark, source_dir)), "gold.dim_date", load_name="dim_date")
+    return wh.read("gold.dim_date")
 
 
 def _full_load(spark: SparkSession, source_dir: str, purpose: str) -> Warehouse:

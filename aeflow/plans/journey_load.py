@@ -62,7 +62,7 @@ def load_clean_journeys(wh: Warehouse, visits: DataFrame | None = None, mode_lat
 def load_clean_journeys_upsert(wh: Warehouse, visits: DataFrame | None = None) -> int:
     """True upsert: each key takes its latest delivery; only touched dates are rewritten.
 
-    Incoming journeys replace stored rows with the same key and add new keys. The
+    Incoming journeys replace stored rows of an earlier delivery and add new keys. The
     arrival-date partitions they touch are rebuilt from the stored rows of those
     dates plus the incoming ones and overwritten in place; other dates are not
     read or written. A re-run writes the same rows again.
@@ -72,10 +72,9 @@ def load_clean_journeys_upsert(wh: Warehouse, visits: DataFrame | None = None) -
     if wh.exists("silver.journeys"):
         lo, hi = arrival_date_bounds(visits)
         stored = wh.read("silver.journeys").where(F.col("arrival_date").between(lo, hi))
-        kept = merge.insert_only(stored, incoming.select("journey_key"), ["journey_key"])
         touched = incoming.select("arrival_date").distinct()
-        kept = kept.join(F.broadcast(touched), "arrival_date", "left_semi")
-        incoming = kept.unionByName(incoming)
+        stored = stored.join(F.broadcast(touched), "arrival_date", "left_semi")
+        incoming = journeys.latest_of_both(stored, incoming)
     return wh.write(incoming, "silver.journeys", mode="replace_partitions", load_name="clean_journeys", from_itself=True)
 
 

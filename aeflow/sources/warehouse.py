@@ -28,6 +28,12 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     # Business keys that must also be unique (the code behind a surrogate key).
     unique: tuple[str, ...] = ()
+    # Columns stored beside the schema for later loads to compare with.
+    tracking: tuple[T.StructField, ...] = ()
+
+    def stored_schema(self) -> T.StructType:
+        dates = [T.StructField(c, T.DateType(), True) for c in self.partition_by if c not in self.schema.names]
+        return T.StructType([*self.schema.fields, *self.tracking, *dates])
 
 
 _KEYED = "table_name"
@@ -45,6 +51,7 @@ TABLES: dict[str, TableSpec] = {
             key=("journey_key",),
             required=("journey_key", "patient_id"),
             partition_by=("arrival_date",),
+            tracking=(T.StructField("ingested_ts", T.TimestampNTZType(), True),),
         ),
         TableSpec("silver.ward_snapshot", schemas.WARD_SNAPSHOT, key=("ward_id",), required=("ward_id",)),
         TableSpec("silver.provider_months", schemas.PROVIDER_MONTHS, required=("period", "org_code")),
@@ -172,9 +179,7 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """The stored table, or an empty frame of its schema when it was never written."""
-        spec = self.spec(table)
-        extra = [T.StructField(c, T.DateType(), True) for c in spec.partition_by if c not in spec.schema.names]
-        schema = T.StructType(list(spec.schema.fields) + extra)
+        schema = self.spec(table).stored_schema()
         if not self.exists(table):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(table))
@@ -228,8 +233,7 @@ class Warehouse:
         """
         started = time.perf_counter()
         spec = self.spec(table)
-        cols = schemas.names(spec.schema) + [c for c in spec.partition_by if c not in spec.schema.names]
-        df = df.select(*cols)
+        df = df.select(*spec.stored_schema().names)
         target = self.path(table)
         staging = None
         if mode in ("overwrite", "replace_partitions") and from_itself:

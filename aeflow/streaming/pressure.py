@@ -4,9 +4,10 @@ State is kept in two tables beside the checkpoint: the readings seen so far,
 one per (ward, time) and partitioned by reading date, and the alerts already
 emitted, keyed by (ward, run start). Each micro-batch merges its readings into
 the first, recomputes runs for the wards it touched (bucketed by day, so no
-ward lands whole in one window) and appends alerts not emitted before. The
+ward lands whole in one window) and appends alerts of runs that had none. The
 alert time is the run's third reading, so an alert is known as soon as that
-reading has arrived.
+reading has arrived. A run may go on after its alert, so the runs returned are
+those of all stored readings.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def stream_bed_pressure(
     spark: SparkSession, census_folder: str, state_dir: str, checkpoint: str, files_per_trigger: int = 1
 ) -> DataFrame:
+    """Read all waiting census files; returns the runs so far. Alerts are in ``state_dir``/alerts."""
     readings_path, alerts_path = f"{state_dir}/readings", f"{state_dir}/alerts"
     stream = file_stream(spark, census_folder, schemas.RAW_CENSUS, files_per_trigger=files_per_trigger)
 
@@ -42,8 +44,11 @@ def stream_bed_pressure(
         history = spark.read.parquet(readings_path).drop("reading_date").join(merge.broadcast_if_small(wards), "ward_id", "left_semi")
         runs = census_analytics.bed_pressure_runs(history)
         if _exists(spark, alerts_path):
-            runs = runs.join(spark.read.parquet(alerts_path).select("ward_id", "run_start"), ["ward_id", "run_start"], "left_anti")
-        runs.write.mode("append").parquet(alerts_path)
+            sent = spark.read.parquet(alerts_path).select(F.col("ward_id").alias("_ward"), F.col("alert_ts").alias("_sent"))
+            same_run = (F.col("ward_id") == F.col("_ward")) & F.col("_sent").between(F.col("run_start"), F.col("run_end"))
+            runs = runs.join(sent, same_run, "left_anti")
+        runs.select("ward_id", "run_start", "alert_ts").write.mode("append").parquet(alerts_path)
 
     run_available(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
-    return spark.read.parquet(alerts_path)
+    readings = spark.read.schema(schemas.RAW_CENSUS).parquet(readings_path)
+    return census_analytics.bed_pressure_runs(readings)

@@ -76,3 +76,13 @@ def test_rerun_of_the_journey_chain_changes_nothing(spark, sf001):
     assert before == {t: wh.read(t).count() for t in before}
     assert keys == sorted(tuple(r) for r in wh.read("gold.dim_ward").collect())
     assert wh.read("gold.fact_journey").where(F.col("ward_key").isNull()).count() == 0
+
+
+def test_upsert_keeps_the_latest_delivery(spark):
+    wh = _wh(spark, "test-upsert")
+    # Made-up visit and its correction an hour later.
+    first = spark.createDataFrame([visit("A", "2025-04-01 10:00:00", "2025-04-01 11:00:00", "Treated", "Majors")], schemas.RAW_VISITS)
+    correction = spark.createDataFrame([visit("A", "2025-04-01 10:00:00", "2025-04-01 12:00:00", "Left", "Majors")], schemas.RAW_VISITS)
+    for batch in (first, correction, first):
+        journey_load.load_clean_journeys_upsert(wh, batch)
+    assert [r["discharge_reason"] for r in wh.read("silver.journeys").collect()] == ["Left"]

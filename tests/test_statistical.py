@@ -55,3 +55,18 @@ def test_forecast_covers_the_next_four_weeks(spark, sf01):
     f = jobs.daily_attendance_forecast(spark, sf01).orderBy("forecast_date").collect()
     assert len(f) == 28
     assert all(r["lower"] <= r["forecast_arrivals"] <= r["upper"] for r in f)
+
+
+def test_forecast_continues_level_trend_and_weekday(spark):
+    # Five weeks from a Monday: ten arrivals a day, five more on Sundays, and one more each week.
+    arrivals = F.lit(10) + F.floor(F.col("id") / 7).cast("int") + F.when(F.col("id") % 7 == 6, 5).otherwise(0)
+    days = spark.range(35).select(F.date_add(F.lit("2025-01-06").cast("date"), F.col("id").cast("int")).alias("arrival_ts"), F.explode(F.sequence(F.lit(1), arrivals)))
+    f = models.attendance_forecast(days, horizon=7).orderBy("forecast_date").collect()
+    assert [round(r["forecast_arrivals"], 6) for r in f] == [15, 15, 15, 15, 15, 15, 20]
+
+
+def test_breach_model_scores_hours_that_training_lacks(spark, tmp_path):
+    row = "'k' || id journey_key, arrival_ts, id % 2 breached_4h, 5 mins_arrival_to_triage, 9 mins_triage_to_doctor, arrival_ts dta_ts, 60 mins_total"
+    old = spark.range(20).selectExpr("id", "timestamp_ntz'2025-01-06 03:00:00' arrival_ts").selectExpr(*row.split(", "))
+    new = spark.range(20, 22).selectExpr("id", "timestamp_ntz'2025-11-09 23:00:00' arrival_ts").selectExpr(*row.split(", "))
+    assert models.breach_risk(old.union(new), str(tmp_path / "model")).count() == 2

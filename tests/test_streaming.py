@@ -12,6 +12,7 @@ from aeflow import schemas
 from aeflow.session import new_run_dir
 from aeflow.sources.warehouse import Warehouse
 from aeflow.streaming.journeys import stream_journeys
+from aeflow.streaming.pressure import stream_bed_pressure
 from tests.builders import reading, visit
 
 # Made-up visits in three deliveries; the third re-sends A with a new discharge
@@ -27,12 +28,12 @@ BATCHES = [
 CENSUS = [reading("W1", "One", "Medicine", 20, 10, "2025-05-01 09:00:00"), reading("W2", "Two", "Surgery", 10, 5, "2025-05-01 09:00:00")]
 
 
-def _land(spark, folder):
+def _land(spark, folder, batches=BATCHES, schema=schemas.RAW_VISITS):
     os.makedirs(folder)
     base = time.time() - 600
-    for i, rows in enumerate(BATCHES):
+    for i, rows in enumerate(batches):
         scratch = tempfile.mkdtemp(prefix="aeflow-piece-")
-        spark.createDataFrame(rows, schemas.RAW_VISITS).coalesce(1).write.mode("overwrite").parquet(scratch)
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(scratch)
         part = next(f for f in os.listdir(scratch) if f.endswith(".parquet"))
         target = os.path.join(folder, f"piece-{i}.parquet")
         shutil.copy(os.path.join(scratch, part), target)
@@ -54,3 +55,13 @@ def test_stop_between_clean_and_fact_heals(spark):
     a = wh.read("silver.journeys").where(F.col("patient_id") == "A").first()
     assert a["discharge_reason"] == "Admitted"  # the first delivery wins
     assert wh.read("bronze.journeys").count() == 6  # each delivered row landed once
+
+
+def test_pressure_run_goes_on_after_its_alert(spark):
+    run = new_run_dir(spark, "test-pressure").removeprefix("file:")
+    # Made-up readings of a full ward over three deliveries; the last one brings a late reading.
+    full = lambda hour: reading("W1", "One", "Medicine", 20, 20, f"2025-05-01 {hour:02d}:00:00")
+    _land(spark, f"{run}/incoming", [[full(9), full(10), full(11)], [full(12)], [full(13), full(8)]], schemas.RAW_CENSUS)
+    runs = stream_bed_pressure(spark, f"{run}/incoming", f"{run}/state", f"{run}/ckpt").collect()
+    assert [(r["run_start"].hour, r["alert_ts"].hour, r["run_end"].hour, r["readings"]) for r in runs] == [(8, 10, 13, 6)]
+    assert spark.read.parquet(f"{run}/state/alerts").count() == 1
