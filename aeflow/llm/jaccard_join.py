@@ -29,6 +29,8 @@ TEXTS_AT_ONCE = 1024
 COUNTED = 256
 # Sets of one signature on either side of one comparison; see _across_groups.
 BLOCK_SETS = 1024
+# So many of a set's smallest signatures go with it, to tell where a pair has met before.
+KNOWN = 32
 
 
 class Band(NamedTuple):
@@ -175,7 +177,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5
     split = everyone.groupBy("signature").agg(F.min("group").alias("x"), F.max("group").alias("y"), blocks).where("x < y")
     # Pairs with the smallest of the signature have been compared already.
     split = everyone.where("key != least").join(split.select("signature", "blocks"), "signature")
-    links = links.union(_compare(_across_groups(split, classes, percent), classes, texts, percent, shingle_words))
+    links = links.union(_compare(_across_groups(split, classes.join(_smallest_signatures(members), "key"), percent), classes, texts, percent, shingle_words))
 
     groups = components(links, "a", "b")
     named = sets.join(groups, (F.col("key") == F.col("node")) & (F.col("n_shingles") > 0), "left")
@@ -203,7 +205,11 @@ def _selective(signed: DataFrame) -> DataFrame:
     popular = members.join(popular.select("signature"), "signature")
     few = popular.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") <= POPULAR_SPARE)
     members = members.join(popular.join(few.select("key"), "key"), ["signature", "key"], "left_anti")
-    shared = members.groupBy("signature").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least < most")
+    # Similar sets share many signatures. Of those with the same sets, one is enough.
+    mixed = F.xxhash64("key")
+    same_sets = [F.count("*").alias("sets"), F.bit_xor("key").alias("x"), F.bit_xor(mixed).alias("y")]
+    shared = members.groupBy("signature").agg(F.min("key").alias("least"), F.max("key").alias("most"), *same_sets).where("least < most")
+    shared = shared.groupBy("least", "most", "sets", "x", "y").agg(F.min("signature").alias("signature"))
     return members.join(shared.select("signature", "least"), "signature")
 
 
@@ -235,27 +241,34 @@ def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b", "n_a", "counts_a", "n_b", "counts_b").mapInArrow(near, "a long, b long")
 
 
+def _smallest_signatures(members: DataFrame) -> DataFrame:
+    """key and known: the KNOWN smallest signatures of each set, filled up with the largest number."""
+    filled = F.concat(F.array_sort(F.collect_list("signature")), F.array_repeat(F.lit((1 << 63) - 1), KNOWN))
+    return members.groupBy("key").agg(F.slice(filled, 1, KNOWN).alias("known"))
+
+
 def _across_groups(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of set keys that share a signature, are in different groups and can be similar.
 
     ``members`` has signature, key, group and blocks, the number of blocks that the sets of
     the signature are cut into. Each two blocks meet in one task, and only pairs that pass
-    leave it.
+    leave it. A pair that is known to share a smaller signature too has met there and is left out.
     """
-    rows = members.join(classes.select("key", "n", "counts"), "key")
+    rows = members.join(classes.select("key", "n", "counts", "known"), "key")
     rows = rows.withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    sets = F.collect_list(F.struct("key", "group", "n", "block", "counts")).alias("sets")
+    sets = F.collect_list(F.struct("key", "group", "n", "block", "counts", "known")).alias("sets")
     met = rows.groupBy("signature", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")).agg(sets)
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets, two_blocks = batch.column(0), batch.column(1).to_pylist()
+            sets, two_blocks, signature = batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()
             flat = sets.flatten()
             key, group, n, block = (flat.field(c).to_numpy() for c in ("key", "group", "n", "block"))
             counts = _counts(flat.field("counts"))
+            known = flat.field("known").flatten().to_numpy().reshape(-1, KNOWN)
             ends = np.cumsum(pc.list_value_length(sets).to_numpy()).tolist()
-            for start, end, apart in zip([0, *ends], ends, two_blocks):
+            for start, end, apart, here in zip([0, *ends], ends, two_blocks, signature):
                 found = [np.zeros((2, 0), np.int64)]
                 for i in range(start, end - 1):
                     rest = slice(i + 1, end)
@@ -265,12 +278,13 @@ def _across_groups(members: DataFrame, classes: DataFrame, percent: int) -> Data
                     j = i + 1 + np.flatnonzero(fits)
                     if len(j):
                         j = j[_near(n[i], counts[i], n[j], counts[j], percent)]
+                        j = j[~np.isin(known[j], known[i][known[i] < here]).any(axis=1)]
                         found.append(np.stack((np.minimum(key[i], key[j]), np.maximum(key[i], key[j]))))
                 if len(found) > 1:
                     a, b = np.concatenate(found, axis=1)
                     yield pa.RecordBatch.from_pydict({"a": a, "b": b})
 
-    return met.select("sets", (F.col("x") != F.col("y")).alias("apart")).mapInArrow(near, "a long, b long").distinct()
+    return met.select("sets", (F.col("x") != F.col("y")).alias("apart"), "signature").mapInArrow(near, "a long, b long").distinct()
 
 
 def _compare(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
