@@ -28,6 +28,8 @@ from aeflow.sources import raw
 from aeflow.sources.warehouse import Warehouse
 
 _HOUR_US = 3_600_000_000
+# The cycle that comes after all others: it loads the visits without an ingestion time.
+LAST_CYCLE = dt.datetime(9999, 12, 31)
 CYCLE_LOG = T.StructType(
     [T.StructField("hour_start", T.TimestampNTZType()), T.StructField("step", T.StringType())]
 )
@@ -38,6 +40,11 @@ def hour_floor(ts) -> F.Column:
     return F.timestamp_add("MICROSECOND", -F.pmod(micros_since_epoch(c), F.lit(_HOUR_US)), c)
 
 
+def cycle_of_visit() -> F.Column:
+    """The clock hour in which a visit was ingested, or the last cycle if that is unknown."""
+    return F.coalesce(hour_floor("ingested_ts"), F.lit(LAST_CYCLE).cast("timestamp_ntz"))
+
+
 # --- operational cycle -------------------------------------------------------------
 
 
@@ -67,8 +74,9 @@ def run_cycle(spark: SparkSession, source_dir: str, wh: Warehouse, hour: dt.date
         return
     start = F.lit(hour).cast("timestamp_ntz")
     end = F.lit(hour + dt.timedelta(hours=1)).cast("timestamp_ntz")
+    in_hour = F.col("ingested_ts").isNull() if hour == LAST_CYCLE else (F.col("ingested_ts") >= start) & (F.col("ingested_ts") < end)
     if not _logged(wh, hour, "landed"):
-        visits = raw.read_visits(spark, source_dir).where((F.col("ingested_ts") >= start) & (F.col("ingested_ts") < end))
+        visits = raw.read_visits(spark, source_dir).where(in_hour)
         landed = wh.read_columns("bronze.ward_census", ["updated_ts"]).agg(F.max("updated_ts")).first()[0]
         census = raw.read_census(spark, source_dir).where(F.col("updated_ts") < end)
         if landed is not None:
@@ -76,7 +84,7 @@ def run_cycle(spark: SparkSession, source_dir: str, wh: Warehouse, hour: dt.date
         journey_load.load_raw_visits(wh, visits)
         journey_load.load_raw_census(wh, census)
         _log(wh, hour, "landed")
-    hour_visits = wh.read("bronze.journeys").where((F.col("ingested_ts") >= start) & (F.col("ingested_ts") < end))
+    hour_visits = wh.read("bronze.journeys").where(in_hour)
     journey_load.load_ward_snapshot(wh)
     journey_load.load_clean_journeys(wh, hour_visits)
     journey_load.load_dim_ward(wh)
@@ -85,9 +93,8 @@ def run_cycle(spark: SparkSession, source_dir: str, wh: Warehouse, hour: dt.date
 
 
 def cycle_hours(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The clock hours that hold at least one ingested visit row, one row each."""
-    v = raw.read_visits(spark, source_dir).where(F.col("ingested_ts").isNotNull())
-    return v.select(hour_floor("ingested_ts").alias("hour_start")).distinct()
+    """The cycles that have visits to load, one row each; ``LAST_CYCLE`` among them if some lack an ingestion time."""
+    return raw.read_visits(spark, source_dir).select(cycle_of_visit().alias("hour_start")).distinct()
 
 
 def run_cycles(spark: SparkSession, source_dir: str, wh: Warehouse, hours: list[dt.datetime]) -> None:
@@ -113,8 +120,7 @@ def _snapshot_times(cycles: DataFrame, census: DataFrame) -> DataFrame:
 
 def replay_fact(spark: SparkSession, visits: DataFrame, census: DataFrame) -> DataFrame:
     """The journey fact after running every hourly cycle in ascending order."""
-    ingested = visits.where(F.col("ingested_ts").isNotNull())
-    cycles = ingested.select(hour_floor("ingested_ts").alias("hour_start")).distinct()
+    cycles = visits.select(cycle_of_visit().alias("hour_start")).distinct()
     snap_times = _snapshot_times(cycles, census)
     seen = snap_times.where(F.col("snap_ts").isNotNull())
 
@@ -130,9 +136,9 @@ def replay_fact(spark: SparkSession, visits: DataFrame, census: DataFrame) -> Da
     wards = merge.number_rows(wards, [F.col("first_hour").asc(), F.col("ward_id").asc()], "ward_key")
 
     # Each key's first delivery, loaded in the hour of its ingestion.
-    chosen = journeys.first_versions(journeys.keyed_visits(ingested))
+    chosen = journeys.first_versions(journeys.keyed_visits(visits))
     clean = journeys.with_admitting_ward(journeys.with_stage_waits(chosen))
-    clean = clean.withColumn("_hour", hour_floor("ingested_ts"))
+    clean = clean.withColumn("_hour", cycle_of_visit())
     clean = clean.join(merge.broadcast_if_small(snap_times.withColumnRenamed("hour_start", "_hour")), "_hour", "left")
     occ = snap_rows.select(F.col("updated_ts").alias("snap_ts"), F.col("ward_id").alias("_loc"), "occupancy_pct")
     clean = clean.withColumn("_loc", norm_code(ward_from_location("location")))

@@ -22,6 +22,8 @@ VISITS = [
     visit("E", None, "2025-03-01 10:50:00"),
     visit("F", "2025-02-01 07:00:00", "2025-03-01 11:05:00", "Left", "Ward-2"),
     visit("G", "2025-03-01 07:30:00", "2025-03-01 07:40:00", "Admitted", "Ward-1"),
+    visit("H", "2025-03-01 07:45:00", None, "Admitted", "Ward-1"),
+    visit("C", "2025-03-01 09:05:00", None, "Treated", "Ward-3"),
 ]
 # Made-up census runs: the 08:30 run straddles a second, so only W2 is at its
 # latest time; W3 first appears at 10:00.
@@ -44,7 +46,7 @@ def test_cycles_match_replay_and_are_idempotent(spark):
     source = write_source(spark, VISITS, CENSUS)
     wh = Warehouse(spark, new_run_dir(spark, "test-refresh"))
     hours = _cycles(spark, source)
-    assert hours[0] == dt.datetime(2025, 3, 1, 7) and len(hours) == 5
+    assert hours[0] == dt.datetime(2025, 3, 1, 7) and hours[-1] == refresh.LAST_CYCLE and len(hours) == 6
     refresh.run_cycles(spark, source, wh, hours[:2])
     refresh.run_cycles(spark, source, wh, hours)  # resumes after the two finished cycles
     stored = wh.read("gold.fact_journey")
@@ -67,4 +69,8 @@ def test_cycles_match_replay_and_are_idempotent(spark):
     keys = {r["ward_id"]: r["ward_key"] for r in wh.read("gold.dim_ward").collect()}
     assert keys == {"UNK": -1, "W2": 1, "W1": 2, "W3": 3}
     assert by_key["D_20250301100100"]["ward_key"] == -1
+    # Visits without an ingestion time come last, with the latest census run, and replace nothing.
+    assert float(by_key["H_20250301074500"]["occupancy_pct"]) == 100.0
+    assert by_key["H_20250301074500"]["ward_key"] == 2
+    assert by_key["C_20250301090500"]["mins_total"] is not None
     assert "E" not in {k.split("_")[0] for k in by_key}
