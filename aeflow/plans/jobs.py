@@ -428,6 +428,10 @@ def occupancy_as_of_dta(spark: SparkSession, source_dir: str) -> DataFrame:
     return census_analytics.occupancy_as_of_dta(clean_journeys_frame(spark, source_dir), raw.read_census(spark, source_dir))
 
 
+def occupancy_at_arrival_vs_breach(spark: SparkSession, source_dir: str) -> DataFrame:
+    return census_analytics.occupancy_at_arrival_vs_breach(clean_journeys_frame(spark, source_dir), raw.read_census(spark, source_dir))
+
+
 def ward_occupancy_hourly_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return census_analytics.occupancy_hourly_series(spark, raw.read_census(spark, source_dir))
 
