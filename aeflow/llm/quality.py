@@ -75,6 +75,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
         F.transform(lines, lambda x: F.struct(line_hash(x).alias("line"), F.regexp_count(x, F.lit(WORD)).alias("words"))).alias("lines"),
+        F.xxhash64("text").alias("text_hash"),
     )
     return stored(rows, "document-statistics")
 
@@ -82,16 +83,14 @@ def document_statistics(docs: DataFrame) -> DataFrame:
 def boilerplate_lines(statistics: DataFrame, max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
     """Lines that more than ``max_documents`` documents of a host share: host, line, first.
 
-    Copies of a document must not make its own lines look like boilerplate: documents of
-    a host count as one for a line if the smallest hash of their other lines is equal. ``first`` is the row of the first
-    document with the line; it keeps the line, so no text is lost altogether.
+    Exact copies of a document count as one, so that they don't make its own lines look
+    like boilerplate. ``first`` is the row of the first document with the line; it keeps
+    the line, so no text is lost altogether.
     """
-    lines = F.sort_array(F.array_distinct(F.transform("lines", lambda x: x["line"])))
-    rows = statistics.select("row", "host", lines.alias("all")).select("row", "host", "all", F.explode("all").alias("line"))
-    least, next_least = F.get("all", F.lit(0)), F.get("all", F.lit(1))
-    rows = rows.withColumn("kind", F.coalesce(F.when(F.col("line") == least, next_least).otherwise(least), F.lit(0)))
-    by_kind = rows.groupBy("host", "line", "kind").agg(F.min("row").alias("first"))
-    counts = by_kind.groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("first").alias("first"))
+    lines = F.array_distinct(F.transform("lines", lambda x: x["line"]))
+    rows = statistics.select("row", "host", "text_hash", F.explode(lines).alias("line"))
+    by_text = rows.groupBy("host", "line", "text_hash").agg(F.min("row").alias("first"))
+    counts = by_text.groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("first").alias("first"))
     return counts.where(F.col("documents") > max_documents).select("host", "line", "first")
 
 
@@ -114,7 +113,7 @@ def judge_documents(
     lines = statistics.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.line", "l.words")
     removed = lines.join(boilerplate_lines(statistics, max_line_documents), ["host", "line"]).where("row != first")
     removed = removed.groupBy("row").agg(F.sum("words").alias("removed"), F.collect_set("line").alias("removed_lines"))
-    df = statistics.drop("lines").join(removed, "row", "left")
+    df = statistics.drop("lines", "text_hash").join(removed, "row", "left")
     n_removed = F.coalesce("removed", F.lit(0)).cast("long")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     left = 100 * (F.col("n_words") - n_removed) >= min_left_percent * F.col("n_words")

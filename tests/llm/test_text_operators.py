@@ -101,6 +101,17 @@ def test_boilerplate_goes_but_its_first_document_stays(spark):
     assert sum(r["n_removed_words"] == 0 for r in got.values()) == 1
 
 
+def test_menus_of_many_lines_are_boilerplate_but_copies_count_once(spark):
+    menu = "\n".join(prose(400 + k, 7) for k in range(20))
+    pages = [(i, f"{menu}\n{prose(200 + i, 50)}", "menus") for i in range(30)]
+    copies = [(100 + i, prose(300, 90), "copies") for i in range(30)]
+    rows = spark.createDataFrame(pages + copies, "doc_id long, text string, source string")
+    got = by_id(quality.judge_documents(rows, max_line_documents=25))
+    assert [i for i in range(30) if got[i]["kept"]] == [0]
+    assert all(got[i]["n_removed_words"] == 20 * 7 for i in range(1, 30))
+    assert all(got[100 + i]["kept"] for i in range(30))
+
+
 def test_first_passage_stays_and_later_ones_go(spark):
     passage = " ".join(f"{prose(50 + k, 12)} end." for k in range(5))
     rows = [(2, f"Start here now. {passage} {prose(60, 20)}."), (1, passage), (3, None), (4, prose(61, 40))]
