@@ -19,11 +19,31 @@ SPAN_SENTENCES = 3
 SPAN_WORDS = 12
 # A sentence that already has this many words also ends at its next comma or semicolon.
 LONG_SENTENCE = 15
+# A clause of this many words is cut before words that its content decides, so that equal
+# passages are cut alike whatever stands around them.
+LONG_CLAUSE = 40
+# A cut's hash is the smallest among those of so many words on either side.
+CUT_REACH = 4
+# Fewer than SPAN_SENTENCES sentences make a span if they have this many words.
+ENOUGH_WORDS = 50
 SENTENCE = re.compile(r"[^.!?。！？\n]*[.!?。！？\n]+\s*|[^.!?。！？\n]+")
 CLAUSE = re.compile(r"[^,;]*[,;]+\s*|[^,;]+")
+SPACED_WORD = re.compile(r"\s*\S+\s*")
 BASE = 0x9E3779B97F4A7C15
 
 
+def clause_parts(clause: str) -> list[str]:
+    """A clause, cut into parts if it is long; joined, they are the clause."""
+    words = clause.lower().split()
+    if len(words) < LONG_CLAUSE:
+        return [clause]
+    hashes = np.array([xxhash.xxh3_64_intdigest(" ".join(words[i : i + 3])) for i in range(len(words) - 2)], np.uint64)
+    near = np.lib.stride_tricks.sliding_window_view(hashes, 2 * CUT_REACH + 1)
+    cuts = np.flatnonzero(near.min(axis=1) == near[:, CUT_REACH]) + CUT_REACH
+    spaced = SPACED_WORD.findall(clause)
+    return ["".join(spaced[a:b]) for a, b in zip([0, *cuts], [*cuts, len(spaced)])]
+
+
 def sentences(text: str) -> list[str]:
     """The sentences of a text with all that stands between them; joined, they are the text."""
     found = []
@@ -33,6 +53,11 @@ def sentences(text: str) -> list[str]:
             continue
         part = ""
         for clause in CLAUSE.findall(sentence):
+            parts = clause_parts(clause)
+            if len(parts) > 1:
+                found.extend([part, *parts] if part else parts)
+                part = ""
+                continue
             part += clause
             if part.count(" ") >= LONG_SENTENCE:
                 found.append(part)
@@ -45,7 +70,8 @@ def sentences(text: str) -> list[str]:
 def span_hashes(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, text number, first sentence and length of every span in texts given as sentences.
 
-    A span starts at each sentence; it ignores case and spacing.
+    A span starts at each sentence; it ignores case and spacing. A text of fewer than
+    SPAN_SENTENCES sentences is one span if it has SPAN_WORDS words.
     """
     words = [s.lower().split() for sentences in texts for s in sentences]
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(" ".join(w)) for w in words), np.uint64, len(words))
@@ -55,13 +81,16 @@ def span_hashes(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndar
     text_end = np.repeat(sizes.cumsum(), sizes)
     first = np.arange(len(words))
     end = np.maximum(first + SPAN_SENTENCES, np.searchsorted(counts, counts[:-1] + SPAN_WORDS))
+    end = np.minimum(end, np.searchsorted(counts, counts[:-1] + ENOUGH_WORDS))
+    text_start = text_end - np.repeat(sizes, sizes)
+    short = (first == text_start) & (text_end - first < SPAN_SENTENCES) & (counts[text_end] - counts[first] >= SPAN_WORDS)
+    end = np.where(short, text_end, end)
     # The hash of a span is a polynomial in its sentences' hashes, modulo 2 ** 64.
     powers = np.cumprod(np.full(len(words), BASE, np.uint64))
     inverse = np.cumprod(np.full(len(words), pow(BASE, -1, 1 << 64), np.uint64))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * powers)))
     whole = np.flatnonzero(end <= text_end)
     value = (sums[end[whole]] - sums[whole]) * inverse[whole] + (end - first)[whole].astype(np.uint64)
-    text_start = text_end - np.repeat(sizes, sizes)
     return value.view(np.int64), text[whole], (first - text_start)[whole], (end - first)[whole]
 
 

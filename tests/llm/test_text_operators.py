@@ -120,6 +120,19 @@ def test_first_passage_stays_and_later_ones_go(spark):
     assert got[2]["n_removed"] >= 5 and "end." not in got[2]["text"]
 
 
+def test_passages_of_few_or_long_sentences_are_found(spark):
+    plain = lambda seed, n: prose(seed, n).replace(",", "").replace(".", "")
+    long, run_on, two = plain(70, 200), plain(71, 90), f"{plain(72, 26)}. {plain(73, 26)}. "
+    texts = [long, long, plain(74, 20), plain(74, 20), f"{plain(75, 45)} {run_on} {plain(76, 45)}", f"{plain(77, 70)} {run_on} {plain(78, 50)}"]
+    texts += [f"One. {two}{plain(79, 9)}.", f"Another. {two}{plain(80, 9)}.", "once more " * 60, "once more " * 60, "one two", "one two"]
+    got = by_id(sentence_spans.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert all("".join(sentence_spans.sentences(t)) == t for t in texts)
+    assert [got[i]["text"] == texts[i] for i in (0, 2, 4, 6, 10, 11)] == [True] * 6
+    assert [got[i]["text"] for i in (1, 3, 9)] == [""] * 3
+    assert 50 <= len(texts[5].split()) - len(got[5]["text"].split()) <= 90
+    assert got[7]["text"] == f"Another. {plain(80, 9)}."
+
+
 def test_mix_comes_near_its_targets(docs, spark):
     rows = [(i, prose(i, 50 + i), f"s{i % 4}") for i in range(200)] + [(900, None, None)]
     got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
