@@ -16,8 +16,6 @@ from aeflow.llm.common import table, worker_cache
 from aeflow.llm.sentencepiece_models import BYTE, CONTROL, MARKER, UNKNOWN, build_tokenizer, read_model
 from aeflow.llm.word_lookup import WordLookup
 
-# One text of so many is also encoded by the sentencepiece library and compared.
-COMPARE_EVERY = 64
 MODEL = "piece_bpe_32k.model"
 
 
@@ -79,11 +77,10 @@ def _read(spark, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).first()["content"])
 
 
-def encode_texts(docs: DataFrame, model_path: str, compare_every: int = COMPARE_EVERY) -> DataFrame:
+def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     """Ids of each text: doc_id, ids, n_tokens, decodes (the ids give the text back), parity.
 
-    ``parity`` says whether the sentencepiece library gives the same ids; it is null for
-    texts that were not compared. ``decodes`` is false where the model itself loses
+    ``parity`` says whether the sentencepiece library gives the same ids. ``decodes`` is false where the model itself loses
     something, such as a marker character in the text. Null texts count as empty and have
     no ids. Repeated rows are encoded one by one; other columns are ignored.
     """
@@ -91,7 +88,7 @@ def encode_texts(docs: DataFrame, model_path: str, compare_every: int = COMPARE_
     kind = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("n_tokens", pa.int64()), ("decodes", pa.bool_()), ("parity", pa.bool_())])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, seen = PieceCodec(data), 0
+        codec = PieceCodec(data)
         for batch in batches:
             for start in range(0, len(batch), 1024):
                 some = batch.slice(start, 1024)
@@ -101,8 +98,7 @@ def encode_texts(docs: DataFrame, model_path: str, compare_every: int = COMPARE_
                 starts = np.concatenate(([0], ends[:-1]))
                 each = [ids[a:b] for a, b in zip(starts, ends)]
                 decodes = [codec.decode(i) == t for t, i in zip(texts, each)]
-                parity = [codec.own.encode(t) == i.tolist() if (seen + k) % compare_every == 0 else None for k, (t, i) in enumerate(zip(texts, each))]
-                seen += len(texts)
+                parity = [codec.own.encode(t) == i.tolist() for t, i in zip(texts, each)]
                 yield pa.RecordBatch.from_arrays([some.column(0), lists, pa.array(ends - starts), pa.array(decodes), pa.array(parity, pa.bool_())], schema=kind)
 
     text = F.coalesce("text", F.lit("")).alias("text")

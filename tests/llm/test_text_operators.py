@@ -173,7 +173,7 @@ def test_monotone_lists_give_every_number_back():
 
 def test_pieces_equal_the_sentencepiece_library(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.MODEL)
-    coded = piece_encoding.encode_texts(docs, path, compare_every=1)
+    coded = piece_encoding.encode_texts(docs, path)
     assert all(r["parity"] and r["decodes"] for r in coded.collect())
     back = by_id(piece_encoding.decode_ids(coded, path))
     assert [back[i]["text"] for i in range(len(texts))] == [t or "" for t in texts]
