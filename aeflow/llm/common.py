@@ -106,7 +106,9 @@ def components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
 def _fingerprint(pairs: DataFrame) -> tuple:
     mixed = F.xxhash64("hi", "lo")
-    return tuple(pairs.agg(F.count("*"), F.sum(F.shiftrightunsigned(mixed, 24)), F.bit_xor(mixed)).first())
+    # A sum of longs would overflow at some 16 million pairs.
+    total = F.sum(F.shiftrightunsigned(mixed, 24).cast("decimal(38,0)"))
+    return tuple(pairs.agg(F.count("*"), total, F.bit_xor(mixed)).first())
 
 
 def worker_cache(name: str) -> dict:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from aeflow.llm import jaccard_join, mixing, piece_encoding, quality, sentence_spans, sharding, substring_dedup, token_files
+from aeflow.llm import common, jaccard_join, mixing, piece_encoding, quality, sentence_spans, sharding, substring_dedup, token_files
 from aeflow.llm.elias_fano import MonotoneList
 
 WORDS = ["river", "stone", "Cloud", "amber,", "quiet", "north", "lantern.", "é", "harbor", "violet"]
@@ -74,6 +74,11 @@ def test_jaccard_join_compares_loose_groups_in_blocks(spark, monkeypatch):
     assert [got[i]["component_id"] for i in range(len(texts))] == groups
 
 
+def test_fingerprint_of_many_links(spark):
+    links = spark.range(18_000_000).selectExpr("id + 1 hi", "id lo")
+    assert common._fingerprint(links)[0] == 18_000_000
+
+
 @pytest.mark.parametrize("popular", [0, 3000])
 def test_substring_removal_equals_brute_force(docs, texts, popular, monkeypatch):
     monkeypatch.setattr(substring_dedup, "POPULAR_PIECES", popular)
