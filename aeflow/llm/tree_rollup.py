@@ -31,7 +31,8 @@ def subtree_sums(nodes: DataFrame, paths: DataFrame, values: list[str]) -> DataF
     ``values``. ``member`` names a path that passes through the node, and ``paths`` has the
     node at each depth of it: member, depth, node, parent. An empty tree gives no rows.
     """
-    state = nodes.withColumn("piece", F.lit("").cast("binary"))
+    # All nodes start in one piece with an empty name.
+    state = nodes.withColumn("piece", F.substring("node", 1, 0))
     finished, added = [], []
     while True:
         size = state.groupBy("piece").agg(F.count("*").alias("size"), F.max("weight").alias("total"))
