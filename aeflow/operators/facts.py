@@ -33,10 +33,12 @@ def fact_journey(journeys: DataFrame, dim_ward: DataFrame) -> DataFrame:
 
 
 def fact_provider_month(months: DataFrame, dim_org: DataFrame, scratch_dir: str | None = None) -> DataFrame:
-    """Monthly provider fact, keys 1..n in order of date, organisation and the counts."""
+    """Monthly provider fact, keys 1..n in order of date, organisation and the counts.
+
+    Each row keeps the file name and line number that it derives from.
+    """
     keyed = months.withColumn("date_key", date_key("period"))
     keyed = lookup_key(keyed, F.col("org_code"), dim_org, "org_code", "org_key", "org_key")
-    keyed = keyed.select("date_key", "org_key", *schemas.PROVIDER_MEASURES)
-    order = [F.col(c).asc() for c in ["date_key", "org_key", *schemas.PROVIDER_MEASURES]]
-    out = number_rows(keyed, order, "fact_key", start=0, scratch_dir=scratch_dir)
-    return out.select(*schemas.names(schemas.FACT_PROVIDER_MONTH))
+    order = ["date_key", "org_key", *schemas.PROVIDER_MEASURES, "file_name", "line_no"]
+    out = number_rows(keyed.select(*order), [F.col(c).asc() for c in order], "fact_key", start=0, scratch_dir=scratch_dir)
+    return out.select(*schemas.names(schemas.FACT_PROVIDER_MONTH), "file_name", "line_no")

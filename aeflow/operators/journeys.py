@@ -13,7 +13,6 @@ from aeflow.functions import (
     round_to_second,
     ward_from_location,
 )
-from aeflow.operators.merge import broadcast_if_small
 from aeflow.operators.ordering import asc, desc, keep_first
 
 FOUR_HOURS_MINUTES = 240
@@ -87,7 +86,7 @@ def with_snapshot_occupancy(df: DataFrame, snapshot: DataFrame) -> DataFrame:
 
     The snapshot holds one row per ward, so this left join never adds rows.
     """
-    side = broadcast_if_small(snapshot.select(F.col("ward_id").alias("_sw"), F.col("occupancy_pct")))
+    side = snapshot.select(F.col("ward_id").alias("_sw"), F.col("occupancy_pct"))
     k = norm_code(ward_from_location("location"))
     return df.withColumn("_loc_ward", k).join(side, F.col("_loc_ward") == F.col("_sw"), "left").drop("_loc_ward", "_sw")
 

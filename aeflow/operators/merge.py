@@ -9,25 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeflow.functions import norm_code
-
-# A dimension side is broadcast only after counting it below this many rows;
-# beyond it the join falls back to a shuffle (adaptive execution can still
-# switch it at runtime from measured sizes).
-BROADCAST_MAX_ROWS = 2_000_000
-
-# Row numbering with one ordered window is used only below this many rows.
-SMALL_NUMBERING_ROWS = 100_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when the side's row count is proven under the bound."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
+from aeflow.session import new_run_dir
 
 def insert_only(source: DataFrame, existing_keys: DataFrame, keys: list[str]) -> DataFrame:
     """Source rows whose key is not yet in the target (``NOT EXISTS`` as an anti join).
@@ -49,9 +31,10 @@ def lookup_key(
     """Attach a dimension's surrogate key by business code, ``default`` when unmatched.
 
     The dimension must hold each code once, so the lookup never changes the row
-    count; the code is compared upper-cased without trailing spaces.
+    count; the code is compared upper-cased without trailing spaces. Spark broadcasts a
+    stored dimension by the size of its files, and shuffles both sides of a larger one.
     """
-    side = broadcast_if_small(dim.select(F.col(dim_code).alias("_code"), F.col(dim_key).alias("_key")))
+    side = dim.select(F.col(dim_code).alias("_code"), F.col(dim_key).alias("_key"))
     joined = df.withColumn("_lookup", norm_code(code)).join(side, F.col("_lookup") == F.col("_code"), "left")
     return joined.withColumn(out, F.coalesce(F.col("_key"), F.lit(default)).cast("int")).drop("_lookup", "_code", "_key")
 
@@ -65,23 +48,20 @@ def number_rows(
 ) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order``, without one global task.
 
-    Small inputs use one ordered window. Larger ones are range-partitioned by the
-    sort, tagged with partition id and in-partition position, stored once under
-    ``scratch_dir``, and offset by the sizes of the preceding partitions (one row
-    per partition, so that side is bounded by the partition count).
+    Rows are range-partitioned by the sort, tagged with partition id and in-partition
+    position, stored once in the shared folder (or ``scratch_dir``), and offset by the
+    sizes of the preceding partitions (one row per partition, so that side is bounded by
+    the partition count).
     """
-    if scratch_dir is None or is_small(df, SMALL_NUMBERING_ROWS):
-        w = Window.orderBy(*order)
-        return df.withColumn(name, (F.lit(start) + F.row_number().over(w)).cast("int"))
     spark: SparkSession = df.sparkSession
     tagged = (
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    path = f"{scratch_dir.rstrip('/')}/numbering-{uuid.uuid4().hex[:10]}"
-    tagged.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
+    path = f"{scratch_dir.rstrip('/')}/numbering-{uuid.uuid4().hex[:10]}" if scratch_dir else new_run_dir(spark, "numbering")
+    tagged.write.parquet(path)
+    stored = spark.read.schema(tagged.schema).parquet(path)
     sizes = stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))

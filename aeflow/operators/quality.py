@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeflow.operators.merge import broadcast_if_small
 from aeflow.sources.warehouse import key_report
 
 STAGE_MINS = ["mins_arrival_to_triage", "mins_triage_to_doctor", "mins_doctor_to_dta", "mins_dta_to_ward"]
@@ -26,7 +25,7 @@ def quality_report(
     s = snapshot.agg(F.count_if((F.col("occupancy_pct") < 0) | (F.col("occupancy_pct") > 100)).alias("bad")).first()
     null_fk = F.col("arrival_date_key").isNull() | F.col("arrival_time_key").isNull() | F.col("ward_key").isNull()
     f = fact.agg(F.count_if(null_fk).alias("nullfk")).first()
-    dates = broadcast_if_small(dim_date.select(F.col("date_key").alias("arrival_date_key")).distinct())
+    dates = dim_date.select(F.col("date_key").alias("arrival_date_key")).distinct()
     orphans = fact.select("arrival_date_key").join(dates, "arrival_date_key", "left_anti").count()
     dup_dates = dim_date.groupBy("date_key").count().where(F.col("count") > 1).count()
     rows = [
@@ -64,6 +63,6 @@ def foreign_key_checks(spark: SparkSession, references: dict[str, tuple[DataFram
     """Fact rows whose reference is null or missing from its dimension."""
     rows = []
     for name, (fact, col, dim, dim_col) in references.items():
-        side = broadcast_if_small(dim.select(F.col(dim_col).alias(col)).distinct())
+        side = dim.select(F.col(dim_col).alias(col)).distinct()
         rows.append((name, fact.select(col).join(side, col, "left_anti").count()))
     return spark.createDataFrame(rows, "reference string, orphans bigint")

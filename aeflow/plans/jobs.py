@@ -8,10 +8,12 @@ same operators without writing.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aeflow import schemas
 from aeflow.operators import (
@@ -30,6 +32,7 @@ from aeflow.operators import (
 from aeflow.plans import journey_load, provider_load, refresh
 from aeflow.session import new_run_dir
 from aeflow.sources import raw
+from aeflow.sources.landing import land_census, land_visits
 from aeflow.sources.returns_csv import parse_return_lines
 from aeflow.sources.warehouse import Warehouse, create_layer_tables
 
@@ -55,48 +58,47 @@ class JourneyStar:
 
 
 def journey_star(spark: SparkSession, source_dir: str) -> JourneyStar:
-    census = raw.read_census(spark, source_dir)
-    snap = snapshot.current_snapshot(census)
+    """The journeys and facts as a query over the visits; the small snapshot and dimension are stored."""
+    wh = warehouse(spark, "star")
+    journey_load.load_ward_snapshot(wh, raw.read_census(spark, source_dir))
+    journey_load.load_dim_ward(wh)
+    snap, dim = wh.table("silver.ward_snapshot"), wh.table("gold.dim_ward")
     clean = journeys.clean_journeys(raw.read_visits(spark, source_dir), snap)
-    dim = dimensions.update_dim_ward(spark.createDataFrame([], schemas.DIM_WARD), snap)
     return JourneyStar(snap, clean, dim, facts.fact_journey(clean, dim))
 
 
 def clean_journeys_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    census = raw.read_census(spark, source_dir)
-    return journeys.clean_journeys(raw.read_visits(spark, source_dir), snapshot.current_snapshot(census))
+    wh = warehouse(spark, "snapshot")
+    journey_load.load_ward_snapshot(wh, raw.read_census(spark, source_dir))
+    return journeys.clean_journeys(raw.read_visits(spark, source_dir), wh.table("silver.ward_snapshot"))
 
 
 def provider_months_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     return providers.clean_provider_months(parse_return_lines(raw.read_return_lines(spark, source_dir)))
 
 
-def _silver_cols(df: DataFrame) -> DataFrame:
-    return df.select(*schemas.names(schemas.CLEAN_JOURNEYS))
-
-
 # --- landing -------------------------------------------------------------------------
 
 
 def land_visit_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append every raw visit row as one batch to an empty raw visit table."""
     wh = warehouse(spark, "land-visits")
-    journey_load.load_raw_visits(wh, raw.read_visits(spark, source_dir))
-    return wh.read("bronze.journeys")
+    land_visits(wh, raw.read_visits(spark, source_dir))
+    return wh.table("bronze.journeys")
 
 
 def land_ward_census(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append every census row as one batch to an empty raw census table."""
     wh = warehouse(spark, "land-census")
-    journey_load.load_raw_census(wh, raw.read_census(spark, source_dir))
-    return wh.read("bronze.ward_census")
+    land_census(wh, raw.read_census(spark, source_dir))
+    return wh.table("bronze.ward_census")
 
 
 def load_provider_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recreate the provider landing table from all return files."""
     wh = warehouse(spark, "land-returns")
     provider_load.land_provider_returns(wh, raw.read_return_lines(spark, source_dir))
-    return wh.read("bronze.provider_months")
+    return wh.table("bronze.provider_months")
 
 
 def create_layers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,7 +112,7 @@ def create_layers(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_ward_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, "snapshot")
     journey_load.load_ward_snapshot(wh, raw.read_census(spark, source_dir))
-    return wh.read("silver.ward_snapshot")
+    return wh.table("silver.ward_snapshot")
 
 
 def _journey_tables(spark: SparkSession, source_dir: str, purpose: str, through: str) -> Warehouse:
@@ -127,19 +129,19 @@ def _journey_tables(spark: SparkSession, source_dir: str, purpose: str, through:
 def silver_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean journeys inserted into an empty clean table (first delivery wins)."""
     wh = _journey_tables(spark, source_dir, "silver-journeys", "silver")
-    return _silver_cols(wh.read("silver.journeys"))
+    return wh.table("silver.journeys")
 
 
 def gold_dim_ward(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, "dim-ward")
     journey_load.load_ward_snapshot(wh, raw.read_census(spark, source_dir))
     journey_load.load_dim_ward(wh)
-    return wh.read("gold.dim_ward")
+    return wh.table("gold.dim_ward")
 
 
 def gold_fact_journey(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _journey_tables(spark, source_dir, "fact-journey", "fact")
-    return wh.read("gold.fact_journey")
+    return wh.table("gold.fact_journey")
 
 
 def _census_before(spark, source_dir, cutoff):
@@ -150,17 +152,22 @@ def _visits_before(spark, source_dir, cutoff):
     return raw.read_visits(spark, source_dir).where(F.col("ingested_ts") < F.lit(cutoff).cast("timestamp_ntz"))
 
 
+def _keys_now(wh: Warehouse, table: str) -> DataFrame:
+    """The journey keys a table holds now, stored apart."""
+    before = wh.folder("control/keys_before")
+    before.replace(wh.read(table).select("journey_key"))
+    return before.read(T.StructType([schemas.CLEAN_JOURNEYS["journey_key"]]))
+
+
 def silver_journeys_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean rows the second of two loads adds on top of the first."""
     wh = warehouse(spark, "silver-incremental")
     journey_load.load_ward_snapshot(wh, _census_before(spark, source_dir, SECOND_LOAD_FROM))
     journey_load.load_clean_journeys(wh, _visits_before(spark, source_dir, SECOND_LOAD_FROM))
-    keys_before = wh.path("silver.journeys") + "_load1_keys"
-    wh.read_columns("silver.journeys", ["journey_key"]).write.mode("overwrite").parquet(keys_before)
+    before = _keys_now(wh, "silver.journeys")
     journey_load.load_ward_snapshot(wh, raw.read_census(spark, source_dir))
     journey_load.load_clean_journeys(wh, raw.read_visits(spark, source_dir))
-    added = wh.read("silver.journeys").join(spark.read.parquet(keys_before), "journey_key", "left_anti")
-    return _silver_cols(added)
+    return wh.table("silver.journeys").join(before, "journey_key", "left_anti")
 
 
 def gold_dim_ward_two_loads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,7 +175,7 @@ def gold_dim_ward_two_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     for census in (_census_before(spark, source_dir, SECOND_LOAD_FROM), raw.read_census(spark, source_dir)):
         journey_load.load_ward_snapshot(wh, census)
         journey_load.load_dim_ward(wh)
-    return wh.read("gold.dim_ward")
+    return wh.table("gold.dim_ward")
 
 
 def gold_fact_journey_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -178,18 +185,33 @@ def gold_fact_journey_incremental(spark: SparkSession, source_dir: str) -> DataF
     journey_load.load_clean_journeys(wh, _visits_before(spark, source_dir, SECOND_LOAD_FROM))
     journey_load.load_dim_ward(wh)
     journey_load.load_fact_journey(wh)
-    keys_before = wh.path("gold.fact_journey") + "_load1_keys"
-    spark.read.parquet(wh.path("gold.fact_journey")).select("journey_key").write.mode("overwrite").parquet(keys_before)
+    before = _keys_now(wh, "gold.fact_journey")
     journey_load.load_ward_snapshot(wh, raw.read_census(spark, source_dir))
     journey_load.load_clean_journeys(wh, raw.read_visits(spark, source_dir))
     journey_load.load_dim_ward(wh)
     journey_load.load_fact_journey(wh)
-    return wh.read("gold.fact_journey").join(spark.read.parquet(keys_before), "journey_key", "left_anti")
+    return wh.table("gold.fact_journey").join(before, "journey_key", "left_anti")
 
 
 def hourly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The journey fact left by running every hourly cycle of the year in order."""
-    return refresh.replay_fact(spark, raw.read_visits(spark, source_dir), raw.read_census(spark, source_dir))
+    wh = warehouse(spark, "hourly-refresh")
+    refresh.replay(wh, raw.read_visits(spark, source_dir), raw.read_census(spark, source_dir))
+    return wh.table("gold.fact_journey")
+
+
+def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard's summary of waits and occupancy after the last hourly cycle."""
+    wh = warehouse(spark, "dashboard")
+    refresh.replay(wh, raw.read_visits(spark, source_dir), raw.read_census(spark, source_dir))
+    return wh.table("gold.journey_summary")
+
+
+def backfill_month(spark: SparkSession, source_dir: str, month: dt.date = dt.date(2025, 6, 1)) -> DataFrame:
+    """The journey fact after one month was rebuilt from the raw visits' latest deliveries."""
+    wh = _journey_tables(spark, source_dir, "backfill", "fact")
+    journey_load.backfill_month(wh, raw.read_visits(spark, source_dir), month)
+    return wh.table("gold.fact_journey")
 
 
 def silver_journeys_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -197,7 +219,7 @@ def silver_journeys_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, "silver-upsert")
     journey_load.load_ward_snapshot(wh, raw.read_census(spark, source_dir))
     journey_load.load_clean_journeys_upsert(wh, raw.read_visits(spark, source_dir))
-    return _silver_cols(wh.read("silver.journeys"))
+    return wh.table("silver.journeys")
 
 
 # --- provider flow -------------------------------------------------------------------
@@ -207,14 +229,14 @@ def silver_provider_months(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, "provider-months")
     provider_load.land_provider_returns(wh, raw.read_return_lines(spark, source_dir))
     provider_load.load_clean_provider_months(wh)
-    return wh.read("silver.provider_months")
+    return wh.table("silver.provider_months")
 
 
 def rejected_return_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, "provider-rejects")
     provider_load.land_provider_returns(wh, raw.read_return_lines(spark, source_dir))
     provider_load.load_clean_provider_months(wh)
-    return wh.read("silver.rejected_return_rows")
+    return wh.table("silver.rejected_return_rows")
 
 
 def gold_dim_organisation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -222,13 +244,13 @@ def gold_dim_organisation(spark: SparkSession, source_dir: str) -> DataFrame:
     provider_load.land_provider_returns(wh, raw.read_return_lines(spark, source_dir))
     provider_load.load_clean_provider_months(wh)
     provider_load.load_dim_organisation(wh)
-    return wh.read("gold.dim_organisation")
+    return wh.table("gold.dim_organisation")
 
 
 def gold_fact_provider_month(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, "fact-provider")
     provider_load.run_provider_flow(wh, raw.read_return_lines(spark, source_dir))
-    return wh.read("gold.fact_provider_month")
+    return wh.table("gold.fact_provider_month")
 
 
 def gold_dim_organisation_two_loads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -237,11 +259,10 @@ def gold_dim_organisation_two_loads(spark: SparkSession, source_dir: str) -> Dat
     provider_load.land_provider_returns(wh, raw.read_return_lines(spark, source_dir))
     provider_load.load_clean_provider_months(wh)
     months = wh.read("silver.provider_months")
-    scratch = f"{wh.root}/_scratch"
     for part in (months.where(F.col("period") < F.lit("2025-01-01").cast("date")), months):
-        dim = dimensions.update_dim_organisation(wh.read("gold.dim_organisation"), part, scratch)
-        wh.write(dim, "gold.dim_organisation", load_name="dim_organisation", from_itself=wh.exists("gold.dim_organisation"))
-    return wh.read("gold.dim_organisation")
+        dim = dimensions.update_dim_organisation(wh.read("gold.dim_organisation"), part)
+        wh.write(dim, "gold.dim_organisation", load_name="dim_organisation")
+    return wh.table("gold.dim_organisation")
 
 
 def provider_returns_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -305,7 +326,7 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, "dim-date")
     star = journey_star(spark, source_dir)
     wh.write(dimensions.dim_date(spark, star.fact, provider_months_frame(spark, source_dir)), "gold.dim_date", load_name="dim_date")
-    return wh.read("gold.dim_date")
+    return wh.table("gold.dim_date")
 
 
 def _full_load(spark: SparkSession, source_dir: str, purpose: str) -> Warehouse:
@@ -324,7 +345,7 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, wh.read("silver.journeys"), wh.read("silver.ward_snapshot"), wh.read("gold.fact_journey"), wh.read("gold.dim_date")
     )
     wh.write(report, "gold.quality_report", load_name="quality_report")
-    return wh.read("gold.quality_report")
+    return wh.table("gold.quality_report")
 
 
 _PK = {
@@ -384,7 +405,7 @@ def latest_snapshot_per_ward(spark: SparkSession, source_dir: str) -> DataFrame:
 def visit_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, "visit-rejects")
     wh.write(journeys.visit_rejects(raw.read_visits(spark, source_dir)), "silver.visit_rejects", load_name="visit_rejects")
-    return wh.read("silver.visit_rejects")
+    return wh.table("silver.visit_rejects")
 
 
 def negative_wait_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,61 +1,51 @@
-"""The journey flow: land, snapshot, clean journeys, ward dimension, journey fact.
+"""The journey flow: land, snapshot, clean journeys, ward dimension, journey fact, summary.
 
-Each load reads stored tables and writes one table through the warehouse's
-stage-validate-replace protocol. Running a load twice changes nothing.
+Each load reads stored tables and writes one table, which it validates before the table
+changes. Running a load twice changes nothing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeflow.functions import round_to_second
-from aeflow.operators import dimensions, facts, journeys, merge, snapshot
+from aeflow.operators import dimensions, facts, journeys, kpis, merge, snapshot
 from aeflow.sources.landing import land_census, land_visits
 from aeflow.sources.warehouse import Warehouse
 
 
-def load_raw_visits(wh: Warehouse, batch: DataFrame, load_time=None) -> int:
-    return land_visits(wh, batch, load_time=load_time)
-
-
-def load_raw_census(wh: Warehouse, batch: DataFrame, load_time=None) -> int:
-    return land_census(wh, batch, load_time=load_time)
-
-
 def load_ward_snapshot(wh: Warehouse, census: DataFrame | None = None) -> int:
     """Replace the clean snapshot with the readings at the latest reading time."""
     census = wh.read("bronze.ward_census") if census is None else census
     return wh.write(snapshot.current_snapshot(census), "silver.ward_snapshot", load_name="ward_snapshot")
 
 
-def arrival_date_bounds(visits: DataFrame):
-    """Smallest and largest arrival date of a raw batch (one small aggregate)."""
-    d = F.to_date(round_to_second("arrival_ts"))
-    row = visits.agg(F.min(d).alias("lo"), F.max(d).alias("hi")).first()
-    return row["lo"], row["hi"]
+def arrival_dates(visits: DataFrame) -> list[dt.date]:
+    """The arrival dates of a raw batch; no more than the calendar has."""
+    dates = visits.select(F.to_date(round_to_second("arrival_ts")).alias("d")).where("d is not null").distinct()
+    return sorted(r["d"] for r in dates.collect())
 
 
-def existing_keys(wh: Warehouse, table: str, bounds=None) -> DataFrame:
-    """Key column of a stored table, pruned to the arrival dates a batch can touch.
+def _on_dates(rows: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Rows of a table partitioned by arrival date, of which only these dates are read."""
+    if "arrival_date" in rows.columns:
+        return rows.where(F.col("arrival_date").isin(dates))
+    return rows.where(F.col("arrival_date_key").isin([int(f"{d:%Y%m%d}") for d in dates]))
 
-    The clean table is partitioned by arrival date and a journey key contains its
-    arrival time, so only those partitions can hold a clash.
-    """
-    cols = ["journey_key", "arrival_date"] if table == "silver.journeys" else ["journey_key"]
-    keys = wh.read_columns(table, cols)
-    if bounds is not None and bounds[0] is not None and "arrival_date" in cols:
-        keys = keys.where(F.col("arrival_date").between(bounds[0], bounds[1]))
-    return keys.select("journey_key")
 
+def load_clean_journeys(wh: Warehouse, visits: DataFrame | None = None) -> int:
+    """Insert journeys whose key the clean table does not hold yet (first delivery wins).
 
-def load_clean_journeys(wh: Warehouse, visits: DataFrame | None = None, mode_latest: bool = False) -> int:
-    """Insert journeys whose key the clean table does not hold yet (first delivery wins)."""
+    A journey key contains its arrival time, so only the dates of the batch can hold it.
+    """
     visits = wh.read("bronze.journeys") if visits is None else visits
-    snap = wh.read("silver.ward_snapshot")
-    clean = journeys.clean_journeys(visits, snap)
+    clean = journeys.clean_journeys(visits, wh.read("silver.ward_snapshot"))
     if wh.exists("silver.journeys"):
-        clean = merge.insert_only(clean, existing_keys(wh, "silver.journeys", arrival_date_bounds(visits)), ["journey_key"])
+        stored = _on_dates(wh.read("silver.journeys"), arrival_dates(visits))
+        clean = merge.insert_only(clean, stored, ["journey_key"])
     return wh.write(clean, "silver.journeys", mode="append", load_name="clean_journeys")
 
 
@@ -63,54 +53,82 @@ def load_clean_journeys_upsert(wh: Warehouse, visits: DataFrame | None = None) -
     """True upsert: each key takes its latest delivery; only touched dates are rewritten.
 
     Incoming journeys replace stored rows of an earlier delivery and add new keys. The
-    arrival-date partitions they touch are rebuilt from the stored rows of those
-    dates plus the incoming ones and overwritten in place; other dates are not
-    read or written. A re-run writes the same rows again.
+    arrival dates they touch are rebuilt from their stored rows plus the incoming ones;
+    other dates are not read or written. A re-run writes the same rows again.
     """
     visits = wh.read("bronze.journeys") if visits is None else visits
     incoming = journeys.upsert_journeys(visits, wh.read("silver.ward_snapshot"))
     if wh.exists("silver.journeys"):
-        lo, hi = arrival_date_bounds(visits)
-        stored = wh.read("silver.journeys").where(F.col("arrival_date").between(lo, hi))
-        touched = incoming.select("arrival_date").distinct()
-        stored = stored.join(F.broadcast(touched), "arrival_date", "left_semi")
-        incoming = journeys.latest_of_both(stored, incoming)
-    return wh.write(incoming, "silver.journeys", mode="replace_partitions", load_name="clean_journeys", from_itself=True)
+        incoming = journeys.latest_of_both(_on_dates(wh.read("silver.journeys"), arrival_dates(visits)), incoming)
+    return wh.write(incoming, "silver.journeys", mode="replace_partitions", load_name="clean_journeys")
 
 
 def load_dim_ward(wh: Warehouse) -> int:
     """Type 1 update of the ward dimension from the stored snapshot."""
-    current = wh.read("gold.dim_ward")
-    snap = wh.read("silver.ward_snapshot")
-    scratch = f"{wh.root}/_scratch"
-    dim = dimensions.update_dim_ward(current, snap, scratch)
-    return wh.write(dim, "gold.dim_ward", load_name="dim_ward", from_itself=wh.exists("gold.dim_ward"))
+    dim = dimensions.update_dim_ward(wh.read("gold.dim_ward"), wh.read("silver.ward_snapshot"))
+    return wh.write(dim, "gold.dim_ward", load_name="dim_ward")
+
+
+def dates_behind(wh: Warehouse) -> list[dt.date]:
+    """Arrival dates of which the fact lacks journeys that the clean table holds.
+
+    Rows per date are counted from both tables' partitions, without reading any column.
+    """
+    clean = wh.read("silver.journeys").groupBy(F.date_format("arrival_date", "yyyyMMdd").cast("int").alias("k"), "arrival_date").agg(F.count("*").alias("m"))
+    fact = wh.read("gold.fact_journey").groupBy(F.col("arrival_date_key").alias("k")).agg(F.count("*").alias("n"))
+    behind = clean.join(fact, "k", "left").where("n is null or n != m")
+    return sorted(r["arrival_date"] for r in behind.select("arrival_date").collect())
 
 
-def load_fact_journey(wh: Warehouse, arrival_bounds=None) -> int:
+def new_facts(wh: Warehouse, dates: list[dt.date]) -> DataFrame:
+    """Fact rows of those dates' clean journeys that the fact does not hold yet."""
+    clean = _on_dates(wh.read("silver.journeys"), dates)
+    if wh.exists("gold.fact_journey"):
+        clean = merge.insert_only(clean, _on_dates(wh.read("gold.fact_journey"), dates), ["journey_key"])
+    return facts.fact_journey(clean, wh.read("gold.dim_ward"))
+
+
+def load_fact_journey(wh: Warehouse, dates: list[dt.date] | None = None) -> int:
     """Append fact rows for clean journeys the fact does not hold yet.
 
-    Feeding gold from the stored clean rows (not from the batch) lets a run that
+    Only the given arrival dates are read, or else those of which the fact lacks rows.
+    Feeding the fact from the stored clean rows (not from the batch) lets a run that
     stopped between the two writes heal on the next run.
     """
-    silver = wh.read("silver.journeys")
-    if arrival_bounds is not None and arrival_bounds[0] is not None:
-        silver = silver.where(F.col("arrival_date").between(arrival_bounds[0], arrival_bounds[1]))
-    if wh.exists("gold.fact_journey"):
-        silver = merge.insert_only(silver, wh.read_columns("gold.fact_journey", ["journey_key"]), ["journey_key"])
-    fact = facts.fact_journey(silver, wh.read("gold.dim_ward"))
+    dates = dates_behind(wh) if dates is None else dates
     # The ward lookup is a left join, so it never drops a journey; a duplicated one
-    # would repeat its journey key, which the write's key validation refuses. The
-    # row count is therefore checked before anything is appended.
-    return wh.write(fact, "gold.fact_journey", mode="append", load_name="fact_journey")
+    # would repeat its journey key, which the write's key validation refuses.
+    return wh.write(new_facts(wh, dates), "gold.fact_journey", mode="append", load_name="fact_journey")
+
+
+def load_journey_summary(wh: Warehouse, dates: list[dt.date]) -> int:
+    """Bring the dashboard's summary up to date with the fact on the given arrival dates."""
+    summary = kpis.journey_summary(_on_dates(wh.read("gold.fact_journey"), dates))
+    return wh.write(summary, "gold.journey_summary", mode="replace_partitions", load_name="journey_summary")
+
+
+def backfill_month(wh: Warehouse, visits: DataFrame, month: dt.date) -> None:
+    """Rebuild the clean journeys and facts that arrived in a month, latest deliveries winning.
+
+    Takes effect for corrections that the insert-only load ignored. Other months are neither
+    read nor written, and running it again changes nothing.
+    """
+    first = month.replace(day=1)
+    after = (first + dt.timedelta(days=32)).replace(day=1)
+    near = F.col("arrival_ts").between(F.lit(first - dt.timedelta(days=1)), F.lit(after + dt.timedelta(days=1)))
+    clean = journeys.upsert_journeys(visits.where(near), wh.read("silver.ward_snapshot"))
+    clean = clean.where((F.col("arrival_date") >= F.lit(first)) & (F.col("arrival_date") < F.lit(after)))
+    wh.write(clean, "silver.journeys", mode="replace_partitions", load_name="clean_journeys")
+    dates = [first + dt.timedelta(days=i) for i in range((after - first).days)]
+    fact = facts.fact_journey(_on_dates(wh.read("silver.journeys"), dates), wh.read("gold.dim_ward"))
+    wh.write(fact, "gold.fact_journey", mode="replace_partitions", load_name="fact_journey")
 
 
 def run_journey_flow(wh: Warehouse, visits: DataFrame, census: DataFrame, load_time=None) -> None:
     """One full cycle: land both feeds, then snapshot, clean journeys, dimension, fact."""
-    bounds = arrival_date_bounds(visits)
-    load_raw_visits(wh, visits, load_time)
-    load_raw_census(wh, census, load_time)
+    land_visits(wh, visits, load_time)
+    land_census(wh, census, load_time)
     load_ward_snapshot(wh)
-    load_clean_journeys(wh, wh.read("bronze.journeys"))
+    load_clean_journeys(wh)
     load_dim_ward(wh)
-    load_fact_journey(wh, bounds)
+    load_fact_journey(wh)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from aeflow import schemas
 from aeflow.operators import dimensions, facts, providers
-from aeflow.sources.returns_csv import parse_return_lines
+from aeflow.sources.returns_csv import parse_return_lines, read_return_folder
 from aeflow.sources.warehouse import ValidationError, Warehouse
 
+
 def land_provider_returns(wh: Warehouse, lines: DataFrame) -> int:
     """Recreate the landing table from all files' lines, so a reload never doubles rows."""
     return wh.write(parse_return_lines(lines), "bronze.provider_months", load_name="raw_provider_returns")
@@ -17,26 +19,26 @@ def load_clean_provider_months(wh: Warehouse) -> int:
     """Replace the clean monthly table; unparseable periods go to the quarantine table."""
     landing = wh.read("bronze.provider_months")
     wh.write(providers.rejected_return_rows(landing), "silver.rejected_return_rows", load_name="rejected_return_rows")
-    return wh.write(providers.clean_provider_months(landing), "silver.provider_months", load_name="clean_provider_months")
+    return wh.write(providers.clean_provider_months(landing, keep_source=True), "silver.provider_months", load_name="clean_provider_months")
 
 
 def load_dim_organisation(wh: Warehouse) -> int:
     current = wh.read("gold.dim_organisation")
     months = wh.read("silver.provider_months")
-    dim = dimensions.update_dim_organisation(current, months, f"{wh.root}/_scratch")
-    return wh.write(dim, "gold.dim_organisation", load_name="dim_organisation", from_itself=wh.exists("gold.dim_organisation"))
+    dim = dimensions.update_dim_organisation(current, months)
+    return wh.write(dim, "gold.dim_organisation", load_name="dim_organisation")
 
 
 def load_fact_provider_month(wh: Warehouse) -> int:
     """Rebuild the monthly fact (keys restart at 1); refuse it if the lookup changed the row count."""
     months = wh.read("silver.provider_months")
-    fact = facts.fact_provider_month(months, wh.read("gold.dim_organisation"), f"{wh.root}/_scratch")
+    fact = facts.fact_provider_month(months, wh.read("gold.dim_organisation"))
 
     def same_count(rows: int):
         if rows != months.count():
             raise ValidationError("organisation lookup changed the monthly row count")
 
-    return wh.write(fact, "gold.fact_provider_month", load_name="fact_provider_month", after_stage=same_count)
+    return wh.write(fact, "gold.fact_provider_month", load_name="fact_provider_month", check=same_count)
 
 
 def run_provider_flow(wh: Warehouse, lines: DataFrame) -> None:
@@ -45,3 +47,14 @@ def run_provider_flow(wh: Warehouse, lines: DataFrame) -> None:
     load_clean_provider_months(wh)
     load_dim_organisation(wh)
     load_fact_provider_month(wh)
+
+
+def monthly_refresh(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
+    """Carry every CSV file of a folder to the monthly fact; returns it with each row's file and line.
+
+    The landing table is recreated, so loading a folder again doubles nothing. Lines whose
+    period cannot be read go to the quarantine table.
+    """
+    run_provider_flow(wh, read_return_folder(spark, folder))
+    fact = wh.read("gold.fact_provider_month")
+    return fact.select("file_name", "line_no", "date_key", "org_key", *schemas.PROVIDER_MEASURES)

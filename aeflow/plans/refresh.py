@@ -1,105 +1,129 @@
 """Hourly incremental refresh: one cycle per clock hour of ingestion.
 
-``run_cycle`` is what the scheduler calls each hour: land the hour's visits and
-the census readings now visible, rebuild the snapshot, insert the hour's new
-journeys, update the ward dimension and append new facts. A cycle log makes a
-replayed cycle a no-op and lets ``run_cycles`` resume at the first unfinished
-hour.
-
-``replay_fact`` computes, in one set-based pass, the journey fact that running
-every cycle in order leaves behind. The cycle-by-cycle state it needs (the
-snapshot time each cycle saw, the cycle in which each ward first appeared) is
-keyed by hour and ward, so it is bounded by the calendar, not by the data.
+``run_cycle`` is what the scheduler calls each hour: land what was newly delivered,
+rebuild the snapshot, insert the new journeys, update the ward dimension, append new facts
+and bring the dashboard's summary up to date. A ledger says how many rows of each hour were
+carried through. Hours that have more rows now, because readings or visits came late, are
+landed again in place of what was landed of them before. The ledger is written last, so a
+cycle that was stopped anywhere heals when it, or any later cycle, is run.
+
+``replay`` stores, in one set-based pass, the tables that running every cycle in order
+leaves behind. The cycle-by-cycle state it needs (the snapshot time each cycle saw, the
+cycle in which each ward first appeared) is keyed by hour and ward, so it is bounded by
+the calendar, not by the data.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeflow import schemas
 from aeflow.functions import micros_since_epoch, norm_code, ward_from_location
-from aeflow.operators import facts, journeys, merge, snapshot
+from aeflow.operators import dimensions, facts, journeys, kpis, merge, snapshot
 from aeflow.plans import journey_load
 from aeflow.sources import raw
+from aeflow.sources.landing import land_census, land_visits
 from aeflow.sources.warehouse import Warehouse
 
 _HOUR_US = 3_600_000_000
-# The cycle that comes after all others: it loads the visits without an ingestion time.
+# The cycle that comes after all others: it also loads the rows without a time.
 LAST_CYCLE = dt.datetime(9999, 12, 31)
-CYCLE_LOG = T.StructType(
-    [T.StructField("hour_start", T.TimestampNTZType()), T.StructField("step", T.StringType())]
+_NTZ = T.TimestampNTZType()
+# Rows of each feed and hour that were carried through, and the cycle that did it.
+LEDGER = T.StructType(
+    [T.StructField("feed", T.StringType()), T.StructField("hour", _NTZ), T.StructField("n", T.LongType()), T.StructField("cycle", _NTZ)]
 )
 
 
-def hour_floor(ts) -> F.Column:
+def hour_floor(ts) -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_add("MICROSECOND", -F.pmod(micros_since_epoch(c), F.lit(_HOUR_US)), c)
 
 
-def cycle_of_visit() -> F.Column:
-    """The clock hour in which a visit was ingested, or the last cycle if that is unknown."""
-    return F.coalesce(hour_floor("ingested_ts"), F.lit(LAST_CYCLE).cast("timestamp_ntz"))
+def _ntz(time: dt.datetime) -> Column:
+    return F.lit(time).cast("timestamp_ntz")
+
+
+def cycle_of(time: str) -> Column:
+    """The clock hour of a time, or the last cycle if it is unknown."""
+    return F.coalesce(hour_floor(time), _ntz(LAST_CYCLE))
 
 
 # --- operational cycle -------------------------------------------------------------
 
 
-def _log_path(wh: Warehouse) -> str:
-    return f"{wh.root.rstrip('/')}/control/cycle_log"
+def _delivery(hour: Column) -> Column:
+    return F.date_format(hour, "yyyy-MM-dd-HH")
 
 
-def _logged(wh: Warehouse, hour: dt.datetime, step: str) -> bool:
-    if not wh.exists(_log_path(wh)):
-        return False
-    log = wh.spark.read.schema(CYCLE_LOG).parquet(_log_path(wh))
-    return not log.where((F.col("hour_start") == F.lit(hour).cast("timestamp_ntz")) & (F.col("step") == step)).isEmpty()
+def _of_hours(rows: DataFrame, time: str, hours: list[dt.datetime]) -> DataFrame:
+    """Rows of a feed that belong to these hours; the scan skips all earlier and later ones."""
+    known = [h for h in hours if h != LAST_CYCLE]
+    wanted = F.col(time).isNull() if LAST_CYCLE in hours else F.lit(False)
+    if known:
+        near = (F.col(time) >= _ntz(min(known))) & (F.col(time) < _ntz(max(known) + dt.timedelta(hours=1)))
+        wanted = wanted | (near & hour_floor(time).isin([_ntz(h) for h in known]))
+    return rows.where(wanted)
 
 
-def _log(wh: Warehouse, hour: dt.datetime, step: str) -> None:
-    row = wh.spark.createDataFrame([(hour, step)], CYCLE_LOG)
-    row.coalesce(1).write.mode("append").parquet(_log_path(wh))
+def last_cycle_run(wh: Warehouse) -> dt.datetime | None:
+    """The latest cycle that was carried through."""
+    return wh.folder("control/ledger").read(LEDGER).agg(F.max("cycle")).first()[0]
 
 
 def run_cycle(spark: SparkSession, source_dir: str, wh: Warehouse, hour: dt.datetime) -> None:
-    """Run the cycle of ``hour`` (its start): land, snapshot, clean, dimension, fact.
+    """Run the cycle of ``hour`` (its start): land, snapshot, clean, dimension, fact, summary.
 
-    Landing happens once per hour (recorded in the cycle log); every later step is
-    idempotent, so a cycle interrupted anywhere heals when it is run again.
+    It takes every hour up to this one, or up to the latest cycle run, that has more rows
+    than were carried through before, and changes nothing if there is none. Rows without a
+    time come with ``LAST_CYCLE``, which may be run again at any time, and with every cycle
+    after it.
     """
-    if _logged(wh, hour, "done"):
+    ledger = wh.folder("control/ledger")
+    done = ledger.read(LEDGER)
+    upto = max(hour, last_cycle_run(wh) or hour)
+    feeds = {"visits": (raw.read_visits(spark, source_dir), "ingested_ts"), "census": (raw.read_census(spark, source_dir), "updated_ts")}
+    counts = [rows.groupBy(F.lit(f).alias("feed"), cycle_of(time).alias("hour")).agg(F.count("*").alias("n")) for f, (rows, time) in feeds.items()]
+    grown = counts[0].union(counts[1]).where(F.col("hour") <= _ntz(upto)).join(done, ["feed", "hour", "n"], "left_anti")
+    grown = [(r["feed"], r["hour"], r["n"], upto) for r in grown.collect()]  # hours of the calendar
+    if not grown:
         return
-    start = F.lit(hour).cast("timestamp_ntz")
-    end = F.lit(hour + dt.timedelta(hours=1)).cast("timestamp_ntz")
-    in_hour = F.col("ingested_ts").isNull() if hour == LAST_CYCLE else (F.col("ingested_ts") >= start) & (F.col("ingested_ts") < end)
-    if not _logged(wh, hour, "landed"):
-        visits = raw.read_visits(spark, source_dir).where(in_hour)
-        landed = wh.read_columns("bronze.ward_census", ["updated_ts"]).agg(F.max("updated_ts")).first()[0]
-        census = raw.read_census(spark, source_dir).where(F.col("updated_ts") < end)
-        if landed is not None:
-            census = census.where(F.col("updated_ts") > F.lit(landed).cast("timestamp_ntz"))
-        journey_load.load_raw_visits(wh, visits)
-        journey_load.load_raw_census(wh, census)
-        _log(wh, hour, "landed")
-    hour_visits = wh.read("bronze.journeys").where(in_hour)
-    journey_load.load_ward_snapshot(wh)
-    journey_load.load_clean_journeys(wh, hour_visits)
+    hours = {feed: [h for f, h, _, _ in grown if f == feed] for feed in feeds}
+    if hours["census"]:
+        land_census(wh, _of_hours(*feeds["census"], hours["census"]), delivery=_delivery(cycle_of("updated_ts")))
+    # The newest reading lies in the newest delivery that has a time.
+    deliveries = wh.read("bronze.ward_census").where(F.col("delivery") < f"{LAST_CYCLE:%Y}")
+    newest = deliveries.agg(F.max("delivery")).first()[0]
+    journey_load.load_ward_snapshot(wh, deliveries.where(F.col("delivery") == F.lit(newest)))
     journey_load.load_dim_ward(wh)
-    journey_load.load_fact_journey(wh, journey_load.arrival_date_bounds(hour_visits))
-    _log(wh, hour, "done")
+    if hours["visits"]:
+        land_visits(wh, _of_hours(*feeds["visits"], hours["visits"]), delivery=_delivery(cycle_of("ingested_ts")))
+        names = [f"{h:%Y-%m-%d-%H}" for h in hours["visits"]]
+        batch = wh.read("bronze.journeys").where(F.col("delivery").isin(names))
+        dates = journey_load.arrival_dates(batch)
+        journey_load.load_clean_journeys(wh, batch)
+        journey_load.load_fact_journey(wh, dates)
+        journey_load.load_journey_summary(wh, dates)
+    added = spark.createDataFrame(grown, LEDGER)
+    ledger.replace(done.join(F.broadcast(added), ["feed", "hour"], "left_anti").select(*LEDGER.names).union(added).coalesce(1))
 
 
 def cycle_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cycles that have visits to load, one row each; ``LAST_CYCLE`` among them if some lack an ingestion time."""
-    return raw.read_visits(spark, source_dir).select(cycle_of_visit().alias("hour_start")).distinct()
+    return raw.read_visits(spark, source_dir).select(cycle_of("ingested_ts").alias("hour_start")).distinct()
 
 
 def run_cycles(spark: SparkSession, source_dir: str, wh: Warehouse, hours: list[dt.datetime]) -> None:
-    """Run cycles in ascending order, skipping those the log marks done (resume)."""
-    for h in sorted(hours):
+    """Run cycles in ascending order from the first that was not carried through.
+
+    If all of them were, one more run takes what has come late since.
+    """
+    last = last_cycle_run(wh)
+    for h in [h for h in sorted(hours) if last is None or h > last] or hours[-1:]:
         run_cycle(spark, source_dir, wh, h)
 
 
@@ -118,36 +142,57 @@ def _snapshot_times(cycles: DataFrame, census: DataFrame) -> DataFrame:
     return out.select(F.col("h").alias("hour_start"), "snap_ts")
 
 
-def replay_fact(spark: SparkSession, visits: DataFrame, census: DataFrame) -> DataFrame:
-    """The journey fact after running every hourly cycle in ascending order."""
-    cycles = visits.select(cycle_of_visit().alias("hour_start")).distinct()
-    snap_times = _snapshot_times(cycles, census)
-    seen = snap_times.where(F.col("snap_ts").isNotNull())
+def _kept(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    folder = wh.folder(f"control/{name}")
+    folder.replace(rows)
+    return folder.read(rows.schema)
 
-    # Readings of every snapshot some cycle saw, one per (time, ward).
-    norm = snapshot.normalise_census(census.where(F.col("updated_ts").isNotNull()))
-    at_snap = norm.join(seen.select(F.col("snap_ts").alias("updated_ts")).distinct(), "updated_ts", "left_semi")
-    snap_rows = snapshot.with_occupancy(snapshot.one_reading_per(at_snap, ["updated_ts", "ward_id"]))
-
-    # Ward keys: wards numbered by the first cycle whose snapshot held them, then id.
-    first_cycle_of_snap = seen.groupBy("snap_ts").agg(F.min("hour_start").alias("first_hour"))
-    first_seen = snap_rows.select(F.col("updated_ts").alias("snap_ts"), "ward_id").join(first_cycle_of_snap, "snap_ts")
-    wards = first_seen.groupBy("ward_id").agg(F.min("first_hour").alias("first_hour"))
-    wards = merge.number_rows(wards, [F.col("first_hour").asc(), F.col("ward_id").asc()], "ward_key")
 
-    # Each key's first delivery, loaded in the hour of its ingestion.
-    chosen = journeys.first_versions(journeys.keyed_visits(visits))
-    clean = journeys.with_admitting_ward(journeys.with_stage_waits(chosen))
-    clean = clean.withColumn("_hour", cycle_of_visit())
-    clean = clean.join(merge.broadcast_if_small(snap_times.withColumnRenamed("hour_start", "_hour")), "_hour", "left")
-    occ = snap_rows.select(F.col("updated_ts").alias("snap_ts"), F.col("ward_id").alias("_loc"), "occupancy_pct")
-    clean = clean.withColumn("_loc", norm_code(ward_from_location("location")))
-    clean = clean.join(merge.broadcast_if_small(occ), ["snap_ts", "_loc"], "left")
-
-    keyed = clean.withColumn("_w", norm_code("ward_id")).join(
-        merge.broadcast_if_small(wards.select(F.col("ward_id").alias("_w"), "ward_key", "first_hour")), "_w", "left"
+def _wards_after_all_cycles(snaps: DataFrame) -> DataFrame:
+    """(ward_key, ward_id, attributes, first_hour) from every snapshot that some cycle saw.
+
+    Wards are numbered by the first cycle whose snapshot held them, then by id. A ward keeps
+    the attributes of the last snapshot in which they changed; null, '' and 0 are no change.
+    """
+    by_time = Window.partitionBy("ward_id").orderBy("snap_ts")
+    now = F.struct(*[F.coalesce(c, F.lit(null_as)).alias(c) for c, null_as in dimensions.WARD_ATTRS.items()])
+    changed = ~F.lag("now").over(by_time).eqNullSafe(F.col("now"))
+    wards = snaps.withColumn("now", now).withColumn("changed", changed).groupBy("ward_id").agg(
+        F.min("first_hour").alias("first_hour"),
+        F.max_by(F.struct(*dimensions.WARD_ATTRS), F.when(F.col("changed"), F.col("snap_ts"))).alias("last"),
     )
+    wards = merge.number_rows(wards, [F.col("first_hour").asc(), F.col("ward_id").asc()], "ward_key")
+    return wards.select("ward_key", "ward_id", "last.*", "first_hour")
+
+
+def replay(wh: Warehouse, visits: DataFrame, census: DataFrame) -> None:
+    """Store the snapshot, clean journeys, ward dimension, fact and summary that every hourly
+    cycle, run in ascending order, leaves in an empty warehouse."""
+    cycles = _kept(wh, "snapshot_times", _snapshot_times(visits.select(cycle_of("ingested_ts").alias("hour_start")).distinct(), census))
+    seen = cycles.where("snap_ts is not null").groupBy("snap_ts").agg(F.min("hour_start").alias("first_hour"))
+
+    # Readings of every snapshot some cycle saw, one per (time, ward).
+    norm = snapshot.normalise_census(census.where("updated_ts is not null and ward_id is not null"))
+    snaps = norm.join(seen.withColumnRenamed("snap_ts", "updated_ts"), "updated_ts")
+    snaps = snapshot.with_occupancy(snapshot.one_reading_per(snaps, ["updated_ts", "ward_id", "first_hour"]))
+    snaps = _kept(wh, "snapshots", snaps.withColumnRenamed("updated_ts", "snap_ts"))
+    last = snaps.where(F.col("snap_ts") == snaps.select(F.max("snap_ts")).scalar())
+    wh.write(last.withColumnRenamed("snap_ts", "updated_ts"), "silver.ward_snapshot", load_name="ward_snapshot")
+    wards = _kept(wh, "wards", _wards_after_all_cycles(snaps))
+    unknown = dimensions.unknown_ward(wh.spark)
+    wh.write(wards.drop("first_hour").select(*unknown.columns).union(unknown), "gold.dim_ward", load_name="dim_ward")
+
+    # Each key's first delivery, loaded in the hour of its ingestion with that cycle's snapshot.
+    chosen = journeys.first_versions(journeys.keyed_visits(visits)).withColumn("hour_start", cycle_of("ingested_ts"))
+    clean = journeys.with_admitting_ward(journeys.with_stage_waits(chosen)).join(cycles, "hour_start", "left")
+    clean = clean.withColumn("_ward", norm_code(ward_from_location("location")))
+    clean = clean.join(snaps.select("snap_ts", F.col("ward_id").alias("_ward"), "occupancy_pct"), ["snap_ts", "_ward"], "left")
+    wh.write(clean.withColumn("arrival_date", F.to_date("arrival_ts")), "silver.journeys", load_name="clean_journeys")
+
     # A ward's key exists from the cycle that first saw it; earlier loads got -1.
-    known = F.col("ward_key").isNotNull() & (F.col("first_hour") <= F.col("_hour"))
-    keyed = keyed.withColumn("ward_key", F.when(known, F.col("ward_key")).otherwise(-1).cast("int"))
-    return facts.with_date_time_keys(keyed).select(*schemas.names(schemas.FACT_JOURNEY))
+    clean = wh.read("silver.journeys").withColumns({"_ward": norm_code("ward_id"), "_hour": cycle_of("ingested_ts")})
+    clean = clean.join(wards.select(F.col("ward_id").alias("_ward"), "ward_key", "first_hour"), "_ward", "left")
+    known = F.col("first_hour") <= F.col("_hour")
+    clean = clean.withColumn("ward_key", F.when(known, F.col("ward_key")).otherwise(-1).cast("int"))
+    wh.write(facts.with_date_time_keys(clean), "gold.fact_journey", load_name="fact_journey")
+    wh.write(kpis.journey_summary(wh.read("gold.fact_journey")), "gold.journey_summary", load_name="journey_summary")

@@ -130,6 +130,13 @@ FACT_JOURNEY = _schema(
     ("occupancy_pct", PCT),
 )
 
+JOURNEY_SUMMARY = _schema(
+    ("arrival_date_key", I),
+    ("ward_key", I),
+    ("band_floor", I),
+    *[(c, L) for c in ["visits", "completed", "breaches", "total_mins", "dta_waits", "dta_wait_mins"]],
+)
+
 FACT_PROVIDER_MONTH = _schema(
     ("fact_key", I),
     ("date_key", I),

@@ -1,10 +1,15 @@
-"""Landing loads: append delivered batches to the raw tables, all rows or none."""
+"""Landing loads: add delivered batches to the raw tables, all rows or none.
+
+Every batch is a delivery with a name. Landing a delivery again replaces it, so a load that
+was stopped can be repeated without doubling rows.
+"""
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeflow import schemas
@@ -56,15 +61,24 @@ def _check_batch(batch: DataFrame, required: str, limits: dict[str, int], what:
         raise ValidationError(f"{what} batch rejected: " + "; ".join(problems))
 
 
-def land_visits(wh: Warehouse, batch: DataFrame, load_time=None) -> int:
-    """Validate a visit batch and append it to the raw visit table (repeats stay)."""
+def _land(wh: Warehouse, batch: DataFrame, delivery: Column | str | None, table: str, load_name: str) -> int:
+    if not isinstance(delivery, Column):
+        delivery = F.lit(delivery or f"batch-{uuid.uuid4().hex}")
+    return wh.write(batch.withColumn("delivery", delivery), table, mode="replace_partitions", load_name=load_name)
+
+
+def land_visits(wh: Warehouse, batch: DataFrame, load_time=None, delivery: Column | str | None = None) -> int:
+    """Validate a visit batch and add it to the raw visit table (repeats stay).
+
+    ``delivery`` names the batch, or gives each row's delivery; without it the batch is new.
+    """
     conformed = conform_visits(batch, load_time)
     _check_batch(conformed, "patient_id", VISIT_TEXT_LIMITS, "visit")
-    return wh.write(conformed, "bronze.journeys", mode="append", load_name="raw_visits")
+    return _land(wh, conformed, delivery, "bronze.journeys", "raw_visits")
 
 
-def land_census(wh: Warehouse, batch: DataFrame, load_time=None) -> int:
-    """Validate a census batch and append it to the raw census table (values unchanged)."""
+def land_census(wh: Warehouse, batch: DataFrame, load_time=None, delivery: Column | str | None = None) -> int:
+    """Validate a census batch and add it to the raw census table (values unchanged)."""
     conformed = conform_census(batch, load_time)
     _check_batch(conformed, "ward_id", CENSUS_TEXT_LIMITS, "census")
-    return wh.write(conformed, "bronze.ward_census", mode="append", load_name="raw_census")
+    return _land(wh, conformed, delivery, "bronze.ward_census", "raw_census")

@@ -1,14 +1,13 @@
 """Layered table storage: raw (bronze), clean (silver) and reporting (gold) tables.
 
-Each table is a Parquet folder under one root. Replacing a table first writes a
-staging copy, validates it, and only then overwrites the target, so a failed load
-never leaves an empty table and a table can be rebuilt from itself.
+Each table is a versioned folder under one root. A replacement is written as a new
+version, validated, and only then becomes the table, so a load that fails or stops never
+leaves an empty or half-written one, and a table can be rebuilt from itself.
 """
 
 from __future__ import annotations
 
 import time
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeflow import schemas
+from aeflow.sources.versions import VersionedFolder
 
 
 @dataclass(frozen=True)
@@ -32,18 +32,20 @@ class TableSpec:
     tracking: tuple[T.StructField, ...] = ()
 
     def stored_schema(self) -> T.StructType:
-        dates = [T.StructField(c, T.DateType(), True) for c in self.partition_by if c not in self.schema.names]
-        return T.StructType([*self.schema.fields, *self.tracking, *dates])
+        return T.StructType([*self.schema.fields, *self.tracking])
 
 
-_KEYED = "table_name"
+# Which delivery a raw row came with. Landing it again replaces it, so nothing doubles.
+DELIVERY = T.StructField("delivery", T.StringType(), True)
+# The line of a provider file that a row derives from.
+SOURCE_LINE = (T.StructField("file_name", T.StringType(), True), T.StructField("line_no", T.IntegerType(), True))
 
 # The twelve tables of the three layers.
 TABLES: dict[str, TableSpec] = {
     s.name: s
     for s in [
-        TableSpec("bronze.journeys", schemas.RAW_VISITS, required=("patient_id",)),
-        TableSpec("bronze.ward_census", schemas.RAW_CENSUS, required=("ward_id",)),
+        TableSpec("bronze.journeys", schemas.RAW_VISITS, required=("patient_id",), partition_by=("delivery",), tracking=(DELIVERY,)),
+        TableSpec("bronze.ward_census", schemas.RAW_CENSUS, required=("ward_id",), partition_by=("delivery",), tracking=(DELIVERY,)),
         TableSpec("bronze.provider_months", schemas.RAW_PROVIDER_MONTHS),
         TableSpec(
             "silver.journeys",
@@ -51,10 +53,10 @@ TABLES: dict[str, TableSpec] = {
             key=("journey_key",),
             required=("journey_key", "patient_id"),
             partition_by=("arrival_date",),
-            tracking=(T.StructField("ingested_ts", T.TimestampNTZType(), True),),
+            tracking=(T.StructField("ingested_ts", T.TimestampNTZType(), True), T.StructField("arrival_date", T.DateType(), True)),
         ),
         TableSpec("silver.ward_snapshot", schemas.WARD_SNAPSHOT, key=("ward_id",), required=("ward_id",)),
-        TableSpec("silver.provider_months", schemas.PROVIDER_MONTHS, required=("period", "org_code")),
+        TableSpec("silver.provider_months", schemas.PROVIDER_MONTHS, required=("period", "org_code"), tracking=SOURCE_LINE),
         TableSpec(
             "gold.dim_date",
             schemas.DIM_DATE,
@@ -80,14 +82,17 @@ TABLES: dict[str, TableSpec] = {
             schemas.FACT_JOURNEY,
             key=("journey_key",),
             required=("journey_key", "arrival_date_key", "arrival_time_key", "ward_key"),
+            partition_by=("arrival_date_key",),
         ),
         TableSpec(
             "gold.fact_provider_month",
             schemas.FACT_PROVIDER_MONTH,
             key=("fact_key",),
             required=("fact_key", "date_key", "org_key"),
+            tracking=SOURCE_LINE,
         ),
-        # Quarantine tables beside the twelve layer tables.
+        # Quarantine and report tables beside the twelve layer tables.
+        TableSpec("gold.journey_summary", schemas.JOURNEY_SUMMARY, required=("arrival_date_key", "ward_key"), partition_by=("arrival_date_key",)),
         TableSpec("silver.rejected_return_rows", schemas.REJECTED_RETURN_ROWS),
         TableSpec("silver.visit_rejects", schemas.VISIT_REJECTS),
         TableSpec("gold.quality_report", schemas.QUALITY_REPORT, key=("layer", "check_name")),
@@ -95,7 +100,7 @@ TABLES: dict[str, TableSpec] = {
 }
 
 
-QUARANTINE_TABLES = ("silver.rejected_return_rows", "silver.visit_rejects", "gold.quality_report")
+SIDE_TABLES = ("gold.journey_summary", "silver.rejected_return_rows", "silver.visit_rejects", "gold.quality_report")
 
 
 class ValidationError(RuntimeError):
@@ -109,12 +114,6 @@ class LoadMetric:
     seconds: float
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def key_report(df: DataFrame, key: tuple[str, ...] | list[str], required=()) -> dict:
     """Rows, null keys, duplicated key values and nulls per required column, in one job.
 
@@ -154,51 +153,33 @@ class Warehouse:
     spark: SparkSession
     root: str
     metrics: list[LoadMetric] = field(default_factory=list)
+    _folders: dict[str, VersionedFolder] = field(default_factory=dict)
 
-    def path(self, table: str) -> str:
-        layer, name = table.split(".")
-        return f"{self.root.rstrip('/')}/{layer}/{name}"
-
-    def spec(self, table: str) -> TableSpec:
-        return TABLES[table]
-
-    # -- file system --------------------------------------------------------------
+    def folder(self, table: str) -> VersionedFolder:
+        """The versions of a table, or of other state kept under the root."""
+        if table not in self._folders:
+            self._folders[table] = VersionedFolder(self.spark, f"{self.root.rstrip('/')}/{table.replace('.', '/')}")
+        return self._folders[table]
 
-    def exists(self, table_or_path: str) -> bool:
-        path = self.path(table_or_path) if table_or_path in TABLES else table_or_path
-        fs, p = _hadoop_fs(self.spark, path)
-        return bool(fs.exists(p))
-
-    def _remove_own(self, path: str) -> None:
-        """Delete a staging folder this warehouse created during this run."""
-        fs, p = _hadoop_fs(self.spark, path)
-        if fs.exists(p):
-            fs.delete(p, True)
+    def exists(self, table: str) -> bool:
+        return self.folder(table).current() is not None
 
     # -- reading ------------------------------------------------------------------
 
     def read(self, table: str) -> DataFrame:
-        """The stored table, or an empty frame of its schema when it was never written."""
-        schema = self.spec(table).stored_schema()
-        if not self.exists(table):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        """The stored table with its tracking columns; empty when it was never written."""
+        self._put_rewritten_partitions(table)
+        return self.folder(table).read(TABLES[table].stored_schema())
 
-    def read_columns(self, table: str, cols: list[str]) -> DataFrame:
-        return self.read(table).select(*cols)
+    def table(self, table: str) -> DataFrame:
+        """The stored table as its users see it, without tracking columns."""
+        return self.read(table).select(*TABLES[table].schema.names)
 
     # -- writing ------------------------------------------------------------------
 
-    def _stage(self, df: DataFrame, table: str, spec: TableSpec, partition_by) -> str:
-        staging = f"{self.root.rstrip('/')}/_staging/{table}-{uuid.uuid4().hex[:10]}"
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(staging)
-        return staging
-
-    def _validate(self, staged: DataFrame, spec: TableSpec, table: str) -> int:
-        report = key_report(staged, spec.key, spec.required)
+    def _validate(self, rows: DataFrame, table: str) -> int:
+        spec = TABLES[table]
+        report = key_report(rows, spec.key, spec.required)
         bad = [c for c, n in report["nulls"].items() if n]
         if report["null_keys"] or report["duplicate_keys"] or bad:
             raise ValidationError(
@@ -206,105 +187,112 @@ class Warehouse:
                 f"nulls in {bad}"
             )
         for col in spec.unique:
-            if key_report(staged, [col])["duplicate_keys"]:
+            if key_report(rows, [col])["duplicate_keys"]:
                 raise ValidationError(f"{table}: {col} is not unique")
         return report["rows"]
 
-    def write(
-        self,
-        df: DataFrame,
-        table: str,
-        mode: str = "overwrite",
-        load_name: str | None = None,
-        after_stage=None,
-        from_itself: bool = False,
-    ) -> int:
-        """Stage, validate and then replace (``overwrite``), extend (``append``) or
-        rewrite the partitions the output touches (``replace_partitions``).
-
-        Rows are validated (keys, required columns, business keys) before anything is
-        written. Appends do not re-check keys against the target: callers anti-join
-        first. ``from_itself`` marks content derived from the table it replaces
-        (type 1 dimensions, partition upserts); it is then staged first, because a
-        table cannot be overwritten while it is being read. ``after_stage`` runs after
-        the rows are computed (observations on the
-        plan are then filled) and may raise to refuse the write. On a failure the
-        target is untouched; a staging copy, if one was needed, is kept for inspection.
+    def _write_files(self, rows: DataFrame, table: str, path: str, mode: str, **options) -> None:
+        partition_by = TABLES[table].partition_by
+        if partition_by and partition_by != (DELIVERY.name,):
+            # Cluster rows by partition value so each task writes few files instead of
+            # one per value; adaptive execution splits a busy day over several tasks
+            # and merges small ones by size.
+            rows = rows.hint("rebalance", *partition_by)
+        writer = rows.write.mode(mode).options(**options)
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+
+    def write(self, df: DataFrame, table: str, mode: str = "overwrite", load_name: str | None = None, check=None) -> int:
+        """Replace a table (``overwrite``), extend it (``append``) or rewrite the
+        partitions that the rows touch (``replace_partitions``); returns the rows written.
+
+        Rows are validated first: keys, required columns, business keys, and ``check``,
+        which gets their number and may raise. When any of it fails the table is unchanged.
+        Appends do not compare keys with the table: callers leave out what it holds. An
+        append that is stopped may have added some of its rows; running it again adds the rest.
         """
         started = time.perf_counter()
-        spec = self.spec(table)
-        df = df.select(*spec.stored_schema().names)
-        target = self.path(table)
-        staging = None
-        if mode in ("overwrite", "replace_partitions") and from_itself:
-            # The new content is derived from the table it replaces: write a staging
-            # copy first, so the overwrite reads only the copy.
-            staging = self._stage(df, table, spec, ())
-            staged = self.spark.read.parquet(staging)
-        else:
+        df = df.select(*TABLES[table].stored_schema().names)
+        self._put_rewritten_partitions(table)
+        current = self.folder(table).current()
+        if mode == "append" and current:
             # Computed once, kept on executors (spilling to disk) for validation and
             # the write; a lost block is recomputed from lineage.
-            staged = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rows = self._validate(staged, spec, table)
-            if after_stage is not None:
-                after_stage(rows)
-            out = staged
-            if spec.partition_by:
-                # Cluster rows by partition value so each task writes few files instead of
-                # one per value; adaptive execution splits a busy day over several tasks
-                # and merges small ones by size.
-                out = staged.hint("rebalance", *spec.partition_by)
-            if mode == "replace_partitions":
-                # Rewrite only the partitions present in the output, in place.
-                writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                rows = self._checked(kept, table, check)
+                self._write_files(kept, table, current, "append")
+            finally:
+                kept.unpersist()
+            self.spark.catalog.refreshByPath(current)
+        else:
+            rewrite = mode == "replace_partitions" and current is not None
+            folder = self._rewrites(table) if rewrite else self.folder(table)
+            version = folder.next()
+            if rewrite:
+                df.write.parquet(version)
             else:
-                writer = out.write.mode(mode)
-            if spec.partition_by:
-                writer = writer.partitionBy(*spec.partition_by)
-            writer.parquet(target)
-        finally:
-            if staging is None:
-                staged.unpersist()
-        if staging is not None:
-            self._remove_own(staging)
-        self.spark.catalog.refreshByPath(target)
+                self._write_files(df, table, version, "error")
+            rows = self._checked(self.spark.read.schema(df.schema).parquet(version), table, check)
+            folder.publish(version)
+            self._put_rewritten_partitions(table)
         self.metrics.append(LoadMetric(load_name or table, rows, time.perf_counter() - started))
         return rows
 
+    def _rewrites(self, table: str) -> VersionedFolder:
+        return self.folder(f"_rewrites/{table}")
+
+    def _put_rewritten_partitions(self, table: str) -> None:
+        """Carry validated partitions into the table, also those that an earlier run was stopped at.
+
+        Files of a partition cannot be exchanged in one step. The rows are therefore kept
+        aside until all of them are in place, and every reader and writer looks there first.
+        """
+        if not TABLES[table].partition_by:
+            return
+        rewrites = self._rewrites(table)
+        version = rewrites.unapplied()
+        if version:
+            current = self.folder(table).current()
+            rows = self.spark.read.schema(TABLES[table].stored_schema()).parquet(version)
+            self._write_files(rows, table, current, "overwrite", partitionOverwriteMode="dynamic")
+            self.spark.catalog.refreshByPath(current)
+            rewrites.applied(version)
+
+    def _checked(self, rows: DataFrame, table: str, check) -> int:
+        count = self._validate(rows, table)
+        if check is not None:
+            check(count)
+        return count
+
     def ensure(self, table: str) -> None:
         """Create an empty table if it has never been written."""
         if not self.exists(table):
-            spec = self.spec(table)
-            self.write(self.read(table), table, mode="overwrite", load_name=f"create {table}")
+            self.write(self.read(table), table, load_name=f"create {table}")
             self.metrics.pop()
 
 
 def create_layer_tables(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Create the bronze, silver and gold databases and their twelve tables if absent.
 
-    The provider landing table is always dropped and recreated, so reloading the
-    monthly files never doubles its rows. Returns one row per table with its location.
+    The provider landing table is always emptied, so reloading the monthly files never
+    doubles its rows. Names in the catalog lead to the versions current now; run this again
+    after tables were replaced. Returns one row per table with its location.
     """
     rows = []
     for layer in ("bronze", "silver", "gold"):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{warehouse.root.rstrip('/')}/{layer}'")
     for name, spec in TABLES.items():
-        if name in QUARANTINE_TABLES:
+        if name in SIDE_TABLES:
             continue
-        path = warehouse.path(name)
-        if name == "bronze.provider_months":
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-            if warehouse.exists(name):
-                warehouse.write(warehouse.read(name).limit(0), name, load_name="recreate", from_itself=True)
-                warehouse.metrics.pop()
+        if name == "bronze.provider_months" and warehouse.exists(name):
+            warehouse.write(warehouse.read(name).limit(0), name, load_name="recreate")
+            warehouse.metrics.pop()
         warehouse.ensure(name)
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
-        part = ""
-        if spec.partition_by:
-            cols += ", " + ", ".join(f"`{c}` date" for c in spec.partition_by)
-            part = " PARTITIONED BY (" + ", ".join(spec.partition_by) + ")"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{part} LOCATION '{path}'")
+        path = warehouse.folder(name).current()
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.stored_schema().fields)
+        part = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{part} LOCATION '{path}'")
         if spec.partition_by:
             spark.sql(f"MSCK REPAIR TABLE {name}")
         rows.append((name.split(".")[0], name.split(".")[1], path, len(spec.schema.fields)))

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from aeflow import schemas
 from aeflow.operators import journeys, merge
 from aeflow.plans.refresh import hour_floor
+from aeflow.sources.versions import VersionedFolder
 from aeflow.streaming.common import file_stream, run_available
 
 SEEN = T.StructType(
@@ -36,48 +37,30 @@ HOURLY = T.StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def stream_hourly_arrivals(
     spark: SparkSession, visits_folder: str, state_dir: str, checkpoint: str, files_per_trigger: int = 1
 ) -> DataFrame:
-    seen_path, hourly_path = f"{state_dir}/seen_keys", f"{state_dir}/hourly"
+    seen, hourly = VersionedFolder(spark, f"{state_dir}/seen_keys"), VersionedFolder(spark, f"{state_dir}/hourly")
+    if seen.current() is None:
+        version = seen.next()
+        spark.createDataFrame([], SEEN).write.partitionBy("arrival_date").parquet(version)
+        seen.publish(version)
     stream = file_stream(spark, visits_folder, schemas.RAW_VISITS, files_per_trigger=files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         first = journeys.with_stage_waits(journeys.first_versions(journeys.keyed_visits(batch)))
-        batch_keys = first.select(
-            "journey_key",
-            hour_floor("arrival_ts").alias("hour_start"),
-            "breached_4h",
-            F.to_date("arrival_ts").alias("arrival_date"),
-        )
-        new = batch_keys
-        if _exists(spark, seen_path):
-            lo, hi = new.agg(F.min("arrival_date"), F.max("arrival_date")).first()
-            seen = spark.read.schema(SEEN).parquet(seen_path).where(F.col("arrival_date").between(lo, hi))
-            new = merge.insert_only(new, seen.select("journey_key"), ["journey_key"])
-        staged = f"{state_dir}/_batch/{batch_id}"
-        new.write.mode("overwrite").parquet(staged)
-        added = spark.read.schema(SEEN).parquet(staged)
-        added.write.mode("append").partitionBy("arrival_date").parquet(seen_path)
+        keys = first.select("journey_key", hour_floor("arrival_ts").alias("hour_start"), "breached_4h", F.to_date("arrival_ts").alias("arrival_date"))
+        dates = [r["arrival_date"] for r in keys.select("arrival_date").distinct().collect()]
+        # A stop during this append leaves some of the keys, which a replay then skips.
+        new = merge.insert_only(keys, seen.read(SEEN).where(F.col("arrival_date").isin(dates)), ["journey_key"]).persist()
+        new.write.mode("append").partitionBy("arrival_date").parquet(seen.current())
+        new.unpersist()
         # Recount every date the batch touches (not only dates of newly added keys),
         # so a batch replayed after the key append still refreshes its hours.
-        touched = batch_keys.select("arrival_date").distinct()
-        seen_all = spark.read.schema(SEEN).parquet(seen_path).join(F.broadcast(touched), "arrival_date", "left_semi")
-        fresh = seen_all.groupBy("hour_start").agg(
+        counts = seen.read(SEEN).where(F.col("arrival_date").isin(dates)).groupBy("hour_start").agg(
             F.count(F.lit(1)).cast("long").alias("arrivals"), F.sum("breached_4h").cast("long").alias("breaches")
         )
-        if _exists(spark, hourly_path):
-            old = spark.read.schema(HOURLY).parquet(hourly_path)
-            kept = old.join(F.broadcast(touched), F.to_date("hour_start") == F.col("arrival_date"), "left_anti")
-            fresh = kept.select("hour_start", "arrivals", "breaches").unionByName(fresh)
-        out = f"{state_dir}/_hourly/{batch_id}"
-        fresh.write.mode("overwrite").parquet(out)
-        spark.read.parquet(out).write.mode("overwrite").parquet(hourly_path)
+        hourly.replace(hourly.read(HOURLY).where(~F.to_date("hour_start").isin(dates)).unionByName(counts))
 
     run_available(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
-    return spark.read.schema(HOURLY).parquet(hourly_path)
+    return hourly.read(HOURLY)

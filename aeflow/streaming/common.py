@@ -1,31 +1,8 @@
-"""Shared pieces of the streaming jobs: batch ledger and stream start-up."""
+"""Stream start-up shared by the streaming jobs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-LEDGER = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("step", T.StringType())])
-
-
-class BatchLedger:
-    """Which steps of which micro-batches finished, for steps that are not
-    idempotent by themselves (appending raw rows). A replayed batch skips them."""
-
-    def __init__(self, wh, path: str):
-        self.wh = wh
-        self.spark = wh.spark
-        self.path = path
-
-    def done(self, batch_id: int, step: str) -> bool:
-        if not self.wh.exists(self.path):
-            return False
-        log = self.spark.read.schema(LEDGER).parquet(self.path)
-        return not log.where((F.col("batch_id") == batch_id) & (F.col("step") == step)).isEmpty()
-
-    def mark(self, batch_id: int, step: str) -> None:
-        self.spark.createDataFrame([(batch_id, step)], LEDGER).coalesce(1).write.mode("append").parquet(self.path)
 
 
 def run_available(stream_writer) -> None:

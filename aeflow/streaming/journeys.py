@@ -1,10 +1,10 @@
 """Visits streamed into the clean journey table and the journey fact.
 
-Each micro-batch lands its rows (once, by batch ledger), rebuilds the snapshot
+Each micro-batch lands its rows as a delivery named after it, rebuilds the snapshot
 from the census as it stands, inserts the batch's new journeys, updates the ward
-dimension and appends the missing facts of the batch's arrival dates. Every step
-after landing is idempotent, so a batch replayed after a crash - even one that
-stopped between the clean and fact writes - heals without duplicates. There is no
+dimension and appends the missing facts of the batch's arrival dates. A batch replayed
+after a stop replaces its own delivery and finds the keys that it already inserted, so
+it heals without duplicates wherever it stopped. There is no
 watermark: a visit a month late is still loaded.
 """
 
@@ -17,25 +17,21 @@ from pyspark.sql import functions as F
 
 from aeflow import schemas
 from aeflow.plans import journey_load
+from aeflow.sources.landing import land_visits
 from aeflow.sources.warehouse import Warehouse
-from aeflow.streaming.common import BatchLedger, file_stream, run_available
+from aeflow.streaming.common import file_stream, run_available
 
 
 def journey_batch_handler(wh: Warehouse, census: Callable[[], DataFrame], fail_after_clean: Callable[[int], bool] | None = None):
-    ledger = BatchLedger(wh, f"{wh.root}/control/journey_stream_ledger")
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch id carries the same files, so the batch itself is reusable.
-        if not ledger.done(batch_id, "landed"):
-            journey_load.load_raw_visits(wh, batch)
-            ledger.mark(batch_id, "landed")
+        # A replayed batch id carries the same files.
+        land_visits(wh, batch, delivery=f"stream-{batch_id:012d}")
         journey_load.load_ward_snapshot(wh, census())
-        bounds = journey_load.arrival_date_bounds(batch)
         journey_load.load_clean_journeys(wh, batch)
         if fail_after_clean is not None and fail_after_clean(batch_id):
             raise RuntimeError(f"stopped after the clean write of batch {batch_id}")
         journey_load.load_dim_ward(wh)
-        journey_load.load_fact_journey(wh, bounds)
+        journey_load.load_fact_journey(wh, journey_load.arrival_dates(batch))
 
     return handle
 
@@ -55,4 +51,4 @@ def stream_journeys(
         "checkpointLocation", checkpoint
     )
     run_available(writer)
-    return wh.read("gold.fact_journey")
+    return wh.table("gold.fact_journey")

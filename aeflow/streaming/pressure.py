@@ -41,7 +41,7 @@ def stream_bed_pressure(
         staged = f"{state_dir}/_batch/{batch_id}"
         fresh.distinct().withColumn("reading_date", F.to_date("updated_ts")).write.mode("overwrite").parquet(staged)
         spark.read.parquet(staged).write.mode("append").partitionBy("reading_date").parquet(readings_path)
-        history = spark.read.parquet(readings_path).drop("reading_date").join(merge.broadcast_if_small(wards), "ward_id", "left_semi")
+        history = spark.read.parquet(readings_path).drop("reading_date").join(wards, "ward_id", "left_semi")
         runs = census_analytics.bed_pressure_runs(history)
         if _exists(spark, alerts_path):
             sent = spark.read.parquet(alerts_path).select(F.col("ward_id").alias("_ward"), F.col("alert_ts").alias("_sent"))

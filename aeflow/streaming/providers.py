@@ -1,62 +1,35 @@
 """Provider return files picked up as they land, each processed exactly once.
 
-A file arrives whole; it is read as one text value, split into numbered lines
-and parsed like the batch load. The checkpoint records which files were read, so
-a restart never reads a file again. Rows with an unparseable period go to the
-quarantine table, the rest are appended to the clean monthly table with their
-source file and line.
+The lines of a file are numbered and parsed like in the batch load. The checkpoint
+records which files were read, so a restart never reads a file again, and each
+micro-batch owns a partition of the results, which a replay replaces. Rows with an
+unparseable period go to the quarantine table, the rest to the clean monthly table
+with their source file and line.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aeflow.operators import providers
-from aeflow.sources.returns_csv import lines_of_whole_files, parse_return_lines
-from aeflow.streaming.common import run_available
-
-WHOLE_FILE = T.StructType([T.StructField("value", T.StringType())])
-
-
-def _name_of(path_col) -> F.Column:
-    return F.element_at(F.split(path_col, "/"), -1)
+from aeflow.sources.returns_csv import numbered_lines, parse_return_lines, placed_lines
+from aeflow.streaming.common import file_stream, run_available
 
 
 def stream_provider_files(
     spark: SparkSession, folder: str, out_dir: str, checkpoint: str, files_per_trigger: int = 1
 ) -> DataFrame:
     """Run the file stream over every file available now; return the clean rows."""
-    files = (
-        spark.readStream.schema(WHOLE_FILE)
-        .format("text")
-        .option("wholetext", True)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .load(folder)
-        .select(_name_of(F.col("_metadata.file_path")).alias("file_name"), "value")
-    )
+    files = placed_lines(file_stream(spark, folder, "value string", "text", files_per_trigger, lineSep="\n"))
     clean_path, rejects_path = f"{out_dir}/clean_provider_months", f"{out_dir}/rejected_return_rows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landing = parse_return_lines(lines_of_whole_files(batch))
-        # Appends are keyed by (file, line): a replayed batch first removes nothing but
-        # skips files already written.
+        landing = parse_return_lines(numbered_lines(batch))
         clean = providers.clean_provider_months(landing, keep_source=True)
-        rejects = providers.rejected_return_rows(landing)
-        for df, path in ((clean, clean_path), (rejects, rejects_path)):
-            done = _written_files(spark, path)
-            if done is not None:
-                df = df.join(done, "file_name", "left_anti")
-            df.write.mode("append").parquet(path)
+        for rows, path in ((clean, clean_path), (providers.rejected_return_rows(landing), rejects_path)):
+            own = rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id")
+            own.option("partitionOverwriteMode", "dynamic").parquet(path)
 
     run_available(files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
-    return spark.read.parquet(clean_path)
-
-
-def _written_files(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return None
-    return spark.read.parquet(path).select("file_name").distinct()
+    return spark.read.parquet(clean_path).drop("batch_id")

@@ -189,29 +189,31 @@ def test_episode_paths_agree(spark, sf001):
     assert ja.episodes(j, 6).count() == j.count()
 
 
-def test_csv_folder_reader_matches_line_parser(spark, tmp_path):
-    from aeflow.sources.returns_csv import read_return_files
-
-    # Made-up return files: quoted names with commas, a short line and a totals line.
-    header = ",".join(schemas.RETURN_FIELDS)
-    files = {
-        "ae-2025-04.csv": [header, 'MSitAE-APRIL-2025,A1,R ,"X, Y TRUST",5,' + ",".join(["1"] * 17),
-                           "MSitAE-APRIL-2025,B2,R,PLAIN,7,0", "TOTAL,TOTAL,TOTAL,TOTAL,12," + ",".join(["1"] * 17)],
-        "ae-2025-05.csv": [header, 'MSitAE-MAY-2025,A1,R ,"X, Y TRUST",9,' + ",".join(["2"] * 17)],
-    }
-    rows = []
-    for name, lines in files.items():
-        (tmp_path / name).write_text("\n".join(lines) + "\n")
-        rows += [(name, i + 1, line) for i, line in enumerate(lines)]
-    from_files = read_return_files(spark, str(tmp_path)).drop("line_no")
-    from_lines = parse_return_lines(spark.createDataFrame(rows, schemas.RETURN_LINES)).drop("line_no")
-    assert sorted(tuple(r) for r in from_files.collect()) == sorted(tuple(r) for r in from_lines.collect())
+def test_csv_folder_lines_are_numbered_across_blocks(spark, tmp_path):
+    from aeflow.sources.returns_csv import read_return_folder
+
+    # Made-up files with quoted commas, an empty line, a Windows line end and no last line end.
+    lines = [",".join(schemas.RETURN_FIELDS), 'MSitAE-APRIL-2025,A1,R ,"X, Y TRUST",5', ""] + [f"line {i} é" for i in range(300)]
+    (tmp_path / "ae 2025+04.csv").write_text("\n".join(lines) + "\n")
+    (tmp_path / "ae-2025-05.csv").write_bytes(b"\r\n".join(x.encode() for x in lines[:7]))
+    want = sorted([("ae 2025+04.csv", i + 1, x) for i, x in enumerate(lines)] + [("ae-2025-05.csv", i + 1, x) for i, x in enumerate(lines[:7])])
+    assert sorted(map(tuple, read_return_folder(spark, str(tmp_path)).collect())) == want
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")  # so that blocks begin within lines
+    try:
+        small = read_return_folder(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
+        assert sorted(map(tuple, small.collect())) == want
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_a_line_with_many_fields_does_not_stop_the_load(spark):
     from aeflow.sources.returns_csv import parse_return_lines
 
-    # Made-up lines: one has 84 fields.
-    rows = [("f.csv", 2, ",".join(["a"] * 84)), ("f.csv", 3, ",".join(["b"] * 22))]
-    got = parse_return_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
-    assert sorted(r[2] for r in got.collect()) == ["a", "b"]
+    # Made-up lines: one has 84 fields, one 21,000, one has quoted commas and fields in excess.
+    quoted = 'd,"x,""y"", z",' + ",".join(map(str, range(40)))
+    rows = [("f.csv", i + 2, x) for i, x in enumerate([",".join(["a"] * 84), ",".join(["b"] * 22), "c," * 21_000, quoted])]
+    got = parse_return_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string")).collect()
+    assert sorted(r[2] for r in got) == ["a", "b", "c", "d"]
+    last = next(tuple(r) for r in got if r[2] == "d")
+    assert last[3] == 'x,"y", z' and last[4:] == tuple(map(str, range(20)))

@@ -2,6 +2,10 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
+from aeflow.operators import kpis
 from aeflow.plans import refresh
 from aeflow.session import new_run_dir
 from aeflow.sources import raw
@@ -38,6 +42,13 @@ CENSUS = [
 ]
 
 
+REPORTED = ["silver.ward_snapshot", "silver.journeys", "gold.dim_ward", "gold.fact_journey", "gold.journey_summary"]
+
+
+def _tables(wh):
+    return {t: sorted(map(repr, wh.read(t).collect())) for t in ["bronze.journeys", "bronze.ward_census", *REPORTED]}
+
+
 def _cycles(spark, source):
     return sorted(r[0] for r in refresh.cycle_hours(spark, source).collect())
 
@@ -50,13 +61,15 @@ def test_cycles_match_replay_and_are_idempotent(spark):
     refresh.run_cycles(spark, source, wh, hours[:2])
     refresh.run_cycles(spark, source, wh, hours)  # resumes after the two finished cycles
     stored = wh.read("gold.fact_journey")
-    replay = refresh.replay_fact(spark, raw.read_visits(spark, source), raw.read_census(spark, source))
-    assert_same_rows(stored, [tuple(r) for r in replay.collect()])
+    replayed = Warehouse(spark, new_run_dir(spark, "test-replay"))
+    refresh.replay(replayed, raw.read_visits(spark, source), raw.read_census(spark, source))
+    for table in REPORTED:
+        assert_same_rows(wh.table(table), [tuple(r) for r in replayed.table(table).collect()])
 
-    before = {t: sorted(map(tuple, wh.read(t).collect())) for t in ["silver.journeys", "gold.dim_ward", "gold.fact_journey"]}
+    before = _tables(wh)
     refresh.run_cycle(spark, source, wh, hours[1])  # replaying a finished cycle changes nothing
-    after = {t: sorted(map(tuple, wh.read(t).collect())) for t in before}
-    assert before == after
+    refresh.run_cycles(spark, source, wh, hours)
+    assert before == _tables(wh)
 
     by_key = {r["journey_key"]: r for r in stored.collect()}
     assert by_key["G_20250301073000"]["ward_key"] == -1  # loaded before any census reading
@@ -74,3 +87,82 @@ def test_cycles_match_replay_and_are_idempotent(spark):
     assert by_key["H_20250301074500"]["ward_key"] == 2
     assert by_key["C_20250301090500"]["mins_total"] is not None
     assert "E" not in {k.split("_")[0] for k in by_key}
+
+
+def test_late_deliveries_load_in_a_later_cycle(spark):
+    # Made-up later deliveries: a census run that came late, a visit of an old hour and one without a time.
+    late = [visit("X", "2025-03-01 08:30:00", "2025-03-01 08:45:00", "Admitted", "Ward-3"), visit("Y", "2025-03-01 12:00:00", None, "Left")]
+    late_census = [reading("W3", "Three", "Elderly", 10, 9, "2025-03-01 11:30:00"), reading("W1", "One", "Medicine", 9, 9, "2025-03-01 09:45:00")]
+    wh = Warehouse(spark, new_run_dir(spark, "test-late"))
+    source = write_source(spark, VISITS, CENSUS)
+    refresh.run_cycles(spark, source, wh, _cycles(spark, source))
+    grown = write_source(spark, VISITS + late, CENSUS + late_census)
+    for _ in range(2):
+        refresh.run_cycle(spark, grown, wh, dt.datetime(2025, 3, 1, 12))
+        assert wh.read("bronze.journeys").count() == len(VISITS) + 2
+        assert wh.read("bronze.ward_census").count() == len(CENSUS) + 2
+        facts = {r["journey_key"][0]: r for r in wh.read("gold.fact_journey").collect()}
+        assert set(facts) == set("ABCDFGHXY") and float(facts["X"]["occupancy_pct"]) == 90.0
+        assert {r["ward_id"] for r in wh.read("silver.ward_snapshot").collect()} == {"W3"}
+        full = kpis.journey_summary(wh.read("gold.fact_journey")).collect()
+        assert_same_rows(wh.table("gold.journey_summary"), [tuple(r) for r in full])
+
+
+def test_a_stop_after_any_write_heals(spark, monkeypatch):
+    source = write_source(spark, VISITS, CENSUS)
+    hour = dt.datetime(2025, 3, 1, 10)
+    whole = Warehouse(spark, new_run_dir(spark, "test-whole"))
+    refresh.run_cycle(spark, source, whole, hour)
+    write = Warehouse.write
+    wh = Warehouse(spark, new_run_dir(spark, "test-stop"))
+    stops = 0
+    while stops < 10:
+        writes = []
+
+        def stopping(self, *args, **kwargs):
+            rows = write(self, *args, **kwargs)
+            writes.append(args[1])
+            if len(writes) > stops:
+                raise InterruptedError
+            return rows
+
+        monkeypatch.setattr(Warehouse, "write", stopping)
+        try:
+            refresh.run_cycle(spark, source, wh, hour)  # gets one write further each time
+            break
+        except InterruptedError:
+            stops += 1
+    monkeypatch.setattr(Warehouse, "write", write)
+    assert stops == 7 and _tables(wh) == _tables(whole)
+
+
+def test_a_stop_while_partitions_are_exchanged_loses_nothing(spark, monkeypatch):
+    wh = Warehouse(spark, new_run_dir(spark, "test-rewrite"))
+    source = write_source(spark, VISITS, CENSUS)
+    refresh.run_cycle(spark, source, wh, refresh.LAST_CYCLE)
+    before = wh.read("silver.journeys")
+    changed = before.withColumn("discharge_reason", F.lit("Other")).where("patient_id != 'F'")
+    put = Warehouse._write_files
+    # The table's partitions are gone and the new ones are not in place yet.
+    monkeypatch.setattr(Warehouse, "_write_files", lambda *a, **k: exec("raise InterruptedError"))
+    with pytest.raises(InterruptedError):
+        wh.write(changed, "silver.journeys", mode="replace_partitions")
+    monkeypatch.setattr(Warehouse, "_write_files", put)
+    got = Warehouse(spark, wh.root).read("silver.journeys").collect()
+    assert {(r["patient_id"], r["discharge_reason"]) for r in got} == {(p, "Other") for p in "ABCDGH"} | {("F", "Left")}
+
+
+def test_a_stop_during_a_replacement_leaves_the_old_table(spark):
+    wh = Warehouse(spark, new_run_dir(spark, "test-replace"))
+    wards = spark.createDataFrame([(1, "W1", "One", "Medicine", 20), (-1, "UNK", "Unknown", "Unknown", 0)], wh.read("gold.dim_ward").schema)
+    wh.write(wards, "gold.dim_ward")
+
+    def stop(rows):
+        raise InterruptedError
+
+    for _ in range(2):
+        with pytest.raises(InterruptedError):
+            wh.write(wards.withColumn("ward_key", F.col("ward_key") + 1), "gold.dim_ward", check=stop)
+        assert sorted(map(tuple, Warehouse(spark, wh.root).read("gold.dim_ward").collect())) == sorted(map(tuple, wards.collect()))
+    wh.write(wh.read("gold.dim_ward").where("ward_key = 1"), "gold.dim_ward")  # derived from itself
+    assert wh.read("gold.dim_ward").count() == 1
