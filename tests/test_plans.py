@@ -1,9 +1,10 @@
 """Physical plans: broadcast dimension joins, pruned scans, no Python in the hot path."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from aeflow.operators import facts, journeys, snapshot
-from aeflow.plans import jobs
+from aeflow.plans import jobs, journey_load
 from aeflow.sources import raw
 
 
@@ -36,3 +37,22 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     read = [line for line in _plan(j).splitlines() if "ReadSchema" in line or "FileScan" in line]
     assert read and all("location" not in line and "ingested_ts" not in line for line in read)
     assert any("IsNotNull(arrival_ts)" in line for line in _plan(j).splitlines())
+
+
+def test_loading_new_facts_reads_only_the_dates_that_lack_them(spark, sf001):
+    wh = jobs._journey_tables(spark, sf001, "test-pruning", "fact")
+    day = wh.read("silver.journeys").agg({"arrival_date": "max"}).first()[0]
+    extra = wh.read("silver.journeys").where(F.col("arrival_date") == day).withColumn("journey_key", F.concat("journey_key", F.lit("x")))
+    added = extra.count()
+    wh.write(extra, "silver.journeys", mode="append")
+    assert journey_load.dates_behind(wh) == [day]
+    new = journey_load.new_facts(wh, [day])
+    scans = [line for line in _plan(new).splitlines() if "FileScan" in line and "arrival_date" in line]
+    assert len(scans) == 2 and all("PartitionFilters: [isnotnull(arrival_date" in line for line in scans)
+    assert new.count() == added
+
+
+def test_asof_lookup_has_no_window_over_lookups(spark, sf001):
+    found = jobs.occupancy_as_of_dta(spark, sf001)
+    windows = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window" in line]
+    assert windows and not any("journey_key" in line or "patient_id" in line for line in windows)
