@@ -31,6 +31,9 @@ READ_TYPE = pa.schema([
     ("place", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64()),
 ])
 
+# Marks that often follow a word.
+MARKS = '.,;:!?"'
+
 
 class Encoder:
     """Token ids of texts, equal to encoding each whole text without special tokens.
@@ -48,19 +51,21 @@ class Encoder:
         self.lookup = WordLookup(cache.setdefault(dtype, {}), dtype, self._encode_words)
         ids = self._whole
         self.by_word = ids("\t ab \r\n\v\f c, ") == ids("ab") + ids("c,")
-        # Whether a word of small ASCII letters reaches the model as it is; this skips the
-        # costly steps before it for most new words.
-        probes = ["ab", "the", "qzx", "internationalization"]
+        # Whether ASCII letters, with or without marks after them, reach the model in lower case
+        # and apart; this skips the costly steps before it for most new words.
+        probes = ["ab", "The", "qzx", "internationalization", "Ab.", "the,", "of?!", 'X."']
         self.direct = self.by_word and all(ids(w) == self._plain(w) for w in probes)
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _plain(self, word: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(word)]
+        letters = word.rstrip(MARKS)
+        parts = [letters.lower(), word[len(letters) :]]
+        return [t.id for part in parts if part for t in self.tokenizer.model.tokenize(part)]
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
-        plain = [self.direct and w.isascii() and w.isalpha() and w.islower() for w in words]
+        plain = [self.direct and w.isascii() and w.rstrip(MARKS).isalpha() for w in words]
         rest = iter(self.tokenizer.encode_batch([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
         return [self._plain(w) if p else next(rest).ids for w, p in zip(words, plain)]
 
