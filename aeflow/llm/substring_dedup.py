@@ -69,14 +69,18 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
     return [(int(a), int(b - a)) for a, b in zip(edges[::2], edges[1::2])]
 
 
-def _find_repeats(rows: list[tuple[int, int, bytes]], length: int) -> pa.RecordBatch:
-    """Repeated strings of pieces (key, whole, bytes) that are put through one transform."""
+def _find_repeats(rows: list[tuple[int, int, bytes, int]], length: int) -> pa.RecordBatch:
+    """Repeated strings of pieces (key, whole, bytes, copies) that are put through one transform.
+
+    Pieces with copies only serve to find those of the others.
+    """
     separator = bytes([SEPARATOR])
-    ring = np.frombuffer(separator.join([*(data for _, _, data in rows), separator * length]), np.uint8)
+    ring = np.frombuffer(separator.join([*(data for _, _, data, _ in rows), separator * length]), np.uint8)
     found = repeated_starts(ring, length)
     out, at = [], 0
-    for key, whole, data in rows:
-        out += [(key, whole, a, n) for a, n in _runs(found[at : at + len(data) - length + 1])]
+    for key, whole, data, copies in rows:
+        if copies == 1:
+            out += [(key, whole, a, n) for a, n in _runs(found[at : at + len(data) - length + 1])]
         at += len(data) + 1
     return pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*out), REPEATS)] if out else [pa.array([], t.type) for t in REPEATS], schema=REPEATS)
 
@@ -161,19 +165,22 @@ def remove_repeated_strings(docs: DataFrame, length: int = MIN_BYTES) -> DataFra
         if rows or group:
             yield _find_repeats(rows + group, length)
 
-    groups = bytes_of.where("not popular").select("key", "whole", "data").dropDuplicates(["key", "whole"])
+    groups = bytes_of.where("not popular").select("key", "whole", "data", "copies").dropDuplicates(["key", "whole"])
     repeats = groups.repartition("key").sortWithinPartitions("key").mapInArrow(transform, ddl(REPEATS))
 
     # The strings of popular groups are compared one by one, over the whole cluster.
     each = bytes_of.where("popular").select("key", "whole", "copies", "data", F.explode(F.sequence(F.lit(0), F.octet_length("data") - length)).alias("first"))
     each = each.select("key", "whole", "copies", "first", F.md5(F.substring("data", F.col("first") + 1, F.lit(length))).alias("string"))
     often = each.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
-    repeats = repeats.union(each.join(often, "string").select("key", "whole", "first", F.lit(1).alias("n")))
-    # What the transform says of copied pieces is part of what is known of them.
-    repeats = repeats.join(copied.select("key", "whole"), ["key", "whole"], "left_anti").union(copied)
+    # A piece has few strings, so those that follow each other become one run.
+    firsts = each.where("copies = 1").join(often, "string").groupBy("key", "whole").agg(F.collect_set("first").alias("f"))
+    starts = F.array_sort(F.filter("f", lambda x: ~F.array_contains("f", x - 1)))
+    ends = F.array_sort(F.filter("f", lambda x: ~F.array_contains("f", x + 1)))
+    runs = firsts.select("key", "whole", F.inline(F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("first"), (b - a + 1).alias("n")))))
+    repeats = repeats.union(runs).union(copied)
 
     spans = pieces.join(repeats, ["key", "whole"]).select("doc_id", "crc", F.struct((F.col("start") + F.col("first")).alias("start"), "n").alias("span"))
-    spans = spans.groupBy("doc_id", "crc").agg(F.collect_list("span").alias("spans"))
+    spans = spans.groupBy("doc_id", "crc").agg(F.collect_set("span").alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
