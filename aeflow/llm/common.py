@@ -32,7 +32,22 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = new_run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete what :func:`stored` wrote for these tables, once nothing reads them any more.
+
+    Shuffle files of finished steps go when the driver's JVM collects its memory, which it is asked to do.
+    """
+    jvm = tables[0].sparkSession.sparkContext._jvm
+    conf = tables[0].sparkSession.sparkContext._jsc.hadoopConfiguration()
+    for df in tables:
+        path = jvm.org.apache.hadoop.fs.Path(df.stored_at)
+        path.getFileSystem(conf).delete(path, True)
+    jvm.System.gc()
 
 
 # Rows of a few numbers each that may be sent to every executor: some 12 MB.

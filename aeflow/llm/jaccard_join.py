@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeflow.llm.common import broadcast_if_small, components, stored, table
+from aeflow.llm.common import broadcast_if_small, components, discard, stored, table
 from aeflow.llm.shingles import PRIME, mix, shingle_sets
 
 # Sizes of sets are cut into bands; each starts this many times higher than the one before.
@@ -164,7 +164,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5
 
     sets = stored(texts.mapInArrow(lambda b: _by_texts(describe, b), "doc_id long, n_shingles long, key long, counts binary"), "shingle-sets")
     signed = texts.select("text").mapInArrow(lambda b: _by_texts(sign, b), "signature long, key long")
-    members = stored(_selective(signed), "shared-signatures")
+    members = _selective(signed)
 
     # One text stands for all documents with the same set.
     classes = sets.where("n_shingles > 0").groupBy("key").agg(F.first("n_shingles").alias("n"), F.first("counts").alias("counts"), F.min("doc_id").alias("doc_id"))
@@ -200,7 +200,7 @@ def _selective(signed: DataFrame) -> DataFrame:
     # share is a small part of all rows.
     same = Window.partitionBy("signature")
     shared = signed.select("signature", "key", F.min("key").over(same).alias("least"), F.max("key").over(same).alias("most"))
-    members = stored(shared.where("least < most").select("signature", "key").distinct(), "signatures")
+    signatures = members = stored(shared.where("least < most").select("signature", "key").distinct(), "signatures")
     popular = members.groupBy("signature").agg(F.count("*").alias("sets")).where(F.col("sets") > POPULAR_SETS)
     popular = members.join(popular.select("signature"), "signature")
     few = popular.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") <= POPULAR_SPARE)
@@ -210,7 +210,9 @@ def _selective(signed: DataFrame) -> DataFrame:
     same_sets = [F.count("*").alias("sets"), F.bit_xor("key").alias("x"), F.bit_xor(mixed).alias("y")]
     shared = members.groupBy("signature").agg(F.min("key").alias("least"), F.max("key").alias("most"), *same_sets).where("least < most")
     shared = shared.groupBy("least", "most", "sets", "x", "y").agg(F.min("signature").alias("signature"))
-    return members.join(shared.select("signature", "least"), "signature")
+    selective = stored(members.join(shared.select("signature", "least"), "signature"), "shared-signatures")
+    discard(signatures)
+    return selective
 
 
 def _near(n: np.ndarray, counts: np.ndarray, other_n: np.ndarray, other_counts: np.ndarray, percent: int) -> np.ndarray:
@@ -292,8 +294,8 @@ def _compare(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: in
     pairs = stored(pairs, "pairs")
     wanted = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "key").select("doc_id", "key")
     # Null is an id like any other here.
-    wanted = broadcast_if_small(stored(wanted.withColumnRenamed("doc_id", "id"), "wanted-texts"))
-    whole = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")))
+    wanted = stored(wanted.withColumnRenamed("doc_id", "id"), "wanted-texts")
+    whole = texts.join(broadcast_if_small(wanted), F.col("doc_id").eqNullSafe(F.col("id")))
 
     def sets_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         values, ends = shingle_sets(batch.column(1), shingle_words)
@@ -315,7 +317,9 @@ def _compare(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: in
         return batch.select([0, 1]).filter(pa.array(100 * common >= percent * both))
 
     sides = pairs.join(whole.toDF("a", "text_a"), "a").join(whole.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
-    return stored(sides.mapInArrow(lambda b: _by_texts(check, b), "a long, b long"), "links")
+    links = stored(sides.mapInArrow(lambda b: _by_texts(check, b), "a long, b long"), "links")
+    discard(pairs, wanted, whole)
+    return links
 
 
 def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
