@@ -24,7 +24,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def lines_with_words(text: Column) -> Column:
     """The lines of a text that hold a word."""
-    return F.regexp_extract_all(text, F.lit(r"[^\n]*[^\x20\x09-\x0D][^\n]*"), F.lit(0))
+    return F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
 
 def line_hash(line: Column) -> Column:
