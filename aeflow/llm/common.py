@@ -62,6 +62,35 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def text_hash(text: Column) -> Column:
+    """Hash of a text; null counts as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def identified(docs: DataFrame) -> DataFrame:
+    """Each document as ``row``, with ``id`` and ``hash``.
+
+    The two tell documents apart also where a doc_id is missing or has several texts, and
+    no column of the documents can clash with one that is joined to them.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.select(row.alias("row"), F.col("doc_id").cast("long").alias("id"), text_hash(F.col("text")).alias("hash"))
+
+
+def restored(rows: DataFrame, docs: DataFrame, text: Column | None = None) -> DataFrame:
+    """The columns of ``docs`` from rows of :func:`identified`, with a new text where ``text`` is not null.
+
+    A column n_chars, if there is one, follows the text.
+    """
+    columns = {c: F.col(f"row.`{c}`") for c in docs.columns}
+    if text is not None:
+        rows = rows.withColumn("changed", text)
+        columns["text"] = F.coalesce("changed", columns["text"])
+        if "n_chars" in columns:
+            columns["n_chars"] = F.coalesce(F.char_length("changed").cast(docs.schema["n_chars"].dataType), columns["n_chars"])
+    return rows.select(*[column.alias(c) for c, column in columns.items()])
+
+
 def word_count(text: Column) -> Column:
     """Words in a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeflow.llm.common import broadcast_if_small, components, discard, stored, table
+from aeflow.llm.common import broadcast_if_small, components, discard, identified, restored, stored, table, text_hash
 from aeflow.llm.shingles import PRIME, mix, shingle_sets
 
 # Sizes of sets are cut into bands; each starts this many times higher than the one before.
@@ -132,9 +132,15 @@ def _by_texts(work, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
+    """doc_id, n_shingles and component_id of each document; see :func:`similar_groups`."""
+    return similar_groups(docs, percent, shingle_words).select("doc_id", "n_shingles", "component_id")
+
+
+def similar_groups(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """Groups of documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
-    Returns doc_id, n_shingles and component_id, the smallest doc_id that links reach.
+    Returns doc_id, text_hash, n_shingles, group (a number that linked documents share) and
+    component_id, the smallest doc_id that links reach. An empty table gives no rows.
     Documents without words link with nothing. Null texts count as empty; rows without
     doc_id link like others, but a group takes its name from those that have one. Rows
     with the same doc_id are compared one by one. Other columns are ignored.
@@ -147,7 +153,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5
     """
     text = F.coalesce("text", F.lit("")).alias("text")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text)
-    info = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("key", pa.int64()), ("counts", pa.binary())])
+    hashed = texts.select("doc_id", "text", text_hash(F.col("text")).alias("text_hash"))
+    info = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("key", pa.int64()), ("counts", pa.binary())])
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         values, ends = shingle_sets(batch.column(1), shingle_words)
@@ -155,14 +162,14 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5
         place = np.repeat(np.arange(len(ends)), sizes) * COUNTED + (mix(values) % np.uint64(COUNTED)).astype(np.int64)
         counts = np.minimum(np.bincount(place, minlength=len(ends) * COUNTED), 255).astype(np.uint8)
         counts = [c.tobytes() for c in counts.reshape(-1, COUNTED)]
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(set_keys(values, ends)), pa.array(counts, pa.binary())], schema=info)
+        return pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sizes), pa.array(set_keys(values, ends)), pa.array(counts, pa.binary())], schema=info)
 
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
         values, ends = shingle_sets(batch.column(0), shingle_words)
         found, sets = signatures(values, ends, percent)
         return pa.RecordBatch.from_pydict({"signature": found.view(np.int64), "key": set_keys(values, ends)[sets]})
 
-    sets = stored(texts.mapInArrow(lambda b: _by_texts(describe, b), "doc_id long, n_shingles long, key long, counts binary"), "shingle-sets")
+    sets = stored(hashed.mapInArrow(lambda b: _by_texts(describe, b), "doc_id long, text_hash long, n_shingles long, key long, counts binary"), "shingle-sets")
     signed = texts.select("text").mapInArrow(lambda b: _by_texts(sign, b), "signature long, key long")
     members = _selective(signed)
 
@@ -181,11 +188,11 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle_words: int = 5
 
     groups = components(links, "a", "b")
     named = sets.join(groups, (F.col("key") == F.col("node")) & (F.col("n_shingles") > 0), "left")
-    named = named.select("doc_id", "n_shingles", F.coalesce("component", "key").alias("group"))
+    named = named.select("doc_id", "text_hash", "n_shingles", F.coalesce("component", "key").alias("group"))
     names = named.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     out = named.join(names, "group", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return out.select("doc_id", "n_shingles", component.alias("component_id"))
+    return out.select("doc_id", "text_hash", "n_shingles", "group", component.alias("component_id"))
 
 
 def _selective(signed: DataFrame) -> DataFrame:
@@ -323,14 +330,19 @@ def _compare(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: in
 
 
 def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
-    """The documents without near copies: of each group, the row or rows with the smallest doc_id.
+    """The documents without near copies: of each group, the one with the smallest doc_id.
 
-    Repeated rows stay once. Rows without doc_id stay. Columns stay as they are.
+    A document without doc_id stays only where no other of its group has one; of several
+    texts with the smallest doc_id, one stays. Documents without words stay. Rows equal in
+    doc_id and text stay once. Columns stay as they are.
     """
-    groups = similar_documents(docs, **options)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct()
-    rest = docs.where("doc_id is null")
-    return docs.join(kept, F.col("doc_id") == F.col("_id"), "left_semi").dropDuplicates(["doc_id"]).unionByName(rest)
+    groups = stored(similar_groups(docs, **options), "near-copies")
+    wordless = groups.where("n_shingles = 0").select("doc_id", "text_hash")
+    named = groups.where("n_shingles > 0 and doc_id <=> component_id")
+    kept = named.groupBy("group").agg(F.first("doc_id").alias("doc_id"), F.min("text_hash").alias("text_hash"))
+    kept = kept.select("doc_id", "text_hash").union(wordless)
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
+    return restored(identified(docs).join(kept, same, "left_semi").dropDuplicates(["id", "hash"]), docs)
 
 
 def link_all_documents(spark, folder: str) -> DataFrame:

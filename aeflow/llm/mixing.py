@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeflow.llm.common import running_total, seeded_place, stored, table, word_count
+from aeflow.llm.common import identified, restored, running_total, seeded_place, stored, table, text_hash, word_count
 
 # Words of one block: the unit in which the mix is shared out.
 BLOCK_WORDS = 32
@@ -70,29 +70,39 @@ def mix_sources(docs: DataFrame, shards: int = 16, block_words: int = BLOCK_WORD
     """How many words of each document the mix takes.
 
     Returns doc_id, size (words), source, source_size, target (words wanted of the
-    source) and taken (words taken, repeats counted). Each source's documents form a
-    stream in seeded order, cut into blocks of equal words; the source's quota of blocks
-    is taken from its start, again from the start when the stream ends. So a document is
-    taken whole up to three times, and at most one document of a source in part.
+    source), taken (words taken, repeats counted), parts (the words that each shard takes,
+    as a list of shard and words) and text_hash. Each source's documents form a stream in
+    seeded order, cut into blocks of equal words. Shard after shard takes its quota of
+    blocks from where the one before it ended, again from the start when the stream ends.
+    So a document is taken whole up to three times, and at most one document of a source
+    in part.
 
     Null sources count as one source, the last; null or empty texts have size 0 and give
     nothing; an empty table gives an empty result. Other columns are ignored.
     """
     key = F.when(F.col("source").isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), F.col("source")))
-    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("source_key"))
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("source_key"), text_hash(F.col("text")).alias("text_hash"))
     rows = stored(rows, "mix-sizes")
     targets = source_targets(rows.groupBy("source_key").agg(F.sum("size").alias("source_size")))
-    blocks = shard_quotas(targets, shards, block_words).groupBy("source_key").agg(F.sum("blocks").alias("blocks"))
-    wanted = targets.join(blocks, "source_key", "left").withColumn(
-        "words", F.least(F.coalesce("blocks", F.lit(0)) * block_words, F.col("source_size") * MAX_REPEATS)
-    )
-    whole = F.when(F.col("source_size") > 0, F.expr("words div source_size")).otherwise(F.lit(0))
-    wanted = wanted.withColumn("rounds", whole).withColumn("rest", F.col("words") - F.col("rounds") * F.col("source_size"))
-    rows = rows.withColumn("place", seeded_place(seed, "doc_id"))
-    rows = running_total(rows, ["source_key"], F.col("place"), [F.col("place"), F.col("doc_id"), F.col("size")], "size", "start")
-    part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("start")))
-    return rows.join(wanted, "source_key").select(
-        "doc_id", "size", "source", "source_size", "target", (F.col("rounds") * F.col("size") + part).cast("long").alias("taken")
+    quotas = shard_quotas(targets, shards, block_words)
+    so_far = F.sum("blocks").over(Window.partitionBy("source_key").orderBy("shard")) * block_words
+    ends = quotas.select("source_key", F.struct("shard", so_far.alias("words")).alias("end"))
+    ends = ends.groupBy("source_key").agg(F.sort_array(F.collect_list("end")).alias("ends"))
+    wanted = targets.join(ends, "source_key", "left")
+    rows = rows.withColumn("place", seeded_place(seed, "doc_id", "text_hash"))
+    rows = running_total(rows, ["source_key"], F.col("place"), [F.col("place"), F.col("doc_id"), F.col("text_hash")], "size", "start")
+
+    def words_before(end: Column) -> Column:
+        """Words of the document among the stream's first ``end``, repeats counted."""
+        first = [F.col("start") + F.col("source_size") * k for k in range(MAX_REPEATS)]
+        return sum(F.greatest(F.lit(0), F.least(F.col("size"), end - x)) for x in first)
+
+    reached = F.transform("ends", lambda x: F.struct(x["shard"].alias("shard"), words_before(x["words"]).alias("words")))
+    rows = rows.join(wanted, "source_key").withColumn("reached", F.coalesce(reached, F.array().cast("array<struct<shard:int,words:bigint>>")))
+    gained = F.transform("reached", lambda x, k: F.struct(x["shard"].alias("shard"), (x["words"] - F.coalesce(F.get("reached", k - 1)["words"], F.lit(0))).alias("words")))
+    taken = F.coalesce(F.try_element_at("reached", F.lit(-1))["words"], F.lit(0)).cast("long")
+    return rows.select(
+        "doc_id", "size", "source", "source_size", "target", taken.alias("taken"), F.filter(gained, lambda x: x["words"] > 0).alias("parts"), "text_hash"
     )
 
 
@@ -100,16 +110,15 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix: each row of ``docs`` as often as its words are taken.
 
     The one document of a source that is taken in part comes whole if half of it or more
-    is taken. Documents without words carry no weight in the mix and stay once. Rows that
-    share a doc_id are treated alike. Columns stay as they are.
+    is taken. Documents without words carry no weight in the mix and stay once. Rows equal
+    in doc_id and text are treated alike. Columns stay as they are.
     """
     times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(F.lit(1)).cast("int")
-    copies = mix_sources(docs, **options).groupBy("doc_id").agg(F.max(times).alias("_times"))
-    kept = docs.alias("d").join(copies.alias("c").withColumnRenamed("doc_id", "_id"), F.col("d.doc_id").eqNullSafe(F.col("_id")))
-    kept = kept.where("_times > 0").withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    return kept.select("d.*")
+    copies = mix_sources(docs, **options).groupBy(F.col("doc_id").cast("long").alias("doc_id"), "text_hash").agg(F.max(times).alias("times"))
+    kept = identified(docs).join(copies.where("times > 0"), F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
+    return restored(kept.withColumn("n", F.explode(F.sequence(F.lit(1), F.col("times")))), docs)
 
 
 def mix_all_documents(spark, folder: str) -> DataFrame:
     """The mix over the whole documents table."""
-    return mix_sources(table(spark, folder, "documents")).drop("source")
+    return mix_sources(table(spark, folder, "documents")).drop("source", "parts", "text_hash")

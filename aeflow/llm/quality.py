@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeflow.llm.common import WORD, stored, table
+from aeflow.llm.common import WORD, identified, restored, stored, table, text_hash
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -75,7 +75,8 @@ def document_statistics(docs: DataFrame) -> DataFrame:
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
         F.transform(lines, lambda x: F.struct(line_hash(x).alias("line"), F.regexp_count(x, F.lit(WORD)).alias("words"))).alias("lines"),
-        F.xxhash64("text").alias("text_hash"),
+        text_hash(F.col("text")).alias("text_hash"),
+        F.coalesce(F.col("doc_id").cast("long"), text_hash(F.col("text"))).alias("rank"),
     )
     return stored(rows, "document-statistics")
 
@@ -84,12 +85,12 @@ def boilerplate_lines(statistics: DataFrame, max_documents: int = MAX_LINE_DOCUM
     """Lines that more than ``max_documents`` documents of a host share: host, line, first.
 
     Exact copies of a document count as one, so that they don't make its own lines look
-    like boilerplate. ``first`` is the row of the first document with the line; it keeps
-    the line, so no text is lost altogether.
+    like boilerplate. ``first`` is the smallest doc_id with the line; that document keeps
+    the line, so no text is lost altogether. Documents without an id count by their hash.
     """
     lines = F.array_distinct(F.transform("lines", lambda x: x["line"]))
-    rows = statistics.select("row", "host", "text_hash", F.explode(lines).alias("line"))
-    by_text = rows.groupBy("host", "line", "text_hash").agg(F.min("row").alias("first"))
+    rows = statistics.select("rank", "host", "text_hash", F.explode(lines).alias("line"))
+    by_text = rows.groupBy("host", "line", "text_hash").agg(F.min("rank").alias("first"))
     counts = by_text.groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("first").alias("first"))
     return counts.where(F.col("documents") > max_documents).select("host", "line", "first")
 
@@ -103,42 +104,39 @@ def judge_documents(
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed (too short or too repetitive), n_removed_words (in boilerplate lines),
-    removed_lines (their hashes) and kept: false if base_failed, or if removing
+    removed_lines (their hashes), text_hash and kept: false if base_failed, or if removing
     boilerplate leaves less than ``min_left_percent`` of the words.
 
     Null texts count as empty and fail; null sources are one host; rows with the same or
-    no doc_id are judged one by one; other columns are ignored.
+    no doc_id are judged one by one; other columns are ignored. An empty table gives no rows.
     """
     statistics = document_statistics(docs)
-    lines = statistics.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.line", "l.words")
-    removed = lines.join(boilerplate_lines(statistics, max_line_documents), ["host", "line"]).where("row != first")
+    lines = statistics.select("row", "rank", "host", F.explode("lines").alias("l")).select("row", "rank", "host", "l.line", "l.words")
+    removed = lines.join(boilerplate_lines(statistics, max_line_documents), ["host", "line"]).where("rank != first")
     removed = removed.groupBy("row").agg(F.sum("words").alias("removed"), F.collect_set("line").alias("removed_lines"))
-    df = statistics.drop("lines", "text_hash").join(removed, "row", "left")
+    df = statistics.drop("lines").join(removed, "row", "left")
     n_removed = F.coalesce("removed", F.lit(0)).cast("long")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     left = 100 * (F.col("n_words") - n_removed) >= min_left_percent * F.col("n_words")
     return df.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & left).alias("kept"), n_removed.alias("n_removed_words"), "removed_lines",
+        failed.alias("base_failed"), (~failed & left).alias("kept"), n_removed.alias("n_removed_words"), "removed_lines", "text_hash",
     )
 
 
 def good_documents(docs: DataFrame, **limits) -> DataFrame:
     """The documents that pass, without their boilerplate lines; columns stay as they are.
 
-    Rows that share a doc_id stay if one of them passes. A column n_chars, if there is
-    one, follows the text.
+    Rows equal in doc_id and text stay if one of them passes. A column n_chars, if there
+    is one, follows the text.
     """
-    verdict = judge_documents(docs, **limits).where("kept").groupBy(F.col("doc_id").alias("_id"))
-    verdict = verdict.agg(F.array_distinct(F.flatten(F.collect_list("removed_lines"))).alias("_lines"))
-    df = docs.join(verdict, F.col("doc_id").eqNullSafe(F.col("_id")))
-    rest = F.filter(F.split("text", "\n", -1), lambda x: ~F.array_contains("_lines", line_hash(x)))
-    df = df.withColumn("text", F.when(F.size("_lines") > 0, F.array_join(rest, "\n")).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        df = df.withColumn("n_chars", F.when(F.size("_lines") > 0, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return df.select(*docs.columns)
+    verdict = judge_documents(docs, **limits).where("kept").groupBy(F.col("doc_id").cast("long").alias("kept_id"), "text_hash")
+    verdict = verdict.agg(F.array_distinct(F.flatten(F.collect_set("removed_lines"))).alias("lines"))
+    df = identified(docs).join(verdict, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("text_hash")))
+    rest = F.filter(F.split("row.text", "\n", -1), lambda x: ~F.array_contains("lines", line_hash(x)))
+    return restored(df, docs, F.when(F.size("lines") > 0, F.array_join(rest, "\n")))
 
 
 def judge_all_documents(spark, folder: str) -> DataFrame:
     """Statistics and verdict for the whole documents table."""
-    return judge_documents(table(spark, folder, "documents")).drop("removed_lines")
+    return judge_documents(table(spark, folder, "documents")).drop("removed_lines", "text_hash")

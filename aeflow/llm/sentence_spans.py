@@ -118,7 +118,7 @@ def repeated_sentences(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "text_crc32", "first")
     repeated = found.groupBy("span").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept != last").select("span", "kept")
     later = found.join(repeated, "span").where(place != F.col("kept"))
-    return later.groupBy("doc_id", "text_crc32").agg(F.collect_list(F.struct("first", "n")).alias("covered"))
+    return later.groupBy("doc_id", "text_crc32").agg(F.collect_set(F.struct("first", "n")).alias("covered"))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:

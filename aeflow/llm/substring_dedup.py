@@ -7,10 +7,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeflow.llm.common import stored, table
+from aeflow.llm.common import identified, restored, stored, table, text_hash
 from aeflow.llm.shingles import PRIME, mix
 from aeflow.llm.suffixes import MAX_BYTES, repeated_starts
 
@@ -85,18 +85,24 @@ def _find_repeats(rows: list[tuple[int, int, bytes, int]], length: int) -> pa.Re
     return pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*out), REPEATS)] if out else [pa.array([], t.type) for t in REPEATS], schema=REPEATS)
 
 
-PIECES = pa.schema([("doc_id", pa.int64()), ("crc", pa.int64()), ("key", pa.int64()), ("whole", pa.int64()), ("start", pa.int32()), ("strings", pa.int32())])
+PIECES = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("key", pa.int64()), ("whole", pa.int64()), ("start", pa.int32()), ("strings", pa.int32())])
 REPEATS = pa.schema([("key", pa.int64()), ("whole", pa.int64()), ("first", pa.int32()), ("n", pa.int32())])
 CUT = pa.schema([("key", pa.int64()), ("whole", pa.int64()), ("copies", pa.int64()), ("popular", pa.bool_()), ("data", pa.binary())])
-RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
+RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary()), ("text_key", pa.int64())])
 ddl = lambda schema: ", ".join(f"{f.name} {({'int64': 'long', 'int32': 'int', 'bool': 'boolean'}).get(str(f.type), str(f.type))}" for f in schema)
 
 
+def _text_key(text: Column, doc_id: Column) -> Column:
+    """Tells texts of one doc_id apart; odd where there is no doc_id."""
+    return text_hash(text).bitwiseAND(F.lit(-2)).bitwiseOR(doc_id.isNull().cast("long"))
+
+
 def remove_repeated_strings(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     """Each text without the bytes of any ``length``-byte string that also starts elsewhere.
 
-    Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept (the other
-    bytes, joined; they may split a character). Strings are judged on the whole input, the
+    Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept (the other
+    bytes, joined; they may split a character) and text_key, which tells texts of one doc_id
+    apart. An empty table gives no rows. Strings are judged on the whole input, the
     same text included, and never cross texts. Null texts count as empty, and texts shorter
     than ``length`` stay whole. Repeated rows are copies of each other. Other columns are
     ignored.
@@ -108,7 +114,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = MIN_BYTES) -> DataFra
     no group is gathered for all its copies.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), (F.crc32(text) * 2 + F.col("doc_id").isNull().cast("int")).alias("crc"), text.alias("data"))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), _text_key(F.col("text"), F.col("doc_id")).alias("text_key"), text.alias("data"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,14 +132,14 @@ def remove_repeated_strings(docs: DataFrame, length: int = MIN_BYTES) -> DataFra
     pieces = texts.mapInArrow(cut, ddl(PIECES))
     shared = pieces.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     pieces = stored(pieces.join(shared, "key"), "shared-pieces")
-    different = pieces.groupBy("key", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "crc", "start", "strings")).alias("at"))
+    different = pieces.groupBy("key", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_key", "start", "strings")).alias("at"))
     different = stored(different, "different-pieces")
     # Copies repeat each other as they are. A piece without copies is compared with the others of its key.
     copied = different.where("copies > 1").select("key", "whole", F.lit(0).alias("first"), F.col("at.strings").alias("n"))
     groups = different.groupBy("key").agg(F.count("*").alias("n"), F.min("copies").alias("fewest")).where("n > 1 and fewest = 1")
     groups = groups.select("key", (F.col("n") > POPULAR_PIECES).alias("popular"))
-    wanted = different.join(groups, "key").select("at.doc_id", "at.crc", F.struct("key", "whole", "copies", "popular", "at.start", "at.strings").alias("piece"))
-    wanted = wanted.groupBy("doc_id", "crc").agg(F.collect_list("piece").alias("pieces"))
+    wanted = different.join(groups, "key").select("at.doc_id", "at.text_key", F.struct("key", "whole", "copies", "popular", "at.start", "at.strings").alias("piece"))
+    wanted = wanted.groupBy("doc_id", "text_key").agg(F.collect_list("piece").alias("pieces"))
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +150,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = MIN_BYTES) -> DataFra
                 yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*found), CUT)], schema=CUT)
 
     # Rows with equal doc_id and text are one text here; any of them will do.
-    bytes_of = texts.join(wanted, ["doc_id", "crc"]).select("data", "pieces").mapInArrow(take, ddl(CUT))
+    bytes_of = texts.join(wanted, ["doc_id", "text_key"]).select("data", "pieces").mapInArrow(take, ddl(CUT))
     bytes_of = stored(bytes_of, "piece-bytes")
 
     def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,14 +185,14 @@ def remove_repeated_strings(docs: DataFrame, length: int = MIN_BYTES) -> DataFra
     runs = firsts.select("key", "whole", F.inline(F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("first"), (b - a + 1).alias("n")))))
     repeats = repeats.union(runs).union(copied)
 
-    spans = pieces.join(repeats, ["key", "whole"]).select("doc_id", "crc", F.struct((F.col("start") + F.col("first")).alias("start"), "n").alias("span"))
-    spans = spans.groupBy("doc_id", "crc").agg(F.collect_set("span").alias("spans"))
+    spans = pieces.join(repeats, ["key", "whole"]).select("doc_id", "text_key", F.struct((F.col("start") + F.col("first")).alias("start"), "n").alias("span"))
+    spans = spans.groupBy("doc_id", "text_key").agg(F.collect_set("span").alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 256):
                 found = []
-                for doc_id, data, spans in zip(*(c.to_pylist() for c in batch.slice(start, 256).columns)):
+                for doc_id, data, spans, text_key in zip(*(c.to_pylist() for c in batch.slice(start, 256).columns)):
                     kept, at, n_spans = [], 0, 0
                     for first, n in sorted((s["start"], s["n"]) for s in spans or ()):
                         if first > at or not n_spans:
@@ -194,29 +200,28 @@ def remove_repeated_strings(docs: DataFrame, length: int = MIN_BYTES) -> DataFra
                             n_spans += 1
                         at = max(at, first + n + length - 1)
                     rest = b"".join([*kept, data[at:]])
-                    found.append((doc_id, len(data), len(data) - len(rest), n_spans, rest))
+                    found.append((doc_id, len(data), len(data) - len(rest), n_spans, rest, text_key))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*found), RESULT)], schema=RESULT)
 
-    out = texts.join(spans, ["doc_id", "crc"], "left")
-    doc_id = F.when(F.col("crc") % 2 == 0, F.col("doc_id")).alias("doc_id")
-    return out.select(doc_id, "data", "spans").mapInArrow(remove, ddl(RESULT))
+    out = texts.join(spans, ["doc_id", "text_key"], "left")
+    doc_id = F.when(F.col("text_key") % 2 == 0, F.col("doc_id")).alias("doc_id")
+    return out.select(doc_id, "data", "spans", "text_key").mapInArrow(remove, ddl(RESULT))
 
 
 def without_repeated_strings(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     """The documents with what is left of their texts; those with nothing left go.
 
     Characters that removal splits are dropped. A column n_chars, if there is one, follows
-    the text. Rows without doc_id keep their texts.
+    the text.
     """
-    changed = remove_repeated_strings(docs, length).where("n_removed > 0 and doc_id is not null")
+    changed = remove_repeated_strings(docs, length).where("n_removed > 0")
     rest = F.try_validate_utf8(F.col("kept").cast("string"))
-    rest = F.coalesce(rest, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
-    changed = changed.groupBy(F.col("doc_id").alias("_id")).agg(F.min(rest).alias("_rest"))
-    df = docs.join(changed, F.col("doc_id") == F.col("_id"), "left").withColumn("text", F.coalesce("_rest", "text"))
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        df = df.withColumn("n_chars", F.when(F.col("_id").isNotNull(), F.char_length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return df.where("_id is null or text != ''").select(*docs.columns)
+    rest = F.coalesce(rest, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))
+    # Rows with equal doc_id and text lose the same strings.
+    changed = changed.groupBy("doc_id", "text_key").agg(F.min(rest).alias("rest"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (_text_key(F.col("row.text"), F.col("id")) == F.col("text_key"))
+    df = identified(docs).join(changed, same, "left").where("rest is null or rest != ''")
+    return restored(df, docs, F.col("rest"))
 
 
 def dedup_all_documents(spark, folder: str) -> DataFrame:

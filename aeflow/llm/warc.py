@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,11 +19,13 @@ from aeflow.llm.common import table
 from aeflow.session import new_run_dir
 
 END = b"\r\n\r\n"
-# Longer record blocks are continued in further records; with the records of a file
-# this bounds what a reader holds in memory.
-SEGMENT_BYTES = 64 * 1024
+# Longer record blocks are continued in further records, so that no record is large.
+SEGMENT_BYTES = 4 * 1024
 RECORDS_PER_FILE = 4096
 CHUNK_BYTES = 16 * 1024
+# A gzip member without content. It stands between records, where Spark's text writer puts a line end.
+EMPTY_MEMBER = gzip.compress(b"", mtime=0)
+READ_BYTES = 8 * 1024
 
 RECORD_TYPE = pa.schema([("record", pa.binary())])
 PART_TYPE = pa.schema([
@@ -67,19 +71,22 @@ def _header(fields: list[tuple[str, object]]) -> bytes:
     return ("WARC/1.1\r\n" + "".join(f"{k}: {clean(v)}\r\n" for k, v in fields if v is not None) + "\r\n").encode()
 
 
-def page_records(number: int, page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> Iterator[bytes]:
+def page_records(number: int, page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, refers_to_url: str | None, date: str) -> Iterator[bytes]:
     """The records of one page: a revisit, or a response in as many segments as its block needs."""
     name = lambda n, k: f"<urn:uuid:{uuid.UUID(int=(n << 32) | k)}>"
-    first = [("WARC-Record-ID", name(number, 0)), ("WARC-Target-URI", url), ("Page-ID", page_id), ("WARC-Payload-Digest", f"sha1:{payload_digest(payload)}")]
+    first = [("WARC-Record-ID", name(number, 0)), ("WARC-Date", date), ("WARC-Target-URI", url), ("Page-ID", page_id), ("WARC-Payload-Digest", f"sha1:{payload_digest(payload)}")]
     if refers_to is not None:
         block = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(payload)
         profile = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-        yield _header([("WARC-Type", "revisit"), *first, ("WARC-Profile", profile), ("Refers-To-Page-ID", refers_to), ("Content-Length", len(block))]) + block
+        original = [("WARC-Refers-To-Target-URI", refers_to_url), ("WARC-Refers-To-Date", date), ("Refers-To-Page-ID", refers_to)]
+        yield _header([("WARC-Type", "revisit"), *first, ("WARC-Profile", profile), *original, ("Content-Length", len(block))]) + block
         return
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked(payload)
     parts = [block[i : i + SEGMENT_BYTES] for i in range(0, len(block), SEGMENT_BYTES)]
     for k, part in enumerate(parts):
-        fields = [("WARC-Type", "response"), *first] if k == 0 else [("WARC-Type", "continuation"), ("WARC-Record-ID", name(number, k)), ("WARC-Segment-Origin-ID", name(number, 0))]
+        fields = [("WARC-Type", "response"), *first] if k == 0 else [
+            ("WARC-Type", "continuation"), ("WARC-Record-ID", name(number, k)), ("WARC-Date", date), ("WARC-Target-URI", url), ("WARC-Segment-Origin-ID", name(number, 0))
+        ]
         if len(parts) > 1:
             fields += [("WARC-Segment-Number", k + 1)]
         if len(parts) > 1 and k == len(parts) - 1:
@@ -87,33 +94,54 @@ def page_records(number: int, page_id: int | None, url: str | None, payload: byt
         yield _header([*fields, ("Content-Length", len(part))]) + part
 
 
-def write_archives(pages: DataFrame, folder: str) -> None:
-    """Write pages (page_id, url, html) as gzip-compressed WARC files into a new folder.
+def write_archives(pages: DataFrame, folder: str, date: dt.datetime | None = None) -> None:
+    """Write pages (page_id, url, html) as WARC files into a new folder.
+
+    Each record is a gzip member of its own, so readers can start at any record. ``date``
+    is when the pages were fetched, in UTC; now if not given.
 
     Of pages with equal payloads, the one with the smallest page_id becomes the response
     and the others revisit it. Null html is an empty payload. Pages without an id are
-    responses unless another page with the same payload has one.
+    responses unless another page with the same payload has one. Rows that repeat the
+    smallest page_id are responses too. A revisit names its original by address and date.
 
-    Records go through Spark's text writer, whose line end is a record's end; so files
-    appear only when their task succeeds, on any file system that Spark can write.
+    Records go through Spark's text writer, so files appear only when their task succeeds,
+    on any file system that Spark can write.
     """
+    stamp = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     pages = pages.withColumn("digest", F.sha1("payload"))
-    groups = pages.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
-    groups = groups.where("n > 1").select("digest", "original")
+    groups = pages.groupBy("digest").agg(F.min("page_id").alias("original"), F.min_by("url", "page_id").alias("original_url"), F.count("*").alias("n"))
+    groups = groups.where("n > 1").select("digest", "original", "original_url")
     pages = pages.join(groups, "digest", "left").select(
         F.monotonically_increasing_id().alias("number"), "page_id", "url", "payload",
         F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original")).alias("refers_to"),
+        F.col("original_url").alias("refers_to_url"),
     )
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 256):
                 rows = batch.slice(start, 256).to_pylist()
-                yield pa.RecordBatch.from_pydict({"record": [r for row in rows for r in page_records(**row)]}, RECORD_TYPE)
+                yield pa.RecordBatch.from_pydict({"record": [gzip.compress(r + END, 6, mtime=0) for row in rows for r in page_records(**row, date=stamp)]}, RECORD_TYPE)
 
     lines = pages.mapInArrow(records, "record binary").select(F.col("record").cast("string"))
-    lines.write.option("lineSep", END.decode()).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder, compression="gzip")
+    between = {"encoding": "ISO-8859-1", "lineSep": EMPTY_MEMBER.decode("latin-1")}
+    lines.write.options(maxRecordsPerFile=RECORDS_PER_FILE, **between).text(folder, compression="none")
+
+
+def gzip_members(data: bytes) -> Iterator[bytes]:
+    """The content of each gzip member of a file, one at a time."""
+    view, at = memoryview(data), 0
+    while at < len(view):
+        member, parts = zlib.decompressobj(31), []
+        while not member.eof:
+            some = view[at : at + READ_BYTES]
+            if not some:
+                raise ValueError("the file ends inside a record")
+            parts.append(member.decompress(some))
+            at += len(some) - len(member.unused_data)
+        yield b"".join(parts)
 
 
 def parse_archive(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -161,7 +189,7 @@ def read_archives(spark, folder: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 rows = []
-                for f, block in parse_archive(gzip.decompress(content.as_py())):
+                for f, block in (r for member in gzip_members(content.as_py()) for r in parse_archive(member)):
                     rows.append({
                         "origin": f.get("warc-segment-origin-id", f["warc-record-id"]), "segment": number(f.get("warc-segment-number")),
                         "total": number(f.get("warc-segment-total-length")), "kind": f["warc-type"], "page_id": number(f.get("page-id")),
