@@ -3,6 +3,8 @@
 from aeflow.functions.timefn import (
     date_key,
     day_band,
+    hour_ceil,
+    hour_floor,
     micros_since_epoch,
     minute_boundaries,
     month_start,
@@ -16,6 +18,8 @@ from aeflow.functions.periods import parse_period, period_shape_ok
 __all__ = [
     "date_key",
     "day_band",
+    "hour_ceil",
+    "hour_floor",
     "micros_since_epoch",
     "minute_boundaries",
     "month_start",

@@ -78,3 +78,14 @@ def day_band(hour) -> Column:
     for name, first in reversed(DAY_BANDS):
         expr = F.when(h >= first, F.lit(name)) if expr is None else expr.when(h >= first, F.lit(name))
     return expr
+
+
+def hour_floor(time: Column) -> Column:
+    """The start of the clock hour that a zoneless time lies in."""
+    return F.timestamp_add("MICROSECOND", -F.pmod(micros_since_epoch(time), F.lit(3_600_000_000)), time)
+
+
+def hour_ceil(time: Column) -> Column:
+    """The first start of a clock hour at or after a zoneless time."""
+    start = hour_floor(time)
+    return F.when(start == time, start).otherwise(F.timestamp_add("HOUR", F.lit(1), start))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeflow import schemas
-from aeflow.functions import micros_since_epoch, month_start, norm_code
+from aeflow.functions import hour_ceil, hour_floor, micros_since_epoch, month_start, norm_code
 from aeflow.operators.sequences import running_sums, with_previous
 
 _HOUR_US = 3_600_000_000
@@ -157,15 +157,6 @@ def reattendance(journeys: DataFrame, within_hours: int = 168) -> DataFrame:
     return g.select("period", "journeys", "reattendances", (F.col("reattendances") / F.col("journeys")).alias("rate"), "patients")
 
 
-def _hour_floor(ts: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", -F.pmod(micros_since_epoch(ts), F.lit(_HOUR_US)), ts)
-
-
-def _hour_ceil(ts: Column) -> Column:
-    f = _hour_floor(ts)
-    return F.when(f == ts, f).otherwise(F.timestamp_add("HOUR", F.lit(1), f))
-
-
 def hours_of_years(spark, years: DataFrame) -> DataFrame:
     """Every clock hour of every whole year between the smallest and largest ``year``."""
     b = years.agg(F.min("year").alias("y0"), F.max("year").alias("y1")).where(F.col("y0").isNotNull())
@@ -184,10 +175,10 @@ def department_census_by_hour(spark, journeys: DataFrame) -> DataFrame:
     grid = hours_of_years(spark, journeys.select(F.year("arrival_ts").alias("year")))
     stays = journeys.where(F.col("discharge_ts").isNotNull() & (F.col("discharge_ts") > F.col("arrival_ts")))
     deltas = stays.select(F.explode(F.array(
-        F.struct(_hour_ceil(F.col("arrival_ts")).alias("h"), F.lit(1).alias("d")),
-        F.struct(_hour_ceil(F.col("discharge_ts")).alias("h"), F.lit(-1).alias("d")),
+        F.struct(hour_ceil(F.col("arrival_ts")).alias("h"), F.lit(1).alias("d")),
+        F.struct(hour_ceil(F.col("discharge_ts")).alias("h"), F.lit(-1).alias("d")),
     )).alias("_e")).groupBy(F.col("_e.h").alias("h")).agg(F.sum("_e.d").alias("d"))
-    arrivals = journeys.groupBy(_hour_floor(F.col("arrival_ts")).alias("hour_start")).agg(F.count(F.lit(1)).alias("arrivals"))
+    arrivals = journeys.groupBy(hour_floor(F.col("arrival_ts")).alias("hour_start")).agg(F.count(F.lit(1)).alias("arrivals"))
     events = grid.select(F.col("hour_start").alias("h"), F.lit(0).cast("long").alias("d")).unionByName(deltas.select("h", F.col("d").cast("long")))
     events = events.groupBy("h").agg(F.sum("d").alias("d"))
     running = events.withColumn("present", F.sum("d").over(Window.orderBy("h").rowsBetween(Window.unboundedPreceding, 0)))
@@ -272,3 +263,24 @@ def audit_sample(journeys: DataFrame, seed: int, fraction: float = 0.01) -> Data
     h = F.xxhash64(F.lit(seed), F.col("journey_key"))
     u = F.pmod(h, F.lit(1 << 52)) / float(1 << 52)
     return journeys.where(u < fraction).select("journey_key", "arrival_ts", "discharge_reason", "mins_total", "breached_4h")
+
+
+def patient_flow(journeys: DataFrame) -> DataFrame:
+    """Which recorded stage follows which: journeys, share of those with the first stage, breaches, median minutes.
+
+    A journey's recorded stages are put in order of time; those with equal times keep the
+    order of :data:`schemas.EVENT_TIMES`. Its last stage leads to ``end``. Times between
+    stages are counted by the second first, so the exact median runs over distinct values.
+    """
+    stages = F.array(*[F.struct(F.col(c).alias("at"), F.lit(k).alias("k"), F.lit(c.removesuffix("_ts")).alias("stage")) for k, c in enumerate(schemas.EVENT_TIMES)])
+    path = F.array_sort(F.filter(stages, lambda x: x["at"].isNotNull()))
+    steps = F.transform("path", lambda x, i: F.struct(x.alias("a"), F.get("path", i + 1).alias("b")))
+    rows = journeys.select("breached_4h", path.alias("path")).select("breached_4h", F.inline(steps))
+    micros = micros_since_epoch(F.col("b.at")) - micros_since_epoch(F.col("a.at"))
+    counts = rows.groupBy(F.col("a.stage").alias("from_stage"), F.coalesce("b.stage", F.lit("end")).alias("to_stage"), micros.alias("micros"))
+    counts = counts.agg(F.count("*").alias("n"), F.sum("breached_4h").alias("breaches"))
+    flow = counts.groupBy("from_stage", "to_stage").agg(
+        F.sum("n").alias("journeys"), F.sum("breaches").alias("breaches"), F.percentile(F.col("micros") / 60_000_000, 0.5, F.col("n")).alias("median_mins")
+    )
+    share = F.col("journeys") / F.sum("journeys").over(Window.partitionBy("from_stage"))
+    return flow.select("from_stage", "to_stage", "journeys", share.alias("share"), "breaches", "median_mins")

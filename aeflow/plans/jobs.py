@@ -19,6 +19,7 @@ from aeflow import schemas
 from aeflow.operators import (
     census_analytics,
     models,
+    own_return,
     profile,
     dimensions,
     facts,
@@ -493,6 +494,32 @@ def ed_hourly_census(spark: SparkSession, source_dir: str) -> DataFrame:
     return journey_analytics.department_census_by_hour(spark, clean_journeys_frame(spark, source_dir))
 
 
+def patient_flow_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    return journey_analytics.patient_flow(clean_journeys_frame(spark, source_dir))
+
+
+def ward_census_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return census_analytics.ward_census_gaps(raw.read_census(spark, source_dir))
+
+
+def bed_demand_vs_free_beds(spark: SparkSession, source_dir: str, year: int = 2025) -> DataFrame:
+    return census_analytics.bed_demand_vs_free_beds(clean_journeys_frame(spark, source_dir), raw.read_census(spark, source_dir), year)
+
+
+def own_monthly_return(
+    spark: SparkSession,
+    source_dir: str,
+    folder: str | None = None,
+    org_code: str = "OWN",
+    org_name: str = "OWN DEPARTMENT",
+    parent_org: str = "OWN REGION",
+) -> DataFrame:
+    """The department's counts per month, also written as one provider file each into ``folder``."""
+    months = own_return.monthly_return(clean_journeys_frame(spark, source_dir))
+    own_return.write_return_files(months, folder or new_run_dir(spark, "own-return"), org_code, org_name, parent_org)
+    return months
+
+
 def long_stays_12h(spark: SparkSession, source_dir: str) -> DataFrame:
     return journey_analytics.long_stays(clean_journeys_frame(spark, source_dir))
 
