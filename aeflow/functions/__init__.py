@@ -11,7 +11,7 @@ from aeflow.functions.timefn import (
     round_to_second,
     time_key,
 )
-from aeflow.functions.text import lenient_int, norm_code, ward_from_location, is_reason
+from aeflow.functions.text import lenient_int, norm_code, ward_from_location, is_reason, whole_number
 from aeflow.functions.occupancy import occupancy_pct
 from aeflow.functions.periods import parse_period, period_shape_ok
 
@@ -29,6 +29,7 @@ __all__ = [
     "norm_code",
     "ward_from_location",
     "is_reason",
+    "whole_number",
     "occupancy_pct",
     "parse_period",
     "period_shape_ok",

@@ -29,9 +29,19 @@ def ward_from_location(location) -> Column:
 _SIGNED_DIGITS = r"^[+-]?[0-9]+$"
 
 
-def lenient_int(c) -> Column:
-    """Read a count leniently: the text without surrounding spaces when it is an optional
-    sign and digits within int range, else 0 (``''``, null, ``-``, ``n/a``, ``1,234``,
-    ``2147483648`` and ``1.5`` all give 0)."""
+_GROUPED_DIGITS = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+$"
+
+
+def whole_number(c, separators: bool = False) -> Column:
+    """The text without surrounding spaces as an int when it is an optional sign and digits
+    within int range, else null. With ``separators``, ``1,234`` is read too."""
     t = F.trim(_col(c))
-    return F.coalesce(F.when(t.rlike(_SIGNED_DIGITS), t.try_cast("int")), F.lit(0))
+    if separators:
+        t = F.when(t.rlike(_GROUPED_DIGITS), F.replace(t, F.lit(","), F.lit(""))).otherwise(t)
+    return F.when(t.rlike(_SIGNED_DIGITS), t.try_cast("int"))
+
+
+def lenient_int(c) -> Column:
+    """Read a count leniently: :func:`whole_number`, or 0 (``''``, null, ``-``, ``n/a``,
+    ``1,234``, ``2147483648`` and ``1.5`` all give 0)."""
+    return F.coalesce(whole_number(c), F.lit(0))

@@ -111,6 +111,19 @@ def four_hour_performance(months: DataFrame) -> DataFrame:
     return g.withColumn("pct_within_4h", _pct_within(F.col("attendances"), F.col("over_4h")))
 
 
+def performance_by_group(performance: DataFrame, groups: DataFrame) -> DataFrame:
+    """Four-hour performance per peer group and period, with the codes of the organisations it covers.
+
+    Organisations without a group form the group null.
+    """
+    g = performance.join(groups.select("org_code", "peer_group"), "org_code", "left").groupBy("peer_group", "period").agg(
+        F.sort_array(F.collect_set("org_code")).alias("org_codes"),
+        F.sum("attendances").alias("attendances"),
+        F.sum("over_4h").alias("over_4h"),
+    )
+    return g.withColumn("pct_within_4h", _pct_within(F.col("attendances"), F.col("over_4h")))
+
+
 def national_totals(months: DataFrame) -> DataFrame:
     """National monthly sums of the five counts, organisations reporting, and performance."""
     g = normalised_months(months).groupBy("period").agg(

@@ -9,8 +9,10 @@ same operators without writing.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,7 @@ from pyspark.sql import types as T
 from aeflow import schemas
 from aeflow.operators import (
     census_analytics,
+    deidentify,
     models,
     own_return,
     profile,
@@ -28,6 +31,7 @@ from aeflow.operators import (
     kpis,
     providers,
     quality,
+    return_repair,
     snapshot,
 )
 from aeflow.plans import journey_load, provider_load, refresh
@@ -270,6 +274,11 @@ def provider_returns_reconciliation(spark: SparkSession, source_dir: str) -> Dat
     return providers.reconciliation(parse_return_lines(raw.read_return_lines(spark, source_dir)))
 
 
+def repair_provider_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Provider lines with unreadable periods, codes and counts recovered where the files allow it."""
+    return return_repair.repaired_returns(parse_return_lines(raw.read_return_lines(spark, source_dir)))
+
+
 def organisation_name_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return providers.name_changes(provider_months_frame(spark, source_dir))
 
@@ -520,6 +529,32 @@ def own_monthly_return(
     return months
 
 
+def return_revisions(
+    spark: SparkSession, source_dir: str, first: dt.date = dt.date(2025, 2, 1), last: dt.date = dt.date(2026, 3, 1)
+) -> DataFrame:
+    """How the counts of each month's own return change from one month's first day to the next."""
+    return own_return.return_revisions(raw.read_visits(spark, source_dir), first, last)
+
+
+def deidentified_extract(
+    spark: SparkSession, source_dir: str, secret: bytes | None = None, k: int = 5, folder: str | None = None
+) -> DataFrame:
+    """Journeys for research outside the department, written as files into ``folder``.
+
+    ``secret`` makes the patient references: the same key gives the same ones again. It is
+    stored nowhere. Without one a random key is used, so nobody can link the references.
+    """
+    folder = folder or f"{new_run_dir(spark, 'extract')}/journeys"
+    rows = deidentify.with_traits(clean_journeys_frame(spark, source_dir), secret or secrets.token_bytes(32))
+    # Counted twice and then written; lost blocks are computed again.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        deidentify.shared_by_at_least(rows, k).write.parquet(folder)
+    finally:
+        rows.unpersist()
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def long_stays_12h(spark: SparkSession, source_dir: str) -> DataFrame:
     return journey_analytics.long_stays(clean_journeys_frame(spark, source_dir))
 
@@ -596,3 +631,11 @@ def provider_peer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     landing = parse_return_lines(raw.read_return_lines(spark, source_dir))
     kept = providers.clean_provider_months(landing, keep_source=True).select("file_name", "line_no")
     return models.peer_groups(models.provider_profiles(landing, kept))
+
+
+def breach_by_provider_peer_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four-hour performance per peer group and month; the groups are formed once and stored."""
+    groups = provider_peer_groups(spark, source_dir)
+    stored = warehouse(spark, "peer-groups").folder("control/peer_groups")
+    stored.replace(groups)
+    return providers.performance_by_group(provider_four_hour_performance(spark, source_dir), stored.read(groups.schema))

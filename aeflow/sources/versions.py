@@ -35,7 +35,14 @@ class VersionedFolder:
 
     def next(self) -> str:
         """A folder for a new version; numbers of versions that were never published are not used again."""
-        return f"{self.path}/version-{max(self._numbers(self.path, 'version-'), default=0) + 1:08d}"
+        used = [*self._numbers(self.path, "version-"), *self._numbers(f"{self.path}/_published", "")]
+        return f"{self.path}/version-{max(used, default=0) + 1:08d}"
+
+    def left_over(self) -> list[str]:
+        """Folders of versions that no reader is led to any more: replaced, carried on or never published."""
+        keep = self.current() if self.unapplied() else None
+        versions = [f"{self.path}/version-{n:08d}" for n in sorted(self._numbers(self.path, "version-"))]
+        return [v for v in versions if v != keep]
 
     def publish(self, version: str) -> None:
         """Make a completely written version the table.

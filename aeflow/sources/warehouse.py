@@ -11,7 +11,7 @@ import time
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +40,10 @@ DELIVERY = T.StructField("delivery", T.StringType(), True)
 # The line of a provider file that a row derives from.
 SOURCE_LINE = (T.StructField("file_name", T.StringType(), True), T.StructField("line_no", T.IntegerType(), True))
 
+# Patients who were erased, told by a hash so that the list does not name them.
+ERASED_PATIENTS = T.StructType([T.StructField("patient_hash", T.StringType())])
+ARRIVAL_SUFFIX = len("_yyyyMMddHHmmss")
+
 # The twelve tables of the three layers.
 TABLES: dict[str, TableSpec] = {
     s.name: s
@@ -103,6 +107,18 @@ TABLES: dict[str, TableSpec] = {
 SIDE_TABLES = ("gold.journey_summary", "silver.rejected_return_rows", "silver.visit_rejects", "gold.quality_report")
 
 
+def names_patients(table: str) -> bool:
+    """The table has patient ids, alone or within journey keys."""
+    return bool({"patient_id", "journey_key"} & set(TABLES[table].schema.names))
+
+
+def patient_hash(rows: DataFrame) -> Column:
+    """The hash under which a row's patient would be listed as erased."""
+    key = F.col("journey_key") if "journey_key" in rows.columns else F.lit(None)
+    patient = F.col("patient_id") if "patient_id" in rows.columns else F.substring(key, F.lit(1), F.length(key) - ARRIVAL_SUFFIX)
+    return F.sha2(patient, 256)
+
+
 class ValidationError(RuntimeError):
     """A staged table broke its key or not-null rule; the target was left unchanged."""
 
@@ -175,8 +191,16 @@ class Warehouse:
         """The stored table as its users see it, without tracking columns."""
         return self.read(table).select(*TABLES[table].schema.names)
 
+    def erased_patients(self) -> DataFrame:
+        return self.folder("control/erased_patients").read(ERASED_PATIENTS)
+
     # -- writing ------------------------------------------------------------------
 
+    def _without_erased(self, rows: DataFrame, table: str) -> DataFrame:
+        if not names_patients(table) or not self.exists("control/erased_patients"):
+            return rows
+        return rows.join(self.erased_patients(), patient_hash(rows) == F.col("patient_hash"), "left_anti")
+
     def _validate(self, rows: DataFrame, table: str) -> int:
         spec = TABLES[table]
         report = key_report(rows, spec.key, spec.required)
@@ -209,9 +233,10 @@ class Warehouse:
         which gets their number and may raise. When any of it fails the table is unchanged.
         Appends do not compare keys with the table: callers leave out what it holds. An
         append that is stopped may have added some of its rows; running it again adds the rest.
+        Rows of erased patients are left out, whichever load brings them.
         """
         started = time.perf_counter()
-        df = df.select(*TABLES[table].stored_schema().names)
+        df = self._without_erased(df.select(*TABLES[table].stored_schema().names), table)
         self._put_rewritten_partitions(table)
         current = self.folder(table).current()
         if mode == "append" and current:
@@ -264,6 +289,10 @@ class Warehouse:
             check(count)
         return count
 
+    def left_over(self, table: str) -> list[str]:
+        """Folders of a table's replaced versions; no later read needs them."""
+        return self.folder(table).left_over() + self._rewrites(table).left_over()
+
     def ensure(self, table: str) -> None:
         """Create an empty table if it has never been written."""
         if not self.exists(table):
