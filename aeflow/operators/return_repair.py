@@ -25,29 +25,31 @@ def _count(field: str) -> Column:
 
 
 def file_evidence(lines: DataFrame) -> DataFrame:
-    """What each file tells of a damaged line: its only period, and the one count that a column lacks.
+    """What each file tells of a damaged line: its only period, and by field the one count that a column lacks.
 
     A totals line is trusted if it is the file's only one and every column without
     unreadable counts adds up to it.
     """
-    totals = is_totals(F.col("org_code"))
-    sums = lines.groupBy("file_name").agg(
-        _only(parse_period("period")).alias("file_period"),
-        F.count_if(totals).alias("totals_lines"),
-        *[F.coalesce(F.sum(F.when(~totals, _count(c))), F.lit(0)).alias(f"sum_{c}") for c in schemas.COUNT_FIELDS],
-        *[F.count_if(~totals & _count(c).isNull()).alias(f"unread_{c}") for c in schemas.COUNT_FIELDS],
-        *[F.max(F.when(totals, _count(c))).alias(f"total_{c}") for c in schemas.COUNT_FIELDS],
+    fields = F.inline(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("text")) for c in schemas.COUNT_FIELDS]))
+    texts = lines.select("file_name", parse_period("period").alias("period"), is_totals(F.col("org_code")).alias("totals"), fields)
+    counts = texts.withColumn("n", _count("text"))
+    columns = counts.groupBy("file_name", "field").agg(
+        F.min("period").alias("first"),
+        F.max("period").alias("last"),
+        F.count_if("totals").alias("totals_lines"),
+        F.max(F.when(F.col("totals"), F.col("n"))).alias("total"),
+        F.coalesce(F.sum(F.when(~F.col("totals"), F.col("n"))), F.lit(0)).alias("sum"),
+        F.count_if(~F.col("totals") & F.col("n").isNull()).alias("unread"),
     )
-    trusted = F.col("totals_lines") == 1
-    for c in schemas.COUNT_FIELDS:
-        unread = (F.col(f"unread_{c}") > 0) | F.col(f"total_{c}").isNull()
-        trusted = trusted & (unread | (F.col(f"sum_{c}") == F.col(f"total_{c}")))
-    missing = {c: F.col(f"total_{c}") - F.col(f"sum_{c}") for c in MEASURE_FIELDS.values()}
-    return sums.select(
-        "file_name",
-        "file_period",
-        *[F.when(trusted & (F.col(f"unread_{c}") == 1) & (m >= 0), m).alias(f"missing_{c}") for c, m in missing.items()],
+    adds_up = (F.col("unread") > 0) | F.col("total").isNull() | (F.col("sum") == F.col("total"))
+    lacks = F.col("total") - F.col("sum")
+    lacking = F.when((F.col("unread") == 1) & (lacks >= 0), F.struct("field", lacks.alias("n")))
+    files = columns.groupBy("file_name").agg(
+        F.when(F.min("first") == F.max("last"), F.min("first")).alias("file_period"),
+        F.bool_and((F.col("totals_lines") == 1) & adds_up).alias("trusted"),
+        F.collect_list(lacking).alias("lacking"),  # at most one for each count column
     )
+    return files.select("file_name", "file_period", F.when(F.col("trusted"), F.map_from_entries("lacking")).alias("missing"))
 
 
 def repaired_returns(landing: DataFrame) -> DataFrame:
@@ -63,12 +65,14 @@ def repaired_returns(landing: DataFrame) -> DataFrame:
     lines = landing.groupBy("file_name", *schemas.RETURN_FIELDS).agg(F.min("line_no").alias("line_no"))
     names = lines.where("org_name is not null").groupBy("org_name").agg(_only(_org_code()).alias("name_code"))
     rows = lines.where(~is_totals(F.col("org_code"))).join(file_evidence(lines), "file_name").join(names, "org_name", "left")
+    # What the monthly load reads of each column, and what the line itself tells beyond that.
+    read = {"period": parse_period("period"), "org_code": _org_code(), **{m: whole_number(c) for m, c in MEASURE_FIELDS.items()}}
+    rows = rows.withColumns({f"read_{c}": v for c, v in read.items()})
     values = {
-        "period": F.coalesce(parse_period("period"), "file_period"),
-        "org_code": F.coalesce(_org_code(), "name_code"),
-        **{m: F.coalesce(_count(c), f"missing_{c}") for m, c in MEASURE_FIELDS.items()},
+        "period": F.coalesce("read_period", "file_period"),
+        "org_code": F.coalesce("read_org_code", "name_code"),
+        **{m: F.coalesce(F.col(f"read_{m}").cast("long"), _count(c), F.col("missing")[c]) for m, c in MEASURE_FIELDS.items()},
     }
-    read_before = {"period": parse_period("period"), "org_code": _org_code(), **{m: whole_number(c) for m, c in MEASURE_FIELDS.items()}}
-    repaired = F.array_compact(F.array(*[F.when(v.isNotNull() & read_before[c].isNull(), F.lit(c)) for c, v in values.items()]))
-    out = {c: v.alias(c) for c, v in values.items()}
-    return rows.select("file_name", "line_no", out.pop("period"), out.pop("org_code"), "org_name", *out.values(), repaired.alias("repaired"))
+    rows = rows.select("file_name", "line_no", "org_name", *[F.col(f"read_{c}") for c in read], *[v.alias(c) for c, v in values.items()])
+    repaired = F.array_compact(F.array(*[F.when(F.col(c).isNotNull() & F.col(f"read_{c}").isNull(), F.lit(c)) for c in values]))
+    return rows.select("file_name", "line_no", "period", "org_code", "org_name", *MEASURE_FIELDS, repaired.alias("repaired"))
