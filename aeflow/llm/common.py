@@ -28,26 +28,27 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back.
 
     Cuts lineage in a way that survives lost executors: later steps read files, not
-    shuffle output or executor memory.
+    shuffle output or executor memory. Shuffle files of finished steps would stay until the
+    driver's JVM happens to collect its memory, so it is asked to do so here: otherwise
+    those of all steps of a job pile up on the executors' disks.
     """
     path = new_run_dir(df.sparkSession, purpose)
+    jvm = df.sparkSession.sparkContext._jvm
+    jvm.System.gc()
     df.write.parquet(path)
+    jvm.System.gc()
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     table.stored_at = path
     return table
 
 
 def discard(*tables: DataFrame) -> None:
-    """Delete what :func:`stored` wrote for these tables, once nothing reads them any more.
-
-    Shuffle files of finished steps go when the driver's JVM collects its memory, which it is asked to do.
-    """
+    """Delete what :func:`stored` wrote for these tables, once nothing reads them any more."""
     jvm = tables[0].sparkSession.sparkContext._jvm
     conf = tables[0].sparkSession.sparkContext._jsc.hadoopConfiguration()
     for df in tables:
         path = jvm.org.apache.hadoop.fs.Path(df.stored_at)
         path.getFileSystem(conf).delete(path, True)
-    jvm.System.gc()
 
 
 # Rows of a few numbers each that may be sent to every executor: some 12 MB.
