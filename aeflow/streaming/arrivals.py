@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from aeflow import schemas
 from aeflow.operators import journeys, merge
+from aeflow.plans.journey_load import arrival_dates
 from aeflow.plans.refresh import hour_floor
 from aeflow.sources.versions import VersionedFolder
 from aeflow.streaming.common import file_stream, run_available
@@ -50,11 +51,11 @@ def stream_hourly_arrivals(
     def handle(batch: DataFrame, batch_id: int) -> None:
         first = journeys.with_stage_waits(journeys.first_versions(journeys.keyed_visits(batch)))
         keys = first.select("journey_key", hour_floor("arrival_ts").alias("hour_start"), "breached_4h", F.to_date("arrival_ts").alias("arrival_date"))
-        dates = [r["arrival_date"] for r in keys.select("arrival_date").distinct().collect()]
+        dates = arrival_dates(batch)
         # A stop during this append leaves some of the keys, which a replay then skips.
-        new = merge.insert_only(keys, seen.read(SEEN).where(F.col("arrival_date").isin(dates)), ["journey_key"]).persist()
-        new.write.mode("append").partitionBy("arrival_date").parquet(seen.current())
-        new.unpersist()
+        new = merge.insert_only(keys, seen.read(SEEN).where(F.col("arrival_date").isin(dates)), ["journey_key"])
+        # Clustered by date, or each task would add a small file to every date.
+        new.hint("rebalance", "arrival_date").write.mode("append").partitionBy("arrival_date").parquet(seen.current())
         # Recount every date the batch touches (not only dates of newly added keys),
         # so a batch replayed after the key append still refreshes its hours.
         counts = seen.read(SEEN).where(F.col("arrival_date").isin(dates)).groupBy("hour_start").agg(
