@@ -194,5 +194,5 @@ def replay(wh: Warehouse, visits: DataFrame, census: DataFrame) -> None:
     clean = clean.join(wards.select(F.col("ward_id").alias("_ward"), "ward_key", "first_hour"), "_ward", "left")
     known = F.col("first_hour") <= F.col("_hour")
     clean = clean.withColumn("ward_key", F.when(known, F.col("ward_key")).otherwise(-1).cast("int"))
-    wh.write(facts.with_date_time_keys(clean), "gold.fact_journey", load_name="fact_journey")
+    wh.write(facts.with_date_time_keys(clean), "gold.fact_journey", load_name="fact_journey", clustered=True)
     wh.write(kpis.journey_summary(wh.read("gold.fact_journey")), "gold.journey_summary", load_name="journey_summary")
