@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from aeflow import schemas
 from aeflow.session import new_run_dir
 from aeflow.sources.warehouse import Warehouse
+from aeflow.streaming.arrivals import stream_hourly_arrivals
 from aeflow.streaming.journeys import stream_journeys
 from aeflow.streaming.pressure import stream_bed_pressure
 from tests.builders import reading, visit
@@ -65,3 +66,15 @@ def test_pressure_run_goes_on_after_its_alert(spark):
     runs = stream_bed_pressure(spark, f"{run}/incoming", f"{run}/state", f"{run}/ckpt").collect()
     assert [(r["run_start"].hour, r["alert_ts"].hour, r["run_end"].hour, r["readings"]) for r in runs] == [(8, 10, 13, 6)]
     assert spark.read.parquet(f"{run}/state/alerts").count() == 1
+
+
+def test_arrivals_add_few_files_to_a_date(spark):
+    run = new_run_dir(spark, "test-arrivals").removeprefix("file:")
+    # Made-up visits on four dates.
+    rows = [visit(f"P{i}", f"2025-05-0{1 + i % 4} 10:00:00", "2025-05-05 09:00:00") for i in range(400)]
+    _land(spark, f"{run}/incoming", [rows])
+    hours = stream_hourly_arrivals(spark, f"{run}/incoming", f"{run}/state", f"{run}/ckpt")
+    assert [r["arrivals"] for r in hours.collect()] == [100] * 4
+    for day in range(1, 5):
+        files = [f for path, _, names in os.walk(f"{run}/state/seen_keys") if path.endswith(f"=2025-05-0{day}") for f in names]
+        assert len([f for f in files if f.endswith(".parquet")]) == 1
