@@ -45,7 +45,8 @@ def with_traits(journeys: DataFrame, secret: bytes) -> DataFrame:
 
 def _rare(rows: DataFrame, k: int) -> DataFrame:
     """Combinations of traits that fewer than ``k`` patients share."""
-    patients = rows.groupBy(*TRAITS).agg(F.countDistinct("patient_ref").alias("n"))
+    # References are hexadecimal digits; their bytes take half the room in the shuffle.
+    patients = rows.groupBy(*TRAITS).agg(F.countDistinct(F.unhex("patient_ref")).alias("n"))
     return patients.where(F.col("n") < k).select(*[F.col(c).alias(f"rare_{c}") for c in TRAITS])
 
 
