@@ -10,7 +10,7 @@ from aeflow.plans import jobs, journey_load
 from aeflow.session import new_run_dir
 from aeflow.sources.landing import land_census, land_visits
 from aeflow.sources.warehouse import ValidationError, Warehouse, create_layer_tables
-from tests.builders import reading, visit
+from tests.builders import reading, visit, write_source
 
 
 def _wh(spark, name):
@@ -86,3 +86,17 @@ def test_upsert_keeps_the_latest_delivery(spark):
     for batch in (first, correction, first):
         journey_load.load_clean_journeys_upsert(wh, batch)
     assert [r["discharge_reason"] for r in wh.read("silver.journeys").collect()] == ["Left"]
+
+
+def test_second_load_returns_late_visits_of_dates_already_loaded(spark):
+    visits = [
+        visit("A", "2025-06-30 10:00:00", "2025-06-30 11:00:00"),
+        visit("B", "2025-06-29 10:00:00", "2025-06-29 11:00:00"),
+        visit("A", "2025-06-30 10:00:00", "2025-07-02 11:00:00", reason="Admitted"),
+        visit("C", "2025-06-30 10:00:00", "2025-07-02 11:00:00"),
+        visit("D", "2025-07-02 10:00:00", "2025-07-02 11:00:00"),
+    ]
+    source = write_source(spark, visits, [reading("W1", "a", "s", 10, 5, "2025-06-01 00:00:00")])
+    added = ["C_20250630100000", "D_20250702100000"]
+    assert sorted(r["journey_key"] for r in jobs.silver_journeys_incremental(spark, source).collect()) == added
+    assert sorted(r["journey_key"] for r in jobs.gold_fact_journey_incremental(spark, source).collect()) == added

@@ -56,3 +56,24 @@ def test_asof_lookup_has_no_window_over_lookups(spark, sf001):
     found = jobs.occupancy_as_of_dta(spark, sf001)
     windows = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window" in line]
     assert windows and not any("journey_key" in line or "patient_id" in line for line in windows)
+
+
+def _exchanges(df) -> list[str]:
+    return [line for line in _plan(df).splitlines() if "Exchange hashpartitioning" in line]
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_finding_stored_journeys_moves_no_delivery_again(spark, sf001, no_broadcasts):
+    wh = jobs._journey_tables(spark, sf001, "test-second-load", "silver")
+    new = journeys.new_journeys_by_date(raw.read_visits(spark, sf001), wh.read("silver.ward_snapshot"), wh.read("silver.journeys"))
+    moved = _exchanges(new)
+    assert len([m for m in moved if "hashpartitioning(patient_id" in m]) == 2  # deliveries, stored keys
+    assert not any("hashpartitioning(journey_key" in m for m in moved)
+    assert new.count() == 0
