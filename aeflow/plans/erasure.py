@@ -31,6 +31,6 @@ def erase_patients(wh: Warehouse, patients: DataFrame) -> list[str]:
             continue
         rows = wh.read(table)
         if not rows.join(wh.erased_patients(), patient_hash(rows) == F.col("patient_hash"), "left_semi").isEmpty():
-            wh.write(rows, table, load_name=f"erase from {table}")
+            wh.write(rows, table, load_name=f"erase from {table}", clustered=True)
         left_over += wh.left_over(table)
     return left_over

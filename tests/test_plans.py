@@ -77,3 +77,8 @@ def test_finding_stored_journeys_moves_no_delivery_again(spark, sf001, no_broadc
     assert len([m for m in moved if "hashpartitioning(patient_id" in m]) == 2  # deliveries, stored keys
     assert not any("hashpartitioning(journey_key" in m for m in moved)
     assert new.count() == 0
+
+
+def test_rejects_group_only_repeated_deliveries(spark, sf001, no_broadcasts):
+    plan = journeys.visit_rejects(raw.read_visits(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftSemi") == 2  # before versions are counted and before one is chosen
