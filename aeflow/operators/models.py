@@ -26,6 +26,9 @@ SCORE_FROM = dt.date(2025, 10, 1)
 HOURS = {f"hour_{h}": h for h in range(1, 24)}
 WEEKDAYS = {f"weekday_{d}": d for d in range(1, 7)}
 
+# What the breach model reads of the clean journeys.
+BREACH_COLUMNS = ["journey_key", "arrival_ts", "dta_ts", "mins_arrival_to_triage", "mins_triage_to_doctor", "mins_total", "breached_4h"]
+
 
 def breach_features(journeys: DataFrame) -> DataFrame:
     """Facts known by the decision point: arrival hour and ISO weekday, the first two

@@ -82,3 +82,7 @@ def test_finding_stored_journeys_moves_no_delivery_again(spark, sf001, no_broadc
 def test_rejects_group_only_repeated_deliveries(spark, sf001, no_broadcasts):
     plan = journeys.visit_rejects(raw.read_visits(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join LeftSemi") == 2  # before versions are counted and before one is chosen
+
+
+def test_breach_model_works_out_journeys_once(spark, sf001):
+    assert "Aggregate" not in _plan(jobs.breach_risk_model(spark, sf001))  # scored from stored journeys
