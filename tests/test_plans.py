@@ -86,3 +86,8 @@ def test_rejects_group_only_repeated_deliveries(spark, sf001, no_broadcasts):
 
 def test_breach_model_works_out_journeys_once(spark, sf001):
     assert "Aggregate" not in _plan(jobs.breach_risk_model(spark, sf001))  # scored from stored journeys
+
+
+def test_column_profile_deals_rows_out_before_counting_values(spark, sf001):
+    plan = _plan(jobs.raw_column_profile(spark, sf001))
+    assert plan.count("REBALANCE_PARTITIONS_BY_NONE") == 3  # one for each table
