@@ -24,6 +24,8 @@ SMALL_BUDGET = 64
 # if they are no more than it has segments to spare for them.
 POPULAR_SETS = 8
 POPULAR_SPARE = 2
+# Signatures of nothing, from loose segments with one shingle or none, that a large set has on average.
+NOTHING_LEFT = 0.25
 TEXTS_AT_ONCE = 1024
 # Shingles of a set are counted in so many classes; see _possible.
 COUNTED = 256
@@ -55,16 +57,26 @@ def allocate(smallest: int, largest: int, percent: int) -> Band:
     be spoiled by one difference, each loose one by two; so if exact + 2 loose > H, one
     segment at least still matches. A loose segment is more selective but costs a
     signature for each of its shingles, so there are as many as the budget allows.
+    Without its only shingle a loose segment is empty, and so it is for many unrelated sets.
+    A large set, with many segments, would have more such popular signatures than it may
+    leave out and meet all others of its size, so it gets fewer loose segments.
     ``spare`` segments come on top: a set may leave out so many that are empty, which would
     match by chance. With those for popular signatures, similar sets have more than
     POPULAR_SPARE signatures in common.
     """
     differences = largest * 2 * (100 - percent) // (100 + percent)
     spare = 0
+
+    def fits(loose: int, exact: int) -> bool:
+        if exact + loose * largest / exact <= SMALL_BUDGET:
+            return True
+        mean = smallest / exact
+        return exact + loose * largest / exact <= largest // 4 and loose * (1 + mean) * math.exp(-mean) <= NOTHING_LEFT
+
     for _ in range(8):  # the spare ones make all segments smaller, so more are needed
         needed = differences + 1 + spare + 2 * POPULAR_SPARE
         loose = 0
-        while 2 * (loose + 1) <= needed and (needed - loose - 1) + (loose + 1) * largest / (needed - loose - 1) <= max(SMALL_BUDGET, largest // 4):
+        while 2 * (loose + 1) <= needed and fits(loose + 1, needed - loose - 1):
             loose += 1
         segments = needed - loose
         mean = smallest / segments

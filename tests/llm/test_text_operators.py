@@ -52,6 +52,18 @@ def expected_groups(texts):
     return sets, [group.index(g) for g in group]
 
 
+def test_large_unrelated_sets_do_not_meet():
+    """Similar large sets share signatures; others share none, so their number does not square the work."""
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 1 << 64, 7000, np.uint64)) for _ in range(40)]
+    sets.append(np.unique(np.concatenate((sets[0][:6300], rng.integers(0, 1 << 64, 700, np.uint64)))))
+    found, owner = jaccard_join.signatures(np.concatenate(sets), np.cumsum([len(s) for s in sets]), 80)
+    owners = collections.defaultdict(set)
+    for signature, one in zip(found.tolist(), owner.tolist()):
+        owners[signature].add(one)
+    assert {tuple(sorted(o)) for o in owners.values() if len(o) > 1} == {(0, 40)}
+
+
 def test_jaccard_join_finds_every_link(docs, texts):
     sets, groups = expected_groups(texts)
     got = by_id(jaccard_join.similar_documents(docs, percent=85, shingle_words=4))
