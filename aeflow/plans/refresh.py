@@ -184,10 +184,12 @@ def replay(wh: Warehouse, visits: DataFrame, census: DataFrame) -> None:
 
     # Each key's first delivery, loaded in the hour of its ingestion with that cycle's snapshot.
     chosen = journeys.first_versions(journeys.keyed_visits(visits)).withColumn("hour_start", cycle_of("ingested_ts"))
-    clean = journeys.with_admitting_ward(journeys.with_stage_waits(chosen)).join(cycles, "hour_start", "left")
-    clean = clean.withColumn("_ward", norm_code(ward_from_location("location")))
-    clean = clean.join(snaps.select("snap_ts", F.col("ward_id").alias("_ward"), "occupancy_pct"), ["snap_ts", "_ward"], "left")
-    wh.write(clean.withColumn("arrival_date", F.to_date("arrival_ts")), "silver.journeys", load_name="clean_journeys")
+    seen = chosen.join(cycles, "hour_start", "left").withColumn("_ward", norm_code(ward_from_location("location")))
+    seen = seen.join(snaps.select("snap_ts", F.col("ward_id").alias("_ward"), "occupancy_pct"), ["snap_ts", "_ward"], "left")
+    # Rows are clustered by date before keys and waits make them longer.
+    seen = seen.select(*journeys.RAW_COLUMNS, "occupancy_pct", F.to_date("arrival_ts").alias("arrival_date")).hint("rebalance", "arrival_date")
+    clean = journeys.with_admitting_ward(journeys.with_stage_waits(seen)).withColumn("journey_key", journeys.journey_key())
+    wh.write(clean, "silver.journeys", load_name="clean_journeys", clustered=True)
 
     # A ward's key exists from the cycle that first saw it; earlier loads got -1.
     clean = wh.read("silver.journeys").withColumns({"_ward": norm_code("ward_id"), "_hour": cycle_of("ingested_ts")})

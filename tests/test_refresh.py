@@ -166,3 +166,21 @@ def test_a_stop_during_a_replacement_leaves_the_old_table(spark):
         assert sorted(map(tuple, Warehouse(spark, wh.root).read("gold.dim_ward").collect())) == sorted(map(tuple, wards.collect()))
     wh.write(wh.read("gold.dim_ward").where("ward_key = 1"), "gold.dim_ward")  # derived from itself
     assert wh.read("gold.dim_ward").count() == 1
+
+
+def test_replay_clusters_visits_before_they_grow(spark, monkeypatch):
+    """Journey keys and waits are worked out after the last shuffle, not sent through it."""
+    plans, write = {}, Warehouse.write
+
+    def noted(self, df, table, *args, **options):
+        plans[table] = df._jdf.queryExecution().optimizedPlan().toString(), options.get("clustered", False)
+        return write(self, df, table, *args, **options)
+
+    monkeypatch.setattr(Warehouse, "write", noted)
+    wh = Warehouse(spark, new_run_dir(spark, "test-clustered"))
+    source = write_source(spark, VISITS, CENSUS)
+    refresh.replay(wh, raw.read_visits(spark, source), raw.read_census(spark, source))
+    plan, clustered = plans["silver.journeys"]
+    before, after = plan.split("RebalancePartitions", 1)
+    assert clustered and "mins_total" in before and "journey_key" in before
+    assert "mins_total" not in after and "journey_key" not in after
