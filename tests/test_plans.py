@@ -79,6 +79,14 @@ def test_finding_stored_journeys_moves_no_delivery_again(spark, sf001, no_broadc
     assert new.count() == 0
 
 
+def test_a_first_load_moves_visits_once(spark, sf001):
+    wh = jobs._journey_tables(spark, sf001, "test-first-load", "silver")
+    visits, snap = raw.read_visits(spark, sf001), wh.read("silver.ward_snapshot")
+    for clean in (journeys.new_journeys_by_date(visits, snap), journeys.upsert_journeys(visits, snap)):
+        moved = [line for line in _plan(clean).splitlines() if "Exchange" in line and "BroadcastExchange" not in line and "RoundRobin" not in line]
+        assert len(moved) == 1 and "rangepartitioning(arrival_ts" in moved[0]
+
+
 def test_rejects_group_only_repeated_deliveries(spark, sf001, no_broadcasts):
     plan = journeys.visit_rejects(raw.read_visits(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join LeftSemi") == 2  # before versions are counted and before one is chosen
