@@ -9,6 +9,7 @@ with their source file and line.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +26,17 @@ def stream_provider_files(
     clean_path, rejects_path = f"{out_dir}/clean_provider_months", f"{out_dir}/rejected_return_rows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landing = parse_return_lines(numbered_lines(batch))
-        clean = providers.clean_provider_months(landing, keep_source=True)
-        for rows, path in ((clean, clean_path), (providers.rejected_return_rows(landing), rejects_path)):
-            own = rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id")
-            own.option("partitionOverwriteMode", "dynamic").parquet(path)
+        # Read, numbered and parsed once for both tables, with no more tasks than cores, as
+        # batches are small. A lost block is computed again.
+        landing = parse_return_lines(numbered_lines(batch)).coalesce(spark.sparkContext.defaultParallelism)
+        landing = landing.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            clean = providers.clean_provider_months(landing, keep_source=True)
+            for rows, path in ((clean, clean_path), (providers.rejected_return_rows(landing), rejects_path)):
+                own = rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id")
+                own.option("partitionOverwriteMode", "dynamic").parquet(path)
+        finally:
+            landing.unpersist()
 
     run_available(files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
     return spark.read.parquet(clean_path).drop("batch_id")
