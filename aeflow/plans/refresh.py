@@ -105,7 +105,7 @@ def run_cycle(spark: SparkSession, source_dir: str, wh: Warehouse, hour: dt.date
         names = [f"{h:%Y-%m-%d-%H}" for h in hours["visits"]]
         batch = wh.read("bronze.journeys").where(F.col("delivery").isin(names))
         dates = journey_load.arrival_dates(batch)
-        journey_load.load_clean_journeys(wh, batch)
+        journey_load.load_clean_journeys(wh, batch, dates)
         journey_load.load_fact_journey(wh, dates)
         journey_load.load_journey_summary(wh, dates)
     added = spark.createDataFrame(grown, LEDGER)

@@ -27,11 +27,12 @@ def journey_batch_handler(wh: Warehouse, census: Callable[[], DataFrame], fail_a
         # A replayed batch id carries the same files.
         land_visits(wh, batch, delivery=f"stream-{batch_id:012d}")
         journey_load.load_ward_snapshot(wh, census())
-        journey_load.load_clean_journeys(wh, batch)
+        dates = journey_load.arrival_dates(batch)
+        journey_load.load_clean_journeys(wh, batch, dates)
         if fail_after_clean is not None and fail_after_clean(batch_id):
             raise RuntimeError(f"stopped after the clean write of batch {batch_id}")
         journey_load.load_dim_ward(wh)
-        journey_load.load_fact_journey(wh, journey_load.arrival_dates(batch))
+        journey_load.load_fact_journey(wh, dates)
 
     return handle
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aeflow import schemas
+from aeflow.plans import journey_load
 from aeflow.session import new_run_dir
 from aeflow.sources.warehouse import Warehouse
 from aeflow.streaming.arrivals import stream_hourly_arrivals
@@ -58,6 +59,16 @@ def test_stop_between_clean_and_fact_heals(spark):
     assert wh.read("bronze.journeys").count() == 6  # each delivered row landed once
 
 
+def test_arrival_dates_of_a_batch_are_collected_once(spark, monkeypatch):
+    run = new_run_dir(spark, "test-dates").removeprefix("file:")
+    _land(spark, f"{run}/incoming", BATCHES[:2])
+    collected, arrival_dates = [], journey_load.arrival_dates
+    monkeypatch.setattr(journey_load, "arrival_dates", lambda batch: collected.append(arrival_dates(batch)) or collected[-1])
+    census_df = spark.createDataFrame(CENSUS, schemas.RAW_CENSUS)
+    fact = stream_journeys(spark, f"{run}/incoming", lambda: census_df, Warehouse(spark, f"{run}/wh"), f"{run}/ckpt")
+    assert fact.count() == 3 and len(collected) == 2
+
+
 def test_pressure_run_goes_on_after_its_alert(spark):
     run = new_run_dir(spark, "test-pressure").removeprefix("file:")
     # Made-up readings of a full ward over three deliveries; the last one brings a late reading.
